@@ -10,6 +10,7 @@ from __future__ import annotations
 import unicodedata
 
 import pandas as pd
+from pyspark.sql.types import StringType
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,7 +22,10 @@ from .coupons import upload_month
 from .reconcile import TOLERANCE
 from .statements import name_fields
 
-ZERO = F.lit(0).cast(TOTAL)
+
+
+def _zero():
+    return F.lit(0).cast(TOTAL)
 
 
 def _null_safe_join(left: DataFrame, right: DataFrame, cols: list, how: str = "inner") -> DataFrame:
@@ -58,7 +62,7 @@ def lowercase_keys(five_field_lines: DataFrame) -> DataFrame:
     )
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def _name_normal(raw: pd.Series) -> pd.Series:
     def norm(s):
         if s is None:
@@ -299,9 +303,9 @@ def reconciliation_rollup(recon: DataFrame) -> DataFrame:
         F.count_if(status == "paid").alias("n_paid"),
         F.count_if(status == "unpaid").alias("n_unpaid"),
         F.count_if(status == "mismatched").alias("n_mismatched"),
-        F.coalesce(F.sum("presented"), ZERO).cast(TOTAL).alias("presented"),
-        F.coalesce(F.sum("settled"), ZERO).cast(TOTAL).alias("settled"),
-        F.coalesce(F.sum("fees"), ZERO).cast(TOTAL).alias("fees"),
+        F.coalesce(F.sum("presented"), _zero()).cast(TOTAL).alias("presented"),
+        F.coalesce(F.sum("settled"), _zero()).cast(TOTAL).alias("settled"),
+        F.coalesce(F.sum("fees"), _zero()).cast(TOTAL).alias("fees"),
         F.grouping_id("year", "month", "card", "branch").alias("_gid"),
     ]
     sets = [
@@ -321,13 +325,13 @@ def reconciliation_rollup(recon: DataFrame) -> DataFrame:
 
 def branch_card_pivot(presented: DataFrame, cards=("visa", "cabal", "maestro")) -> DataFrame:
     """Monthly presented amount per branch, one column per card plus ``other``."""
-    known = [F.coalesce(F.sum(F.when(F.col("card") == c, F.col("presented"))), ZERO).cast(TOTAL).alias(c)
+    known = [F.coalesce(F.sum(F.when(F.col("card") == c, F.col("presented"))), _zero()).cast(TOTAL).alias(c)
              for c in cards]
     other = F.coalesce(
-        F.sum(F.when(F.col("card").isNull() | ~F.col("card").isin(*cards), F.col("presented"))), ZERO
+        F.sum(F.when(F.col("card").isNull() | ~F.col("card").isin(*cards), F.col("presented"))), _zero()
     ).cast(TOTAL).alias("other")
     out = presented.groupBy("year", "month", "branch").agg(*known, other)
-    total = sum((F.col(c) for c in [*cards, "other"]), ZERO)
+    total = sum((F.col(c) for c in [*cards, "other"]), _zero())
     return out.withColumn("total", total.cast(TOTAL))
 
 
@@ -387,7 +391,7 @@ def running_unpaid_balance(recon: DataFrame) -> DataFrame:
     """Per branch and month: unpaid presented amount and its running total."""
     rows = recon.where(F.col("year").isNotNull() & F.col("month").isNotNull())
     monthly = rows.groupBy("branch", "year", "month").agg(
-        F.coalesce(F.sum(F.when(F.col("status") == "unpaid", F.col("presented"))), ZERO).cast(TOTAL).alias("unpaid")
+        F.coalesce(F.sum(F.when(F.col("status") == "unpaid", F.col("presented"))), _zero()).cast(TOTAL).alias("unpaid")
     )
     w = Window.partitionBy("branch").orderBy("year", "month").rowsBetween(Window.unboundedPreceding, 0)
     return monthly.withColumn("running_unpaid", F.sum("unpaid").over(w).cast(TOTAL))
