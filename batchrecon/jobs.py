@@ -402,3 +402,108 @@ def duplicate_settlement_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def branch_name_variants(spark: SparkSession, folder: str) -> DataFrame:
     return A.branch_name_variants(coupon_ledger(spark, folder), settlement_ledger(spark, folder))
+
+
+# ---------------------------------------------------------------- loads and exports
+# These write under a fresh folder of the session's shared root and return
+# the rows the job produced.
+
+def coupon_load(spark: SparkSession, folder: str) -> DataFrame:
+    from .plans.loads import load_coupons
+    from .session import fresh_dir
+
+    run = fresh_dir(spark, "coupon-load")
+    return load_coupons(coupon_lines(spark, folder), f"{run}/coupons", f"{run}/quarantine")
+
+
+def coupon_append(spark: SparkSession, folder: str) -> DataFrame:
+    """The coupon store after appending this load to a store holding ``coupon_ledger``."""
+    from .plans.ledger import append_coupons, read_coupon_store
+    from .plans.loads import load_coupons
+    from .session import fresh_dir
+
+    run = fresh_dir(spark, "coupon-append")
+    append_coupons(coupon_ledger(spark, folder), f"{run}/coupons")
+    load_coupons(coupon_lines(spark, folder), f"{run}/coupons", f"{run}/quarantine")
+    return read_coupon_store(spark, f"{run}/coupons")
+
+
+def statement_page_load(spark: SparkSession, folder: str) -> DataFrame:
+    from .plans.loads import load_statement_pages
+    from .session import fresh_dir
+
+    run = fresh_dir(spark, "statement-load")
+    return load_statement_pages(statement_pages(spark, folder), f"{run}/settlements", f"{run}/quarantine")
+
+
+def settlement_append(spark: SparkSession, folder: str) -> DataFrame:
+    """The settlement store after appending extracted lines to one holding ``settlement_ledger``."""
+    from .plans.ledger import append_settlements, read_settlement_store
+    from .plans.loads import load_statement_pages
+    from .session import fresh_dir
+
+    run = fresh_dir(spark, "settlement-append")
+    append_settlements(settlement_ledger(spark, folder), f"{run}/settlements")
+    load_statement_pages(statement_pages(spark, folder), f"{run}/settlements", f"{run}/quarantine")
+    return read_settlement_store(spark, f"{run}/settlements")
+
+
+def statement_file_load(spark: SparkSession, folder: str, decoder=utf8_pages) -> DataFrame:
+    from .plans.loads import load_statement_files
+    from .session import fresh_dir
+
+    run = fresh_dir(spark, "statement-file-load")
+    return load_statement_files(spark, statement_files(spark, folder), f"{run}/settlements",
+                                f"{run}/quarantine", f"{run}/decoded", decoder)
+
+
+def ledger_views(spark: SparkSession, folder: str) -> DataFrame:
+    from .plans.ledger import register_views
+
+    return register_views(spark, coupon_ledger(spark, folder), settlement_ledger(spark, folder))
+
+
+def monthly_export(spark: SparkSession, folder: str, month: int = DEFAULT_MONTH,
+                   year: int = DEFAULT_YEAR, generated_on=None) -> DataFrame:
+    from .plans.export import export_month
+    from .session import fresh_dir
+
+    recon = period_reconciliation(spark, folder, month, year)
+    return export_month(recon, fresh_dir(spark, "reports"), month, year, generated_on)
+
+
+def all_months_export(spark: SparkSession, folder: str, generated_on=None) -> DataFrame:
+    from .plans.export import export_all_months
+    from .session import fresh_dir
+
+    return export_all_months(ledger_reconciliation(spark, folder), fresh_dir(spark, "reports"), generated_on)
+
+
+def raw_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    from .plans.close import raw_reconciliation as reconcile_raw
+
+    return reconcile_raw(coupon_lines(spark, folder), settlement_lines(spark, folder),
+                         file_settlement_lines(spark, folder))
+
+
+# Month closed by default: the raw uploads hold the sales of 2020.
+CLOSE_MONTH, CLOSE_YEAR = 3, 2020
+
+
+def month_end_close(spark: SparkSession, folder: str, month: int = CLOSE_MONTH, year: int = CLOSE_YEAR,
+                    generated_on=None) -> DataFrame:
+    from .plans.close import close_month
+    from .session import fresh_dir
+
+    return close_month(spark, coupon_lines(spark, folder), statement_pages(spark, folder),
+                       statement_files(spark, folder), fresh_dir(spark, "close"), month, year, generated_on)
+
+
+def reconciliation_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored reconciliation of both ledgers, then merged with the new uploads and statement files."""
+    from .plans.upsert import totals, upsert, write_state
+    from .session import fresh_dir
+
+    path = f"{fresh_dir(spark, 'reconciliation')}/state"
+    write_state(totals(coupon_ledger(spark, folder), settlement_ledger(spark, folder)), path)
+    return upsert(spark, path, accepted_coupons(spark, folder), file_settlement_lines(spark, folder))
