@@ -44,7 +44,12 @@ def totals(coupons: DataFrame, settlements: DataFrame) -> DataFrame:
 
 def merge(parts: DataFrame) -> DataFrame:
     """Combine partial totals of equal keys and derive the reconciliation columns."""
-    merged = parts.groupBy(*KEY).agg(
+    return derive(combine(parts))
+
+
+def combine(parts: DataFrame) -> DataFrame:
+    """Add up partial totals of equal keys (null key parts grouped together)."""
+    return parts.groupBy(*KEY).agg(
         F.sum("p_sum").cast(TOTAL).alias("p_sum"),
         F.coalesce(F.sum("p_n"), F.lit(0)).cast("bigint").alias("p_n"),
         F.sum("s_sum").cast(TOTAL).alias("s_sum"),
@@ -52,7 +57,6 @@ def merge(parts: DataFrame) -> DataFrame:
         F.sort_array(F.array_distinct(F.flatten(F.collect_list(F.coalesce("s_nos", F.array()))))).alias("s_nos"),
         F.coalesce(F.sum("s_n"), F.lit(0)).cast("bigint").alias("s_n"),
     )
-    return derive(merged)
 
 
 def derive(state: DataFrame) -> DataFrame:

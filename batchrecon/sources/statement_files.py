@@ -41,7 +41,7 @@ def relative_files(files: DataFrame, root: str) -> DataFrame:
     """binaryFile rows with ``path`` made relative to the landing ``root``."""
     return files.select(
         _relative(F.col("path"), _uri_prefix(root)).alias("path"),
-        F.col("modification_time").cast("timestamp_ntz").alias("modification_time"),
+        F.col("modificationTime").cast("timestamp_ntz").alias("modification_time"),
         "length",
         "content",
     )
