@@ -25,8 +25,9 @@ def scan_coupon_lines(raw: DataFrame, sep: str = SEPARATOR) -> DataFrame:
     trailing carriage return, skips lines then empty, and splits on every
     ``sep`` keeping empty fields.  ``"`` is an ordinary character.
     """
-    line = F.regexp_replace(F.col("line"), "\r\\z", "")
-    pattern = "\\Q" + sep + "\\E"
+    text = F.col("line")
+    line = F.when(text.endswith("\r"), F.expr("substring(line, 1, length(line) - 1)")).otherwise(text)
+    pattern = sep if len(sep) == 1 and sep not in ".$|()[{^?*+\\" else "\\Q" + sep + "\\E"
     return (
         raw.where(F.col("line_no") != 1)
         .select("file_path", "line_no", line.alias("line"))
@@ -56,9 +57,8 @@ def typed_coupon_lines(scanned: DataFrame) -> DataFrame:
     ``reason`` is null for an accepted line, else one of ``fields``,
     ``date``, ``batch`` or ``amount`` (the first that fails, in that order).
     """
-    fields = F.transform("fields", lambda f: F.replace(f, F.lit(","), F.lit(".")))
-    f = [F.get(F.col("fields"), i) for i in range(len(COUPON_FIELDS))]
-    typed = scanned.withColumn("fields", fields).select(
+    f = [F.replace(F.get(F.col("fields"), i), F.lit(","), F.lit(".")) for i in range(len(COUPON_FIELDS))]
+    typed = scanned.select(
         "file_path",
         "line_no",
         "line",
