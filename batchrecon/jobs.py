@@ -507,3 +507,26 @@ def reconciliation_upsert(spark: SparkSession, folder: str) -> DataFrame:
     path = f"{fresh_dir(spark, 'reconciliation')}/state"
     write_state(totals(coupon_ledger(spark, folder), settlement_ledger(spark, folder)), path)
     return upsert(spark, path, accepted_coupons(spark, folder), file_settlement_lines(spark, folder))
+
+
+# ---------------------------------------------------------------- models and explanations
+
+def settlement_delay_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    from .operators.forecast import forecast_pay_dates, unpaid_targets
+
+    recon = ledger_reconciliation(spark, folder)
+    return forecast_pay_dates(unpaid_targets(recon, coupon_ledger(spark, folder)), payment_lag(spark, folder))
+
+
+def mismatch_risk_model(spark: SparkSession, folder: str, train_until=(2019, 6)) -> DataFrame:
+    from .operators.risk import batch_features, fit_and_score
+
+    features = batch_features(coupon_ledger(spark, folder), ledger_reconciliation(spark, folder))
+    return fit_and_score(features, train_until)
+
+
+def split_payment_matching(spark: SparkSession, folder: str) -> DataFrame:
+    from .operators.split_payments import explain
+
+    return explain(ledger_reconciliation(spark, folder), settled_batches(spark, folder),
+                   presented_batches(spark, folder))
