@@ -530,3 +530,11 @@ def split_payment_matching(spark: SparkSession, folder: str) -> DataFrame:
 
     return explain(ledger_reconciliation(spark, folder), settled_batches(spark, folder),
                    presented_batches(spark, folder))
+
+
+def fee_breakdown(spark: SparkSession, folder: str) -> DataFrame:
+    return A.fee_breakdown(settlement_ledger(spark, folder))
+
+
+def branch_key_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    return A.branch_key_coverage(coupon_ledger(spark, folder), settlement_ledger(spark, folder))

@@ -425,3 +425,44 @@ def duplicate_settlement_lines(settlements: DataFrame) -> DataFrame:
     cols = ["branch", "card", "pay_date", "settlement_no", "batch", "amount", "commission", "tax", "extras"]
     return settlements.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
 
+
+
+def fee_breakdown(settlements: DataFrame) -> DataFrame:
+    """Per pay month and card: settled amount and its commission, tax and extras, with their shares."""
+    month, year = period(F.col("pay_date"))
+    rows = settlements.select(year.alias("year"), month.alias("month"), "card", "amount",
+                              "commission", "tax", "extras")
+    agg = rows.groupBy("year", "month", "card").agg(
+        F.sum("amount").cast(TOTAL).alias("settled"),
+        F.sum("commission").cast(FEE_TOTAL).alias("commission"),
+        F.sum("tax").cast(FEE_TOTAL).alias("tax"),
+        F.sum("extras").cast(FEE_TOTAL).alias("extras"),
+        F.count(F.lit(1)).alias("n_lines"),
+    )
+    def share(c):
+        return F.when(F.col("settled") != 0, F.col(c).cast("double") / F.col("settled").cast("double"))
+    return agg.select("*", *[share(c).alias(f"{c}_share") for c in ["commission", "tax", "extras"]])
+
+
+def branch_key_coverage(coupons: DataFrame, settlements: DataFrame) -> DataFrame:
+    """Every (branch, card) key of either ledger: rows on each side and which sides hold it.
+
+    A key on one side only is a branch or card spelled differently by the
+    uploads and the statements, or a card no processor statement covers.
+    """
+    c = coupons.select("branch", "card", F.lit(1).alias("c"), F.lit(0).alias("s"),
+                       F.col("sale_date").alias("d"))
+    s = settlements.select("branch", "card", F.lit(0).alias("c"), F.lit(1).alias("s"),
+                           F.col("pay_date").alias("d"))
+    agg = c.unionByName(s).groupBy("branch", "card").agg(
+        F.sum("c").cast("bigint").alias("n_coupons"),
+        F.sum("s").cast("bigint").alias("n_settlement_lines"),
+        F.min("d").alias("first_day"),
+        F.max("d").alias("last_day"),
+    )
+    side = (
+        F.when((F.col("n_coupons") > 0) & (F.col("n_settlement_lines") > 0), "both")
+        .when(F.col("n_coupons") > 0, "coupons_only")
+        .otherwise("settlements_only")
+    )
+    return agg.withColumn("sides", side)
