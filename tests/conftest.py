@@ -9,10 +9,6 @@ if ROOT not in sys.path:
     sys.path.insert(0, ROOT)
 
 
-def data_dir(scale: str = "sf0.001") -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
-
-
 @pytest.fixture(scope="session")
 def spark():
     from pyspark.sql import SparkSession

@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from batchrecon import jobs
 from compare import bag
-from conftest import data_dir
+from testdata import data_dir
 
 
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])

@@ -8,7 +8,7 @@ from batchrecon.operators import reconcile as R
 from batchrecon.operators.forecast import forecast_pay_dates
 from batchrecon.operators.risk import batch_features, fit_and_score
 from batchrecon.operators.split_payments import explain
-from conftest import data_dir
+from testdata import data_dir
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 

@@ -1,7 +1,7 @@
 """Physical plans stay the ones intended: pruned scans, one shuffle per side, no Python."""
 
 from batchrecon import jobs
-from conftest import data_dir
+from testdata import data_dir
 
 
 def _plan(df):

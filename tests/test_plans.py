@@ -13,7 +13,7 @@ from batchrecon.plans import export, ledger, loads
 from batchrecon.plans.close import close_month
 from batchrecon.plans.upsert import stored_reconciliation, totals, upsert, write_state
 from compare import bag
-from conftest import data_dir
+from testdata import data_dir
 
 
 def test_coupon_load_appends_and_quarantines(spark, scratch):

@@ -5,7 +5,7 @@ import pytest
 from batchrecon import jobs
 from batchrecon.operators import reference_sql
 from compare import bag, diff, duck
-from conftest import data_dir
+from testdata import data_dir
 
 CASES = sorted(reference_sql())
 
