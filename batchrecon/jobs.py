@@ -120,6 +120,12 @@ def mismatched_batches(spark: SparkSession, folder: str, month: int = DEFAULT_MO
     return R.mismatched(period_reconciliation(spark, folder, month, year))
 
 
+def period_filter(spark: SparkSession, folder: str, month: int = DEFAULT_MONTH,
+                  year: int = DEFAULT_YEAR) -> DataFrame:
+    """Stored coupons sold in one month; the date range reaches the Parquet scan."""
+    return coupon_ledger(spark, folder).where(R.in_month("sale_date", month, year))
+
+
 def rounded_differences(spark: SparkSession, folder: str) -> DataFrame:
     return R.rounded_differences(batch_match(spark, folder))
 
@@ -160,6 +166,13 @@ def _five_field_lines(spark: SparkSession, folder: str) -> DataFrame:
     return C.replaced_fields(C.scan_coupon_lines(coupon_lines(spark, folder)))
 
 
+def coupon_typed(spark: SparkSession, folder: str) -> DataFrame:
+    """Every five-field line typed by position; a field that does not convert is null."""
+    typed = C.typed_coupon_lines(C.scan_coupon_lines(coupon_lines(spark, folder)))
+    return typed.where(F.col("n_fields") == len(C.COUPON_FIELDS)).select(
+        "file_path", "line_no", *C.COUPON_COLUMNS)
+
+
 def coupon_amounts(spark: SparkSession, folder: str) -> DataFrame:
     rows = _five_field_lines(spark, folder)
     raw = F.get(F.col("fields"), 4)
@@ -472,6 +485,21 @@ def monthly_export(spark: SparkSession, folder: str, month: int = DEFAULT_MONTH,
     return export_month(recon, fresh_dir(spark, "reports"), month, year, generated_on)
 
 
+def report_export(spark: SparkSession, folder: str, month: int = DEFAULT_MONTH,
+                  year: int = DEFAULT_YEAR, generated_on=None) -> DataFrame:
+    """Write one month's three reports, then read the files back: ``(status, document)``.
+
+    Each row is one written file, whole, so the result shows exactly what a
+    reader of the report folder gets.
+    """
+    from .plans.export import export_month, read_documents
+    from .session import fresh_dir
+
+    out = fresh_dir(spark, "reports")
+    export_month(period_reconciliation(spark, folder, month, year), out, month, year, generated_on)
+    return read_documents(spark, out)
+
+
 def all_months_export(spark: SparkSession, folder: str, generated_on=None) -> DataFrame:
     from .plans.export import export_all_months
     from .session import fresh_dir

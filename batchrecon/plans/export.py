@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import reports as REP
 
@@ -26,3 +26,9 @@ def export_all_months(recon: DataFrame, out: str, generated_on=None) -> DataFram
     docs = REP.report_documents(recon, generated_on)
     REP.write_documents(docs, out, ["year", "month", "status"])
     return docs
+
+
+def read_documents(spark: SparkSession, out: str) -> DataFrame:
+    """``(status, document)``: every report file under ``out``, read whole."""
+    return spark.read.text(out, wholetext=True).select(
+        "status", "value").withColumnRenamed("value", "document")

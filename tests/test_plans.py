@@ -122,3 +122,33 @@ def test_month_close_does_not_reload_statements(spark, scratch):
     raw = jobs.raw_reconciliation(spark, folder).where("month = 3 and year = 2020")
     assert bag(first) == bag(raw.collect())
     assert len(glob.glob(f"{scratch}/reports/2020-03/status=*/part-*")) == 3
+
+
+def test_report_export_reads_back_exactly_the_exported_lines(spark):
+    folder = data_dir("sf0.001")
+    docs = {r.status: r.document for r in jobs.report_export(spark, folder, 3, 2019, "2019-04-05").collect()}
+    lines = jobs.monthly_export(spark, folder, 3, 2019, "2019-04-05").collect()
+    want = {}
+    for r in sorted(lines, key=lambda r: (r.status, r.line_no)):
+        want[r.status] = want.get(r.status, "") + r.text + "\n"
+    assert docs == want
+    assert set(docs) == {"paid", "unpaid", "mismatched"}
+
+
+def test_coupon_typed_splits_into_accepted_and_typed_rejects(spark):
+    folder = data_dir("odd")
+    typed = jobs.coupon_typed(spark, folder).collect()
+    complete = [r for r in typed if None not in (r.sale_date, r.batch, r.amount)]
+    accepted = jobs.accepted_coupons(spark, folder).collect()
+    assert bag(complete) == bag(accepted)
+    rejects = jobs.coupon_rejects(spark, folder).where("reason != 'fields'").collect()
+    assert sorted((r.file_path, r.line_no) for r in rejects) == sorted(
+        (r.file_path, r.line_no) for r in typed if None in (r.sale_date, r.batch, r.amount))
+
+
+def test_period_filter_keeps_exactly_one_sale_month(spark):
+    folder = data_dir("odd")
+    got = jobs.period_filter(spark, folder, 3, 2019).collect()
+    every = jobs.coupon_ledger(spark, folder).collect()
+    want = [r for r in every if r.sale_date is not None and (r.sale_date.year, r.sale_date.month) == (2019, 3)]
+    assert bag(got) == bag(want)
