@@ -25,11 +25,15 @@ def _line_keys(lines: DataFrame) -> DataFrame:
     return lines.where(complete).select("path", key.alias("lk")).distinct()
 
 
-def components(lines: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """``(path, component)``: the smallest path connected to each path with a line."""
+def components(lines: DataFrame) -> DataFrame:
+    """``(path, component)``: the smallest path connected to each path with a line.
+
+    Runs until no label changes; labels only decrease, so this ends after at
+    most as many rounds as the longest shortest path between two statements.
+    """
     edges = _line_keys(lines).checkpoint()
     labels = lines.select("path").distinct().withColumn("label", F.col("path")).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         per_key = edges.join(labels, "path").groupBy("lk").agg(F.min("label").alias("kl"))
         reached = edges.join(per_key, "lk").groupBy("path").agg(F.min("kl").alias("reach"))
         updated = (
