@@ -17,6 +17,8 @@ from ..functions.report import BANNER_PREFIX, REPORT_HEADER, money_cell, text_ce
 from .ordering import numbered
 
 STATUSES = ["paid", "unpaid", "mismatched"]
+# Lines of a report held by one output file at most (about 100 MB of text).
+LINES_PER_FILE = 1_000_000
 
 
 def cells(df: DataFrame) -> Column:
@@ -107,15 +109,20 @@ def month_documents(recon: DataFrame, month: int, year: int, generated_on=None)
     return heads.select("status", F.col("line_no").cast("int"), "text").unionByName(body)
 
 
-def write_documents(docs: DataFrame, path: str, by: list) -> None:
-    """Write each document as one UTF-8 text file, lines in ``line_no`` order.
+def write_documents(docs: DataFrame, path: str, by: list, lines_per_file: int = LINES_PER_FILE) -> None:
+    """Write each document as UTF-8 text, lines in ``line_no`` order.
 
     Output folders are ``<path>/<col>=<value>/...`` per ``by`` column; only the
     folders of documents written now are replaced (dynamic overwrite), so
-    other months' reports stay.
+    other months' reports stay.  Rows are range-partitioned on ``by`` and the
+    line's chunk of ``lines_per_file`` lines, so a large document is written
+    by many tasks, never by one alone; a document of up to ``lines_per_file``
+    lines is one file, and the part files of a longer one sort by name in
+    line order.
     """
+    chunk = F.floor((F.col("line_no") - 1) / F.lit(lines_per_file)).alias("_chunk")
     (
-        docs.repartition(*by)
+        docs.repartitionByRange(*[F.col(c) for c in by], chunk)
         .sortWithinPartitions(*by, "line_no")
         .select(*by, "text")
         .write.mode("overwrite")

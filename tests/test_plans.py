@@ -9,6 +9,7 @@ import pytest
 from batchrecon import jobs
 from batchrecon.operators import coupons as C
 from batchrecon.operators import reconcile as R
+from batchrecon.operators import reports as REP
 from batchrecon.plans import export, ledger, loads
 from batchrecon.plans.close import close_month
 from batchrecon.plans.upsert import stored_reconciliation, totals, upsert, write_state
@@ -86,6 +87,24 @@ def test_exports_write_one_ordered_document_per_status(spark, scratch):
     assert again.startswith("Generado el 2019-04-06\n")
 
 
+def test_long_documents_split_into_part_files_in_line_order(spark, scratch):
+    coupons = C.accepted(C.parse_coupons(golden.coupon_lines_df(spark)))
+    settlements = spark.createDataFrame(golden.SETTLEMENTS, ",".join([
+        "branch string", "card string", "pay_date date", "settlement_no bigint", "batch bigint",
+        "amount decimal(18,2)", "commission decimal(24,8)", "tax decimal(24,8)", "extras decimal(24,8)"]))
+    docs = REP.month_documents(R.reconcile(coupons, settlements), 3, 2019, "2019-04-05")
+    # Adaptive execution would merge these tiny ranges back into one task.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        REP.write_documents(docs, f"{scratch}/r", ["status"], lines_per_file=2)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    unpaid = sorted(glob.glob(f"{scratch}/r/status=unpaid/part-*"))
+    assert len(unpaid) > 1
+    text = "".join(open(p, encoding="utf-8").read() for p in unpaid)
+    assert text == "\n".join(golden.UNPAID_REPORT) + "\n"
+
+
 def test_upsert_equals_a_full_recompute(spark):
     folder = data_dir("sf0.001")
     got = jobs.reconciliation_upsert(spark, folder).collect()
