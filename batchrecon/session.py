@@ -35,3 +35,28 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.replace("file://", "").replace("file:", ""), exist_ok=True)
     return path
+
+
+# Session settings the jobs are planned for on a large cluster.  Adaptive
+# execution re-plans at each shuffle: it merges small shuffle partitions,
+# splits skewed join partitions (a branch, card or batch holding a large
+# share of the rows) and turns a sort-merge join into a broadcast only when
+# the measured side is below its threshold.  Files are read in 256 MB splits.
+CLUSTER_SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(256 << 20),
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": str(64 << 20),
+    "spark.sql.files.maxPartitionBytes": str(256 << 20),
+    "spark.sql.shuffle.partitions": "4000",
+}
+
+
+def with_cluster_settings(builder: SparkSession.Builder, **overrides: str) -> SparkSession.Builder:
+    """Apply ``CLUSTER_SETTINGS`` (and any overrides, dots as ``_``) to a session builder."""
+    for key, value in CLUSTER_SETTINGS.items():
+        builder = builder.config(key, value)
+    for key, value in overrides.items():
+        builder = builder.config(key.replace("_", "."), value)
+    return builder
