@@ -132,3 +132,22 @@ def test_fee_shares_sum_to_the_fee(spark):
     st = _statement(spark, "2019-03-maestro-a.pdf", text)
     shares = X.fee_allocation(st).agg(F.sum("commission"), F.max("n_lines")).first()
     assert abs(shares[0] - Decimal("10")) <= shares[1] * Decimal("0.000000005")
+
+
+def test_branch_variants_fold_blanks_case_and_accents(spark):
+    from batchrecon.operators import analytics as A
+
+    coupons = spark.createDataFrame(
+        [("Villa María",), ("villa maria",), (" VILLA  MARÍA\t",), ("Centro",), ("Centro",), (None,)],
+        "branch string",
+    )
+    settlements = spark.createDataFrame([("villa  maria",), ("centro",), ("Norte",)], "branch string")
+    got = {tuple(r) for r in A.branch_name_variants(coupons, settlements).collect()}
+    assert got == {
+        ("Villa María", "villa maria", 1, 0),
+        ("villa maria", "villa maria", 1, 0),
+        (" VILLA  MARÍA\t", "villa maria", 1, 0),
+        ("villa  maria", "villa maria", 0, 1),
+        ("Centro", "centro", 2, 0),
+        ("centro", "centro", 0, 1),
+    }
