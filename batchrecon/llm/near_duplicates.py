@@ -19,7 +19,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from batchrecon.llm.tables import components, written
@@ -128,14 +128,16 @@ def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return shared.where(F.col("both") * 100 >= (F.col("total") - F.col("both")) * MIN_PERCENT).select("a", "b")
 
 
-#: Similar sets differ in 32 of the 256 outline bits on average, with a deviation of 6.3.
-_MAX_BITS = 72
+#: Random members of a bucket's largest group that every other member is compared with.
+PIVOTS = 6
+#: Similar sets differ in at most 32 of the 256 outline bits on average, with a deviation of 6.3.
+_MAX_BITS = 62
 
 
 def _promising(x: str, y: str) -> F.Column:
     """Whether two documents' sizes and outlines allow the threshold.
 
-    The size test is exact; the outline passes all but one in a billion similar pairs.
+    The size test is exact; the outline passes all but one in a million pairs at the threshold.
     """
     bits = sum((F.bit_count(F.col(f"{x}.outline")[i].bitwiseXOR(F.col(f"{y}.outline")[i])) for i in range(4)), F.lit(0))
     sizes = F.col(f"{x}.n_shingles"), F.col(f"{y}.n_shingles")
@@ -153,20 +155,53 @@ def _links(docs: DataFrame, leaders: DataFrame) -> DataFrame:
     links = written(_confirmed(
         to_pivot.select(F.col("d.doc_id").alias("a"), F.col("pivot.doc_id").alias("b")).distinct(), sets), "links")
 
-    # Buckets that still hold several groups: compare members outside the largest group with all others.
+    # Copies of one text may each miss the smallest member.  Members outside a bucket's largest group
+    # are compared with a few random members of it; what is left is compared by rare shingles.
+    open_ = _open_buckets(met, links)
+    pivots = (open_.where("component = largest").groupBy("bucket")
+              .agg(F.array(*(F.min(F.struct(F.xxhash64("d.doc_id", F.lit(turn)), "d"))["d"] for turn in range(PIVOTS))).alias("p"))
+              .select("bucket", F.explode(F.array_distinct("p")).alias("p")))
+    near = open_.where("component <> largest").join(pivots, "bucket").where(_promising("d", "p"))
+    links = written(links.union(_confirmed(_pairs(near, "d", "p"), sets)), "links")
+
+    return links.union(_confirmed(_sharing_rare_shingles(_open_buckets(met, links), sets), sets))
+
+
+def _sharing_rare_shingles(open_: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs of members of different groups that share one of their rarest shingles.
+
+    Two sets that reach the threshold must meet in the rarest quarter of either set, in an
+    order that is the same for all (prefix filtering).  Texts that only have a common
+    passage do not, however many they are.
+    """
+    members = written(open_.select("d", "component", (F.col("component") == F.col("largest")).alias("inside"))
+                      .groupBy("d", "component").agg(F.min("inside").alias("inside"))
+                      .join(sets, F.col("d.doc_id") == F.col("id")).select("d", "component", "inside", F.explode("items").alias("item")), "open-items")
+    common = members.groupBy("item").agg(F.count("*").alias("uses")).where("uses > 1")
+    uses = members.join(common, "item", "left").select("d", "component", "inside", "item", F.coalesce("uses", F.lit(1)).alias("uses"))
+    order = Window.partitionBy("d.doc_id").orderBy("uses", "item")
+    size = F.col("d.n_shingles")
+    rare = (uses.withColumn("place", F.row_number().over(order))
+            .where((F.col("place") <= size - F.ceil(size * MIN_PERCENT / 100) + 1) & (F.col("uses") > 1)))
+    rare = written(rare.drop("place", "uses"), "rare-items")
+    few = rare.where("not inside").select("item", F.col("d").alias("x"), F.col("component").alias("x_component"))
+    return _pairs(few.join(rare, "item").where((F.col("x_component") != F.col("component")) & _promising("x", "d")), "x", "d")
+
+
+def _pairs(met: DataFrame, x: str, y: str) -> DataFrame:
+    ids = f"{x}.doc_id", f"{y}.doc_id"
+    return met.select(F.least(*ids).alias("a"), F.greatest(*ids).alias("b")).distinct()
+
+
+def _open_buckets(met: DataFrame, links: DataFrame) -> DataFrame:
+    """The members of buckets that hold several groups so far, with their own and the largest group."""
     group = components(links)
     members = met.join(group, F.col("d.doc_id") == group.id, "left").select(
         "bucket", "d", F.coalesce("component", "d.doc_id").alias("component"))
     largest = (members.groupBy("bucket", "component").count().groupBy("bucket")
                .agg(F.max_by("component", F.struct("count", "component")).alias("largest"), F.count("*").alias("groups"))
-               .where("groups > 1"))
-    open_ = written(members.join(largest, "bucket").drop("groups"), "open-buckets")
-    # Work grows with the pairs inside a bucket, not with bytes, so keep every partition of the shuffle.
-    open_ = open_.repartition(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), "bucket")
-    few = open_.where("component <> largest").select("bucket", F.col("d").alias("x"), F.col("component").alias("x_component"))
-    across = few.join(open_, "bucket").where((F.col("x_component") != F.col("component")) & _promising("x", "d"))
-    rest = across.select(F.least("x.doc_id", "d.doc_id").alias("a"), F.greatest("x.doc_id", "d.doc_id").alias("b")).distinct()
-    return links.union(_confirmed(rest, sets))
+               .where("groups > 1").drop("groups"))
+    return written(members.join(largest, "bucket"), "open-buckets")
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
