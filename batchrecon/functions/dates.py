@@ -9,13 +9,13 @@ def day_first_date(raw: Column) -> Column:
 
     Impossible days (``31/04/2020``), two-digit years and padded values give null.
     """
-    shaped = raw.rlike(r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$")
+    shaped = raw.rlike(r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z")
     return F.when(shaped, F.try_to_date(raw, "d/M/yyyy"))
 
 
 def strict_date(raw: Column) -> Column:
     """``dd/mm/yyyy`` text with exactly 2, 2 and 4 digits -> date, else null."""
-    shaped = raw.rlike(r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$")
+    shaped = raw.rlike(r"^[0-9]{2}/[0-9]{2}/[0-9]{4}\z")
     return F.when(shaped, F.try_to_date(raw, "dd/MM/yyyy"))
 
 

@@ -18,7 +18,7 @@ def statement_amount(token: Column) -> Column:
     does not fit.
     """
     s = F.trim(F.regexp_replace(token, r"\.", ""))
-    readable = s.rlike(r"^[0-9]*,[0-9]{2}$")
+    readable = s.rlike(r"^[0-9]*,[0-9]{2}\z")
     return F.when(readable, F.concat(F.lit("0"), F.translate(s, ",", ".")).try_cast(MONEY))
 
 
@@ -29,7 +29,7 @@ def coupon_amount(raw: Column) -> Column:
     value is always whole cents.  Thousands dots are *not* removed:
     ``1.234`` and ``1.234.56`` are refused rather than misread.
     """
-    ok = raw.rlike(r"^-?[0-9]+(\.[0-9]{1,2})?$")
+    ok = raw.rlike(r"^-?[0-9]+(\.[0-9]{1,2})?\z")
     return F.when(ok, raw.try_cast(MONEY))
 
 

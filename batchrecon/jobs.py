@@ -60,12 +60,18 @@ def routed_statements(spark: SparkSession, folder: str) -> DataFrame:
 
 def routed_file_statements(spark: SparkSession, folder: str, decoder=utf8_pages) -> DataFrame:
     """Decoded landing-folder statements (``statement_files``) with routing."""
-    from .sources.statement_files import decode_statements
-
-    decoded = decode_statements(scan_statement_files(statement_files(spark, folder)), decoder)
+    decoded = decoded_file_statements(spark, folder, decoder)
     return S.with_route(decoded.where(F.col("reason").isNull()).drop("reason"))
 
 
+def decoded_file_statements(spark: SparkSession, folder: str, decoder=utf8_pages) -> DataFrame:
+    """Landing-folder statements decoded once, into a table that later steps read."""
+    from .plans.loads import decode_landing_files
+    from .session import fresh_dir
+
+    return decode_landing_files(spark, statement_files(spark, folder), fresh_dir(spark, "decoded"), decoder)
+
+
 def parsed_coupons(spark: SparkSession, folder: str) -> DataFrame:
     return C.parse_coupons(coupon_lines(spark, folder))
 
@@ -315,14 +321,9 @@ def file_settlement_lines(spark: SparkSession, folder: str, decoder=utf8_pages)
 
 
 def statement_file_rejects(spark: SparkSession, folder: str, decoder=utf8_pages) -> DataFrame:
-    from .sources.statement_files import decode_statements
+    from .plans.loads import file_lines_and_rejects
 
-    decoded = decode_statements(scan_statement_files(statement_files(spark, folder)), decoder)
-    undecodable = decoded.where(F.col("reason").isNotNull()).select(
-        "path", F.lit(None).cast("int").alias("block_no"), "reason"
-    )
-    judged = X.statement_rejects(S.with_route(decoded.where(F.col("reason").isNull()).drop("reason")))
-    return undecodable.unionByName(judged)
+    return file_lines_and_rejects(decoded_file_statements(spark, folder, decoder))[1]
 
 
 def settlement_union(spark: SparkSession, folder: str) -> DataFrame:
@@ -334,10 +335,8 @@ def late_statement_files(spark: SparkSession, folder: str, max_days: int = 30) -
 
 
 def duplicate_statements(spark: SparkSession, folder: str) -> DataFrame:
-    from .sources.statement_files import decode_statements
-
     page_texts = S.statement_text(statement_pages(spark, folder)).select("path", "text")
-    decoded = decode_statements(scan_statement_files(statement_files(spark, folder)))
+    decoded = decoded_file_statements(spark, folder)
     file_texts = decoded.where(F.col("reason").isNull()).select("path", "text")
     return A.duplicate_statements(page_texts.unionByName(file_texts))
 

@@ -31,7 +31,7 @@ def scan_coupon_lines(raw: DataFrame, sep: str = SEPARATOR) -> DataFrame:
     return (
         raw.where(F.col("line_no") != 1)
         .select("file_path", "line_no", line.alias("line"))
-        .where(F.col("line") != "")
+        .where(F.coalesce("line", F.lit("unread")) != "")
         .withColumn("fields", F.split(F.col("line"), pattern, -1))
         .withColumn("n_fields", F.size("fields").cast("int"))
     )
@@ -54,8 +54,9 @@ def replaced_fields(scanned: DataFrame, old: str = ",", new: str = ".") -> DataF
 def typed_coupon_lines(scanned: DataFrame) -> DataFrame:
     """Scanned lines with the five typed fields and the first failing reason.
 
-    ``reason`` is null for an accepted line, else one of ``fields``,
-    ``date``, ``batch`` or ``amount`` (the first that fails, in that order).
+    ``reason`` is null for an accepted line, else one of ``encoding`` (a file
+    that could not be read), ``fields``, ``date``, ``batch`` or ``amount``
+    (the first that fails, in that order).
     """
     f = [F.replace(F.get(F.col("fields"), i), F.lit(","), F.lit(".")) for i in range(len(COUPON_FIELDS))]
     typed = scanned.select(
@@ -70,7 +71,8 @@ def typed_coupon_lines(scanned: DataFrame) -> DataFrame:
         coupon_amount(f[4]).alias("amount"),
     )
     reason = (
-        F.when(F.col("n_fields") != len(COUPON_FIELDS), "fields")
+        F.when(F.col("line").isNull(), "encoding")
+        .when(F.col("n_fields") != len(COUPON_FIELDS), "fields")
         .when(F.col("sale_date").isNull(), "date")
         .when(F.col("batch").isNull(), "batch")
         .when(F.col("amount").isNull(), "amount")

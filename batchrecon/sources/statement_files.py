@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .uploads import _relative, _uri_prefix
+from .uploads import _relative, _uri_prefix, parent_folder
 
 Decoder = Callable[[bytes], list]
 
@@ -27,14 +27,15 @@ FILE_COLUMNS = ["path", "modification_time", "length", "content"]
 def read_landing_folder(spark: SparkSession, root: str) -> DataFrame:
     """Statement files of ``root`` as ``(path, modification_time, length, content)``.
 
-    ``path`` is relative to ``root``.  Only ``<merchant>/<name>.pdf`` is listed.
+    Only ``<merchant>/<name>.pdf`` is listed.  ``path`` starts with the name of
+    ``root`` itself, as stored paths do.
     """
     files = (
         spark.read.format("binaryFile")
         .option("pathGlobFilter", "*.pdf")
         .load(f"{root.rstrip('/')}/*/")
     )
-    return relative_files(files, root)
+    return relative_files(files, parent_folder(root))
 
 
 def relative_files(files: DataFrame, root: str) -> DataFrame:

@@ -9,7 +9,7 @@ from ..operators import coupons as C
 from ..operators import extraction as X
 from ..operators import statements as S
 from ..sources.statement_files import decode_statements, scan_statement_files, utf8_pages
-from .sources import statement_file_stream, upload_line_stream
+from .sources import ANY_AGE, statement_file_stream, upload_line_stream
 
 LINE_OR_REJECT = X.LINE_COLUMNS + ["reason"]
 
@@ -56,7 +56,7 @@ def extract_stream(spark: SparkSession, decoded: str, output: str, checkpoint: s
     micro-batch, so a statement's lines and rejects commit together.
     """
     schema = "path string, n_pages int, text string, reason string, loaded_at timestamp"
-    stream = spark.readStream.schema(schema).parquet(decoded)
+    stream = spark.readStream.schema(schema).option("maxFileAge", ANY_AGE).parquet(decoded)
     ok = S.with_route(stream.where(F.col("reason").isNull()).drop("reason"))
     lines = X.settlement_lines(ok).withColumn("reason", F.lit(None).cast("string"))
     undecodable = stream.where(F.col("reason").isNotNull()).select(

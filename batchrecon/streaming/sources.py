@@ -7,6 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from ..sources.statement_files import relative_files
 from ..sources.uploads import lines_of_files
 
+# A file counts however old it is; by default one much older than the newest seen is skipped.
+ANY_AGE = "36500d"
+
 # Fixed schema of Spark's binaryFile source.
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -16,6 +19,7 @@ def _files(spark: SparkSession, root: str, glob: str, max_files: int | None, nam
         spark.readStream.format("binaryFile")
         .schema(BINARY_FILE_SCHEMA)
         .option("latestFirst", "false")
+        .option("maxFileAge", ANY_AGE)
     )
     if max_files:
         reader = reader.option("maxFilesPerTrigger", str(max_files))

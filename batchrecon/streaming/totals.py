@@ -1,10 +1,9 @@
 """Running totals over streams, kept exact without watermarks.
 
 Each micro-batch's rows are pre-aggregated into partial totals and written
-to ``partials/batch_id=<id>`` (overwrite, so a replayed batch replaces
-itself).  Then only the result partitions (year, month of the date key)
-that the batch touched are rebuilt from all partials of those partitions
-and written with dynamic partition overwrite.  The result is a pure
+to ``partials/year=/month=/batch_id=`` (overwrite, so a replayed batch
+replaces itself).  Then only the months that the batch touched are read back
+and rebuilt, and written with dynamic partition overwrite.  The result is a pure
 function of the committed partials, so any stop, restart or replay leaves
 it exact, and late files are simply added to their months.
 """
@@ -21,6 +20,7 @@ from ..functions.money import FEE_TOTAL, TOTAL
 from ..plans.upsert import combine, derive, stored_reconciliation
 from ..operators.extraction import LINE_COLUMNS
 from .loads import coupon_stream, decode_stream, extract_stream
+from .sources import ANY_AGE
 
 PARSED_SCHEMA = (
     "file_path string, line_no int, line string, sale_date date, branch string, card string, "
@@ -33,13 +33,12 @@ LINES_SCHEMA = (
 )
 
 
-def _periods_of(df: DataFrame) -> DataFrame:
-    return df.select("year", "month").distinct()
-
-
-def _in_periods(df: DataFrame, periods: DataFrame) -> DataFrame:
-    p = periods.withColumnsRenamed({"year": "_y", "month": "_m"})
-    return df.join(p, F.col("year").eqNullSafe(F.col("_y")) & F.col("month").eqNullSafe(F.col("_m")), "left_semi")
+def in_periods(df: DataFrame, periods: list) -> DataFrame:
+    """Rows of some ``(year, month)`` periods; literals let Spark skip the folders of all others."""
+    wanted = F.lit(False)
+    for year, month in periods:
+        wanted = wanted | (F.col("year").eqNullSafe(F.lit(year)) & F.col("month").eqNullSafe(F.lit(month)))
+    return df.where(wanted)
 
 
 def incremental_totals(root: str, partial: Callable[[DataFrame], DataFrame],
@@ -54,11 +53,15 @@ def incremental_totals(root: str, partial: Callable[[DataFrame], DataFrame],
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         part = partial(batch)
-        part.write.mode("overwrite").parquet(f"{root}/partials/batch_id={batch_id}")
-        written = spark.read.parquet(f"{root}/partials/batch_id={batch_id}")
-        periods = _periods_of(written)
-        everything = spark.read.parquet(f"{root}/partials")
-        rows = rebuild(_in_periods(everything.drop("batch_id"), periods))
+        (
+            part.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("year", "month", "batch_id").parquet(f"{root}/partials")
+        )
+        everything = spark.read.schema(f"{part.schema.toDDL()}, batch_id bigint").parquet(f"{root}/partials")
+        # A batch touches few calendar months, whatever its size.
+        periods = everything.where(F.col("batch_id") == batch_id).select("year", "month").distinct().collect()
+        rows = rebuild(in_periods(everything.drop("batch_id"), periods))
         (
             rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
             .partitionBy("year", "month").parquet(f"{root}/result")
@@ -77,7 +80,7 @@ def _start(stream: DataFrame, root: str, fn, once: bool = True):
 
 
 def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    return spark.readStream.schema(schema).parquet(path)
+    return spark.readStream.schema(schema).option("maxFileAge", ANY_AGE).parquet(path)
 
 
 # ---------------------------------------------------------------- per sale day

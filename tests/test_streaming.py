@@ -64,3 +64,37 @@ def test_coupon_stream_and_reconciliation_stream(spark, scratch):
     expected = C.accepted(C.parse_coupons(raw)).groupBy("sale_date", "branch", "card").agg(
         F.sum("amount").cast("decimal(38,2)"), F.count("*"), F.countDistinct("file_path"))
     assert bag(daily.collect()) == bag(expected.collect())
+
+
+def test_files_older_than_the_newest_load_after_a_restart(spark, scratch):
+    uploads, landing = f"{scratch}/uploads", f"{scratch}/landing"
+    t0 = dt.datetime(2019, 6, 2)
+    lines = golden.COUPON_CSV
+    names = list(golden.PAGES)
+
+    def load():
+        coupons = loads.incremental_coupon_load(spark, uploads, f"{scratch}/coupons").count()
+        statements = loads.incremental_statement_load(spark, landing, f"{scratch}/statements").select("path").distinct().count()
+        days = totals.coupon_daily_totals(spark, uploads, f"{scratch}/daily").agg(F.sum("n_files")).first()[0]
+        paid = totals.payout_totals(spark, landing, f"{scratch}/payouts").agg(F.sum("n_lines")).first()[0]
+        both = totals.reconciliation_stream(spark, uploads, landing, f"{scratch}/recon").agg(F.sum("presented")).first()[0]
+        return coupons, statements, days, paid, both
+
+    _write(uploads, "cupones/m1/2019-03/new.csv", "\n".join(lines).encode(), t0)
+    _write(landing, f"entrada/m1/{names[0]}", _statement_bytes(names[0]), t0)
+    before = load()
+    _write(uploads, "cupones/m1/2019-03/late.csv", "\n".join(lines).encode(), t0 - dt.timedelta(days=60))
+    _write(landing, f"entrada/m2/{names[0]}", _statement_bytes(names[0]), t0 - dt.timedelta(days=60))
+    assert load() == tuple(2 * value for value in before)
+    assert load() == tuple(2 * value for value in before)
+
+
+def test_a_micro_batch_reads_only_the_months_it_touches(spark, scratch):
+    rows = spark.sql("select year, month, 1L as n from values (2019, 1), (2019, 2), (null, null) as t(year, month)")
+    rows.write.partitionBy("year", "month").parquet(f"{scratch}/partials")
+    stored = spark.read.parquet(f"{scratch}/partials")
+    one = totals.in_periods(stored, [(2019, 2)])
+    assert "month=2" in one.inputFiles()[0] or one.count() == 1
+    plan = one._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [" in plan and "PartitionFilters: []" not in plan
+    assert totals.in_periods(stored, [(None, None)]).count() == 1
