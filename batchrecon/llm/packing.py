@@ -111,7 +111,7 @@ def best_fit(lengths: np.ndarray, limits: Limits) -> tuple[np.ndarray, np.ndarra
     used = np.zeros(len(lengths), np.int64)
     bins, offsets = np.empty(len(lengths), np.int64), np.empty(len(lengths), np.int64)
     opened = made = 0
-    smallest = lengths[-1] / sizes[0] if len(lengths) else 0
+    least = np.array([lengths[-1], 1, lengths[-1] ** 2]) / sizes - 1e-12 if len(lengths) else sizes
     for i, n in enumerate(lengths.tolist()):
         need = np.array([n, 1, n * n]) / sizes
         if (need > 1 + 1e-12).any():
@@ -129,7 +129,7 @@ def best_fit(lengths: np.ndarray, limits: Limits) -> tuple[np.ndarray, np.ndarra
         bins[i], offsets[i] = names[at], used[names[at]]
         used[names[at]] += n
         left[at] -= need
-        if (left[at] < [smallest - 1e-12, 1 / sizes[1] - 1e-12, smallest**2 - 1e-12]).any():  # nothing fits any more
+        if (left[at] < least).any():  # nothing fits any more
             opened -= 1
             left[at], names[at] = left[opened], names[opened]
     return bins, offsets
