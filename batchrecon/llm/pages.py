@@ -27,6 +27,7 @@ from batchrecon.llm.texts import map_texts
 
 MIN_PAGES = 5  # fewer pages of a host say little about its template
 MIN_SHARE = 0.5
+HOST_PARTS = 64
 
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|iframe|object|textarea|title)\b.*?(?:</\1\s*>|\Z)"
@@ -158,5 +159,8 @@ def main_texts(pages: DataFrame) -> DataFrame:
         texts = [main_text(page or "", frozenset(constant or ())) for page, constant in zip(columns[2].to_pylist(), columns[3].to_pylist())]
         return {"page_id": columns[0], "url": columns[1], "text": pa.array(texts, pa.string()), "n_chars": np.array([len(t) for t in texts], np.int64)}
 
-    return map_texts(slim.join(known, "host", "left"), ["page_id", "url", "html", "constant"], each,
+    # Templates are small next to pages: copies of them let the pages of one large host go to many tasks.
+    spread = slim.withColumn("part", F.pmod(F.xxhash64("page_id", "url"), F.lit(HOST_PARTS)).cast("int"))
+    copies = known.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(HOST_PARTS - 1))))
+    return map_texts(spread.join(copies, ["host", "part"], "left"), ["page_id", "url", "html", "constant"], each,
                      "page_id long, url string, text string, n_chars long")
