@@ -330,6 +330,10 @@ def settlement_union(spark: SparkSession, folder: str) -> DataFrame:
     return settlement_lines(spark, folder).unionByName(file_settlement_lines(spark, folder))
 
 
+def processor_balance(spark: SparkSession, folder: str) -> DataFrame:
+    return A.processor_balance(coupon_ledger(spark, folder), settlement_ledger(spark, folder))
+
+
 def late_statement_files(spark: SparkSession, folder: str, max_days: int = 30) -> DataFrame:
     return A.late_statement_files(scan_statement_files(statement_files(spark, folder)), max_days)
 

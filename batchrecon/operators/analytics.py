@@ -466,3 +466,34 @@ def branch_key_coverage(coupons: DataFrame, settlements: DataFrame) -> DataFrame
         .otherwise("settlements_only")
     )
     return agg.withColumn("sides", side)
+
+
+def processor_balance(coupons: DataFrame, settlements: DataFrame) -> DataFrame:
+    """What processors owe per branch and card at each month end.
+
+    One row per calendar month from the pair's first month to the latest month of
+    either ledger.  A null branch or card is a value of its own; rows without a date
+    are left out and null amounts count as 0.
+    """
+    nothing = F.lit(0).cast(TOTAL)
+
+    def moves(rows: DataFrame, day: str, presented, settled) -> DataFrame:
+        return rows.where(F.col(day).isNotNull()).select(
+            "branch", "card", F.trunc(day, "MM").alias("m"), presented.alias("presented"), settled.alias("settled"))
+
+    amount = F.coalesce(F.col("amount").cast(TOTAL), nothing)
+    moved = moves(coupons, "sale_date", amount, nothing).unionByName(moves(settlements, "pay_date", nothing, amount))
+    monthly = moved.groupBy("branch", "card", "m").agg(
+        F.sum("presented").cast(TOTAL).alias("presented"), F.sum("settled").cast(TOTAL).alias("settled"))
+    last = F.lit(monthly.agg(F.max("m")).first()[0]).cast("date")
+    idle = monthly.groupBy("branch", "card").agg(F.min("m").alias("first")).select(
+        "branch", "card", F.explode(F.sequence("first", last, F.expr("interval 1 month"))).alias("m"),
+        nothing.alias("presented"), nothing.alias("settled"))
+    account = Window.partitionBy("branch", "card").orderBy("m")
+    return (
+        monthly.unionByName(idle).groupBy("branch", "card", "m")
+        .agg(F.sum("presented").cast(TOTAL).alias("presented"), F.sum("settled").cast(TOTAL).alias("settled"))
+        .withColumn("closing", F.sum(F.col("presented") - F.col("settled")).over(account).cast(TOTAL))
+        .select("branch", "card", F.year("m").alias("year"), F.month("m").alias("month"),
+                F.coalesce(F.lag("closing").over(account), nothing).alias("opening"), "presented", "settled", "closing")
+    )
