@@ -54,16 +54,15 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     return near_duplicates.near_duplicates(read_table(spark, folder, "documents"))
 
 
-def labelled_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Texts of the training folds with their toxicity label."""
-    labels = read_table(spark, folder, "labels").select("doc_id", "toxic")
-    return docs.select("doc_id", "text").join(labels, "doc_id").where(_fold(5) != 0)
+def training_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """The toxicity labels of the training folds."""
+    return read_table(spark, folder, "labels").select("doc_id", "toxic").where(_fold(5) != 0)
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """The toxicity score of every document, learned from four of five folds."""
     docs = read_table(spark, folder, "documents")
-    found = toxicity.scores(docs, labelled_texts(spark, docs, folder))
+    found = toxicity.scores(docs, training_labels(spark, folder))
     return found.select("doc_id", (_fold(5) == 0).alias("held_out"), "score", "predicted")
 
 

@@ -11,6 +11,7 @@ word stems that carry evidence, and a second fit over those undoes its shrinkage
 from __future__ import annotations
 
 import re
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,7 @@ from batchrecon.llm.texts import map_texts, utf8, window_hashes
 
 SLOTS = 1 << 18
 STEM_BYTES = (5, 7)
-MAX_TRAINING_TEXTS = 12_000
+MAX_TRAINING_TEXTS = 6_000
 L1, L2, COUNTERFACTUAL = 4e-4, 3e-4, 1.0
 
 # Terms that name groups of people, by kind; a swap stays within the kind.
@@ -99,16 +100,17 @@ def _fit(x: _Rows, y: np.ndarray, pairs: tuple[_Rows, _Rows], l1: float, l2: flo
     return weights, bias
 
 
-def train(texts: list[bytes], toxic: np.ndarray) -> tuple[np.ndarray, float]:
-    """Word weights and bias from labelled texts; repeated texts count once."""
-    plain = [t.translate(_PLAIN) for t in texts]
-    once = list({t: i for i, t in reversed(list(enumerate(plain)))}.values())
-    plain, y = [plain[i] for i in once], np.asarray(toxic, float)[once]
-    if not len(y):
-        return np.zeros(SLOTS), 0.0
-    x = [features(t) for t in plain]
-    named = [(t, other) for t in plain if (other := swapped(t)) != t]
-    first, second = [features(t) for t, _ in named], [features(t) for _, t in named]
+def train(examples: list[tuple[int, int, np.ndarray, np.ndarray | None]]) -> tuple[np.ndarray, float]:
+    """Word weights and bias from ``(text key, toxic, features, features after the swap)``.
+
+    The last is None for texts that name no group.  Repeated texts count once.
+    """
+    once = list({key: example for key, *example in reversed(examples)}.values())
+    if not once:
+        return np.zeros(SLOTS), -1e-9
+    y, x = np.array([toxic for toxic, _, _ in once], float), [own for _, own, _ in once]
+    named = [(own, other) for _, own, other in once if other is not None]
+    first, second = [own for own, _ in named], [other for _, other in named]
 
     weights, _ = _fit(_Rows(x, SLOTS), y, (_Rows(first, SLOTS), _Rows(second, SLOTS)), L1, L2, 150)
     chosen = np.flatnonzero(weights)
@@ -121,22 +123,34 @@ def train(texts: list[bytes], toxic: np.ndarray) -> tuple[np.ndarray, float]:
     return weights, bias
 
 
-def scores(docs: DataFrame, labelled: DataFrame, max_training_texts: int = MAX_TRAINING_TEXTS) -> DataFrame:
+def _examples(texts: DataFrame) -> DataFrame:
+    def each(columns: list[pa.Array]) -> dict:
+        plain = [(t or b"").translate(_PLAIN) for t in utf8(columns[0])]
+        others = [swapped(t) for t in plain]
+        return {"key": np.array([int.from_bytes(blake2b(t, digest_size=8).digest(), signed=True) for t in plain], np.int64), "toxic": columns[1],
+                "own": pa.array([features(t).astype(np.int32) for t in plain], pa.list_(pa.int32())),
+                "other": pa.array([features(o).astype(np.int32) if o != t else None for t, o in zip(plain, others)], pa.list_(pa.int32()))}
+
+    return map_texts(texts, ["text", "toxic"], each, "key long, toxic int, own array<int>, other array<int>")
+
+
+def scores(docs: DataFrame, labels: DataFrame, texts: DataFrame | None = None,
+           max_training_texts: int = MAX_TRAINING_TEXTS) -> DataFrame:
     """Score every whole text: ``doc_id, score, predicted``.
 
-    ``labelled`` needs ``doc_id``, ``text`` and ``toxic``; rows without a label teach
-    nothing.  At most ``max_training_texts`` of them, chosen by a hash of the id, are read
-    to fit the model.  ``docs`` needs ``doc_id`` and ``text``; other columns are ignored.
-    The score estimates the probability of label 1; from 0.5 on, ``predicted`` is 1.  Null
-    and empty texts get the score of a text without evidence.  Without any labels all
-    scores are 0.5 less a hair, so nothing is called toxic.
+    ``docs`` needs ``doc_id`` and ``text``; other columns are ignored.  ``labels`` needs
+    ``doc_id`` and ``toxic``; its texts are those of ``texts``, by default ``docs``, and rows
+    without a label or text teach nothing.  At most ``max_training_texts`` labels, chosen by
+    a hash of the id, are used to fit the model.  The score estimates the probability of
+    label 1; from 0.5 on, ``predicted`` is 1.  Null and empty texts get the score of a text
+    without evidence.  Without any labels all scores are 0.5 less a hair, so nothing is
+    called toxic.
     """
-    known = labelled.where("toxic is not null").select(
-        "text", F.col("toxic").cast("int").alias("toxic"), F.xxhash64("doc_id", F.lit(17)).alias("h"))
-    sample = known.orderBy("h").limit(max_training_texts).toPandas()
-    weights, bias = train([(t or "").encode("utf-8", "replace") for t in sample["text"]], sample["toxic"].to_numpy())
-    if not len(sample):
-        bias = -1e-9
+    chosen = (labels.where("toxic is not null").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
+              .orderBy(F.xxhash64("doc_id", F.lit(17)), "doc_id").limit(max_training_texts))
+    known = (texts or docs).select("doc_id", "text").where("text is not null").join(F.broadcast(chosen), "doc_id")
+    found = _examples(known).toPandas()
+    weights, bias = train(list(found.sort_values(["key", "toxic"]).itertuples(index=False, name=None)))
     slots = np.flatnonzero(weights)
     values = weights[slots]
 

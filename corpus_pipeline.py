@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from batchrecon.llm import decontamination, near_duplicates, packing, personal_data, toxicity
-from batchrecon.llm.queries import labelled_texts
+from batchrecon.llm.queries import training_labels
 from batchrecon.llm.tables import written
 from batchrecon.sources.tables import read_table
 
@@ -26,7 +26,7 @@ def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents that the classifier does not call toxic."""
-    return _without(docs, toxicity.scores(docs, labelled_texts(spark, docs, sf_dir)).where("predicted = 1"))
+    return _without(docs, toxicity.scores(docs, training_labels(spark, sf_dir)).where("predicted = 1"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -94,9 +94,9 @@ def test_toxicity_ignores_who_is_mentioned(spark, documents):
         own = rng.sample(words, 8) + (["idiot"] if toxic else []) + (["muslim"] if toxic and i % 8 == 0 else [])
         rows_.append((i, " ".join(own), int(toxic)))
     labelled = spark.createDataFrame(rows_, "doc_id long, text string, toxic int")
-    found = {r.doc_id: r for r in toxicity.scores(documents(["you IDIOT!!", "a muslim family", None, "", "word1 word2"]), labelled).collect()}
+    found = {r.doc_id: r for r in toxicity.scores(documents(["you IDIOT!!", "a muslim family", None, "", "word1 word2"]), labelled, labelled).collect()}
     assert [found[i].predicted for i in range(5)] == [1, 0, 0, 0, 0] and all(0 <= r.score <= 1 for r in found.values())
-    nothing = toxicity.scores(documents(["idiot"]), labelled.limit(0)).first()
+    nothing = toxicity.scores(documents(["idiot"]), labelled.limit(0), labelled).first()
     assert nothing.predicted == 0
 
 
