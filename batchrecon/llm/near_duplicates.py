@@ -171,8 +171,9 @@ def _sharing_rare_shingles(open_: DataFrame, sets: DataFrame) -> DataFrame:
     """Pairs of members of different groups that share one of their rarest shingles.
 
     Two sets that reach the threshold must meet in the rarest quarter of either set, in an
-    order that is the same for all (prefix filtering).  Texts that only have a common
-    passage do not, however many they are.
+    order that is the same for all (prefix filtering).  The places of the first common
+    shingle in both orders bound what the sets can share (positional filtering), so texts
+    that only have a common passage do not pair, however many they are.
     """
     members = written(open_.select("d", "component", (F.col("component") == F.col("largest")).alias("inside"))
                       .groupBy("d", "component").agg(F.min("inside").alias("inside"))
@@ -183,9 +184,13 @@ def _sharing_rare_shingles(open_: DataFrame, sets: DataFrame) -> DataFrame:
     size = F.col("d.n_shingles")
     rare = (uses.withColumn("place", F.row_number().over(order))
             .where((F.col("place") <= size - F.ceil(size * MIN_PERCENT / 100) + 1) & (F.col("uses") > 1)))
-    rare = written(rare.drop("place", "uses"), "rare-items")
-    few = rare.where("not inside").select("item", F.col("d").alias("x"), F.col("component").alias("x_component"))
-    return _pairs(few.join(rare, "item").where((F.col("x_component") != F.col("component")) & _promising("x", "d")), "x", "d")
+    rare = written(rare.withColumn("rest", size - F.col("place") + 1).drop("place", "uses"), "rare-items")
+    few = rare.where("not inside").select(
+        "item", F.col("d").alias("x"), F.col("component").alias("x_component"), F.col("rest").alias("x_rest"))
+    most_shared = F.least("rest", "x_rest")
+    reaches = most_shared * 100 >= (size + F.col("x.n_shingles") - most_shared) * MIN_PERCENT
+    return _pairs(few.join(rare, "item").where(
+        (F.col("x_component") != F.col("component")) & reaches & _promising("x", "d")), "x", "d")
 
 
 def _pairs(met: DataFrame, x: str, y: str) -> DataFrame:
