@@ -47,6 +47,8 @@ ITEMISED_WITHHOLDING = r"(?d)RETENCION.*?-\$(" + ITEMISED_MONEY + ")"
 ITEMISED_INTERNATIONAL = r"(?d)OPER\. INT.*?-\$(" + ITEMISED_MONEY + ")"
 # 'PER' also matches inside 'PERCEPCION' and 'OPER. INT'; both count.
 ITEMISED_ADVANCE = r"(?d)PER.*?-\$(" + ITEMISED_MONEY + ")"
+# The strict reading: no letter directly before, so 'OPER. INT' does not count.
+ITEMISED_ADVANCE_STRICT = r"(?d)(?<!\p{L})PER.*?-\$(" + ITEMISED_MONEY + ")"
 
 # Statement file name: yyyy-mm-<card>-<branch>.pdf, matched on the lower-cased path.
 STATEMENT_NAME = r"(?U)[0-9]{4}-[0-9]{2}-(\w+)-([\w ]*)\.pdf"

@@ -330,6 +330,12 @@ def settlement_union(spark: SparkSession, folder: str) -> DataFrame:
     return settlement_lines(spark, folder).unionByName(file_settlement_lines(spark, folder))
 
 
+def advance_tax_correction(spark: SparkSession, folder: str) -> DataFrame:
+    columns = ["path", "text", "card", "branch", "layout"]
+    return X.advance_tax_correction(routed_statements(spark, folder).select(*columns).unionByName(
+        routed_file_statements(spark, folder).select(*columns)))
+
+
 def processor_balance(spark: SparkSession, folder: str) -> DataFrame:
     return A.processor_balance(coupon_ledger(spark, folder), settlement_ledger(spark, folder))
 
@@ -517,6 +523,15 @@ def raw_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
                          file_settlement_lines(spark, folder))
 
 
+def repaired_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Reconciliation after branch spellings and doubled statement loads are corrected."""
+    from .plans.repair import reconcile_repaired
+    from .session import fresh_dir
+
+    return reconcile_repaired(coupon_ledger(spark, folder), settlement_ledger(spark, folder),
+                              f"{fresh_dir(spark, 'repaired')}/settlements")
+
+
 # Month closed by default: the raw uploads hold the sales of 2020.
 CLOSE_MONTH, CLOSE_YEAR = 3, 2020
 
@@ -543,10 +558,15 @@ def reconciliation_upsert(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- models and explanations
 
 def settlement_delay_forecast(spark: SparkSession, folder: str) -> DataFrame:
-    from .operators.forecast import forecast_pay_dates, unpaid_targets
-
-    recon = ledger_reconciliation(spark, folder)
-    return forecast_pay_dates(unpaid_targets(recon, coupon_ledger(spark, folder)), payment_lag(spark, folder))
+    """Expected pay dates of batches that neither their sale month nor the next one paid."""
+    from .operators.forecast import forecast_pay_dates, late_payments
+    from .session import shared_root
+
+    shared_root(spark)
+    settlements = settlement_ledger(spark, folder)
+    batches = late_payments(ledger_reconciliation(spark, folder), settlements).checkpoint()
+    known_until = settlements.agg(F.max("pay_date")).first()[0]
+    return forecast_pay_dates(batches.where("first_pay is null"), batches.where("first_pay is not null"), known_until)
 
 
 def mismatch_risk_model(spark: SparkSession, folder: str, train_until=(2019, 6)) -> DataFrame:

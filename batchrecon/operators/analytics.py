@@ -28,7 +28,7 @@ def _zero():
     return F.lit(0).cast(TOTAL)
 
 
-def _null_safe_join(left: DataFrame, right: DataFrame, cols: list, how: str = "inner") -> DataFrame:
+def null_safe_join(left: DataFrame, right: DataFrame, cols: list, how: str = "inner") -> DataFrame:
     renamed = right.withColumnsRenamed({c: f"_r_{c}" for c in cols})
     cond = [left[c].eqNullSafe(renamed[f"_r_{c}"]) for c in cols]
     return left.join(renamed, cond, how).drop(*[f"_r_{c}" for c in cols])
@@ -63,7 +63,7 @@ def lowercase_keys(five_field_lines: DataFrame) -> DataFrame:
 
 
 @F.pandas_udf(StringType())
-def _name_normal(raw: pd.Series) -> pd.Series:
+def name_normal(raw: pd.Series) -> pd.Series:
     def norm(s):
         if s is None:
             return None
@@ -82,7 +82,7 @@ def branch_name_variants(coupons: DataFrame, settlements: DataFrame) -> DataFram
     counts = raw.where(F.col("raw").isNotNull()).groupBy("raw").agg(
         F.sum("c").cast("bigint").alias("n_coupons"), F.sum("s").cast("bigint").alias("n_settlements")
     )
-    named = counts.withColumn("normal", _name_normal("raw"))
+    named = counts.withColumn("normal", name_normal("raw"))
     shared = named.groupBy("normal").agg(F.count(F.lit(1)).alias("_k")).where(F.col("_k") > 1).drop("_k")
     return named.join(shared, "normal", "left_semi").select("raw", "normal", "n_coupons", "n_settlements")
 
@@ -286,7 +286,7 @@ def fee_rate_outliers(rates: DataFrame, z_limit: float = 3.0) -> DataFrame:
     stats = rows.groupBy("card").agg(
         F.avg("fee_rate").alias("mean_rate"), F.stddev_pop("fee_rate").alias("sd")
     )
-    joined = _null_safe_join(rows, stats, ["card"])
+    joined = null_safe_join(rows, stats, ["card"])
     z = (F.col("fee_rate") - F.col("mean_rate")) / F.col("sd")
     return joined.where((F.col("sd") > 0) & (F.abs(F.col("fee_rate") - F.col("mean_rate")) > z_limit * F.col("sd"))).select(
         "year", "month", "branch", "card", "fee_rate", "mean_rate", z.alias("z")
@@ -359,7 +359,7 @@ def unpaid_aging(recon_first_sale: DataFrame, coupons: DataFrame, as_of="2020-01
         .groupBy(*KEY).agg(F.min("sale_date").alias("first_sale"))
     )
     unpaid = recon_first_sale.where(F.col("status") == "unpaid").select(*KEY, "presented")
-    rows = _null_safe_join(unpaid, first, KEY)
+    rows = null_safe_join(unpaid, first, KEY)
     day = F.lit(str(as_of)).cast("date")
     age = F.datediff(day, F.col("first_sale"))
     bucket = (
@@ -380,7 +380,7 @@ def monthly_trend(presented: DataFrame) -> DataFrame:
     ).agg(F.sum("presented").cast(TOTAL).alias("presented"))
     totals = totals.withColumn("_m", months_index(F.col("year"), F.col("month")))
     prev = totals.select("branch", "card", (F.col("_m") + 1).alias("_m"), F.col("presented").alias("prev_presented"))
-    joined = _null_safe_join(totals, prev, ["branch", "card", "_m"], "left")
+    joined = null_safe_join(totals, prev, ["branch", "card", "_m"], "left")
     return joined.select(
         "branch", "card", "year", "month", "presented", "prev_presented",
         (F.col("presented") - F.col("prev_presented")).cast(TOTAL).alias("change"),

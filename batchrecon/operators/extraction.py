@@ -96,13 +96,15 @@ def daily_blocks(statements: DataFrame) -> DataFrame:
     )
 
 
-def itemised_blocks(statements: DataFrame) -> DataFrame:
+def itemised_blocks(statements: DataFrame, strict_advance: bool = False) -> DataFrame:
     """Parsed itemised-layout blocks.
 
     Columns: path, card, branch, block_no, block, pay_date, settlement_no,
     commission, vat, withholdings, advance, international, tax, extras,
-    batches, amounts, n_lines, statement_reason, reason.
+    batches, amounts, n_lines, statement_reason, reason.  International charges
+    also count as advance tax unless ``strict_advance``.
     """
+    advance = P.ITEMISED_ADVANCE_STRICT if strict_advance else P.ITEMISED_ADVANCE
     cut = _cut_blocks(statements, "itemised", P.ITEMISED_BLOCK)
     block = F.col("block")
     number = F.regexp_extract(block, P.ITEMISED_SETTLEMENT_NO, 1)
@@ -113,7 +115,7 @@ def itemised_blocks(statements: DataFrame) -> DataFrame:
         _first_fee(block, P.ITEMISED_COMMISSION).alias("commission"),
         _first_fee(block, P.ITEMISED_VAT).alias("vat"),
         sum_tokens(F.regexp_extract_all(block, F.lit(P.ITEMISED_WITHHOLDING), 1)).alias("withholdings"),
-        sum_tokens(F.regexp_extract_all(block, F.lit(P.ITEMISED_ADVANCE), 1)).alias("advance"),
+        sum_tokens(F.regexp_extract_all(block, F.lit(advance), 1)).alias("advance"),
         sum_tokens(F.regexp_extract_all(block, F.lit(P.ITEMISED_INTERNATIONAL), 1)).alias("international"),
         F.regexp_extract_all(block, F.lit(P.ITEMISED_SALE), 1).alias("batches"),
         F.regexp_extract_all(block, F.lit(P.ITEMISED_SALE), 2).alias("amount_tokens"),
@@ -190,14 +192,15 @@ def itemised_lines(blocks: DataFrame) -> DataFrame:
     )
 
 
-def settlement_lines(statements: DataFrame) -> DataFrame:
+def settlement_lines(statements: DataFrame, strict_advance: bool = False) -> DataFrame:
     """Routed statements ``(path, text, card, branch, layout)`` -> settlement lines.
 
     Daily and itemised lines form one bag; every amount comes from exactly one
-    sale token.  Each block's fees are shared equally by its lines.
+    sale token.  Each block's fees are shared equally by its lines;
+    ``strict_advance`` keeps international charges out of the tax.
     """
     daily = _block_lines(daily_blocks(statements), per_line_number=True)
-    itemised = _block_lines(itemised_blocks(statements), per_line_number=False)
+    itemised = _block_lines(itemised_blocks(statements, strict_advance), per_line_number=False)
     return daily.unionByName(itemised).select(*LINE_COLUMNS)
 
 
@@ -214,6 +217,7 @@ def statement_rejects(statements: DataFrame) -> DataFrame:
 
     ``name`` (file name), ``year`` and ``no_blocks`` are statement-level
     (block_no null); ``date``, ``pairing`` and ``amount`` are per block.
+    A block without lines loses nothing and is not listed.
     """
     names = statements.where(~F.col("name_ok")).select(
         "path", F.lit(None).cast("int").alias("block_no"), F.lit("name").alias("reason")
@@ -224,7 +228,7 @@ def statement_rejects(statements: DataFrame) -> DataFrame:
         statement_level = blocks.where(F.col("statement_reason").isNotNull() & first).select(
             "path", F.lit(None).cast("int").alias("block_no"), F.col("statement_reason").alias("reason")
         )
-        block_level = blocks.where(F.col("reason").isNotNull()).select("path", "block_no", "reason")
+        block_level = blocks.where(F.col("reason").isNotNull() & (F.col("n_lines") > 0)).select("path", "block_no", "reason")
         parts += [statement_level, block_level]
     out = parts[0]
     for p in parts[1:]:
@@ -232,6 +236,23 @@ def statement_rejects(statements: DataFrame) -> DataFrame:
     return out
 
 
+def advance_tax_correction(statements: DataFrame) -> DataFrame:
+    """Tax of usable itemised blocks per pay month and branch, as read by default and
+    strictly, and by how much international charges overstate it."""
+    block = F.col("block")
+    strict = sum_tokens(F.regexp_extract_all(block, F.lit(P.ITEMISED_ADVANCE_STRICT), 1))
+    usable = itemised_blocks(statements).where(
+        F.col("statement_reason").isNull() & F.col("reason").isNull() & (F.col("n_lines") > 0))
+    rows = usable.select(
+        F.year("pay_date").alias("year"), F.month("pay_date").alias("month"), "branch", "tax",
+        (F.col("vat") + F.col("withholdings") + strict).alias("strict_tax"))
+    totals = rows.groupBy("year", "month", "branch").agg(
+        F.count(F.lit(1)).alias("n_blocks"),
+        F.sum("tax").cast("decimal(38,2)").alias("tax"),
+        F.sum("strict_tax").cast("decimal(38,2)").alias("strict_tax"))
+    return totals.withColumn("overstated", (F.col("tax") - F.col("strict_tax")).cast("decimal(38,2)"))
+
+
 def declared_totals(blocks: DataFrame) -> DataFrame:
     """A daily block's printed totals checked against what was extracted from it."""
     tail = F.regexp_extract("block", P.DAILY_DECLARED_TOTALS, 0)

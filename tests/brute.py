@@ -77,6 +77,8 @@ def extract(path, text):
                 r"[0-9]+ Ventas? (?:en\s*[0-9]+ pagos?.*?|Tj. ?D.bito)\$(" + DAILY_MONEY + ")", block
             )
             n = len(batches)
+            if not n:
+                continue
             if pay is None:
                 rejects.append((path, b_no, "date"))
                 continue
@@ -99,6 +101,8 @@ def extract(path, text):
         for b_no, block in enumerate(blocks, 1):
             pm = re.search(r"F. Pres([0-9]{2})/([0-9]{2})/([0-9]{4})", block)
             pay = date_or_none(*pm.groups()) if pm else None
+            if not re.search(r"Venta ctdo[0-9]{2}/[0-9]{2}/[0-9]{2}[0-9]{17}" + ITEMISED_MONEY, block):
+                continue
             if pay is None:
                 rejects.append((path, b_no, "date"))
                 continue

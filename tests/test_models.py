@@ -5,7 +5,7 @@ from decimal import Decimal as D
 
 from batchrecon import jobs
 from batchrecon.operators import reconcile as R
-from batchrecon.operators.forecast import forecast_pay_dates
+from batchrecon.operators.forecast import forecast_pay_dates, late_payments
 from batchrecon.operators.risk import batch_features, fit_and_score
 from batchrecon.operators.split_payments import explain
 from testdata import data_dir
@@ -27,18 +27,29 @@ def test_risk_model_beats_chance_on_held_out_months(spark):
     assert auc > 0.6
 
 
-def test_delay_forecast_is_no_worse_than_one_overall_median(spark):
+def test_delay_forecast_is_close_on_a_held_out_year(spark):
     folder = data_dir("sf0.01")
-    lags = jobs.payment_lag(spark, folder)
-    history = lags.where("year = 2018")
-    held_out = lags.where("year = 2019")
-    targets = held_out.select(*R.KEY, F.lit(None).cast("decimal(38,2)").alias("presented"), "last_sale")
-    fc = forecast_pay_dates(targets, history).join(held_out.select(*R.KEY, "first_pay"), R.KEY)
-    ours = fc.select(F.avg(F.abs(F.datediff("expected_pay_date", "first_pay")))).first()[0]
-    overall = history.select(F.percentile_approx("lag_days", 0.5)).first()[0]
-    base = held_out.select(F.avg(F.abs(F.datediff(F.date_add("last_sale", overall), "first_pay")))).first()[0]
-    assert ours <= base + 1e-9
-    assert fc.where("basis is null").count() == 0
+    batches = late_payments(jobs.ledger_reconciliation(spark, folder), jobs.settlement_ledger(spark, folder))
+    paid = batches.where("first_pay is not null")
+    forecast = forecast_pay_dates(paid.where("year = 2019"), paid.where("year = 2018"), dt.date(2018, 12, 31))
+    errors = forecast.join(paid.select(*R.KEY, "first_pay"), R.KEY).select(
+        F.avg(F.abs(F.datediff("expected_pay_date", "first_pay"))).alias("days"), F.count("*").alias("n")).first()
+    assert errors.n > 100 and errors.days < 5
+
+
+def test_delay_forecast_never_names_a_day_known_to_be_unpaid(spark):
+    def batch(month, number, first_pay=None):
+        end = {2: dt.date(2019, 2, 28), 3: dt.date(2019, 3, 31)}[month]
+        return month, 2019, "centro", "visa", number, D("10.00"), end, first_pay
+
+    schema = ("month int, year int, branch string, card string, batch bigint, presented decimal(38,2), "
+              "month_end date, first_pay date")
+    history = spark.createDataFrame([batch(2, n, dt.date(2019, 3, 4)) for n in range(3)], schema)
+    unpaid = spark.createDataFrame([batch(2, 8), batch(3, 9)], schema)
+    got = {r.batch: (r.expected_pay_date, r.overdue) for r in forecast_pay_dates(unpaid, history, dt.date(2019, 4, 1)).collect()}
+    assert got == {8: (None, True), 9: (dt.date(2019, 4, 4), False)}
+    nothing = forecast_pay_dates(unpaid, history.limit(0), dt.date(2019, 4, 1)).collect()
+    assert [r.latest_pay_date for r in nothing] == [None, None]
 
 
 def test_split_payments_found_elsewhere(spark):
