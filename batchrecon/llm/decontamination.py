@@ -2,16 +2,16 @@
 
 Texts are canonicalised into templates: numbers, names and units of measure become typed
 placeholders.  Five-word windows of the templates are hashed and joined with those of
-the benchmark.  Where windows of one benchmark item line up in a text, the aligned words
-are compared in full: the templates must agree on at least 75 % of the item's words, and
-every value of the item must stand for one value in the text, as it does when a question
-is given new parameters.
+the benchmark.  Where a window of a benchmark item stands in a text, the item is aligned
+with the words around it; words may have been added, dropped or changed anywhere.  At least
+75 % of the item's words must agree, and every value of the item must stand for one value in
+the text, as it does when a question is given new parameters.
 """
 
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +22,10 @@ from batchrecon.llm.texts import map_texts, utf8, window_hashes
 
 WINDOW_WORDS = 5
 MIN_SHARE = 0.75
+# What an agreeing word and an equal value add to an alignment, and what each added or dropped word costs.
+# Common words that happen to stand farther off are thus not worth the way there.
+AGREES, SAME_VALUE, GAP = 20, 1, 2
+MAX_SHIFT = 500  # bounds the memory of an alignment with a very long item
 BLOCK_ITEMS = 50_000  # benchmark items that are sent to all tasks at once
 
 UNITS = ("mm cm m km in ft yd mi mg g kg t oz lb ml l gal s sec min h hr hours minutes seconds days weeks months years "
@@ -48,33 +52,80 @@ def values(text: bytes) -> list[bytes]:
     return [g.lower() for m in _SLOTS.finditer(text.translate(_CONTROL)) for g in m.groups() if g]
 
 
-def _aligned(words: list[bytes], filled: list[bytes | None], item: tuple[list[bytes], list[bytes | None]], at: int) -> tuple[float, bool, bool]:
-    """Agreement of an item with the words from ``at`` on, whether values map one to one way, and whether all are equal."""
-    agree, renamed, equal = 0, {}, True
-    for i, (word, value) in enumerate(zip(*item)):
-        if not 0 <= at + i < len(words) or words[at + i] != word:
-            continue
-        if value is not None:
-            if renamed.setdefault((word, value), filled[at + i]) != filled[at + i]:
-                return 0.0, False, False
-            equal &= value == filled[at + i]
-        agree += 1
-    return agree / len(item[0]), True, equal
-
-
 def _filled(text: bytes, words: list[bytes]) -> list[bytes | None]:
     found = iter(values(text))
     return [next(found, b"") if w in (b"\x01", b"\x02", b"\x03") else None for w in words]
 
 
+class _Item:
+    """The template of one benchmark item, ready to be aligned with texts."""
+
+    def __init__(self, text: bytes):
+        self.words = template(text)
+        self.filled = _filled(text, self.words)
+
+    def _most(self, words: list[bytes]) -> int:
+        """How many words the item has in common with others in the same order (bit-parallel, after Hyyro, 2004)."""
+        masks: dict[bytes, int] = {}  # the places of each word as bits
+        for i, word in enumerate(self.words):
+            masks[word] = masks.get(word, 0) | 1 << i
+        everything = (1 << len(self.words)) - 1
+        rest = everything
+        for word in words:
+            if mask := masks.get(word):
+                both = rest & mask
+                rest = (rest + both | rest - both) & everything
+        return len(self.words) - rest.bit_count()
+
+    def aligned(self, words: list[bytes], filled: list[bytes | None], low: int, high: int) -> tuple[float, bool, int] | None:
+        """Agreement, whether all values are equal, and first word, if the item stands ``low`` to ``high`` words into a text."""
+        size = len(self.words)
+        begin, end = max(0, low), min(len(words), high + size)
+        if self._most(words[begin:end]) < MIN_SHARE * size:
+            return None
+        # Row i holds, for every shift of the item, the best alignment of its first i words.
+        numbers: dict = {None: -1}
+        coded = lambda found: np.array([numbers.setdefault(w, len(numbers)) for w in found], np.int64)
+        own, own_values = coded(self.words), coded(self.filled)
+        around = np.full((2, high - low + size), -2)
+        around[:, begin - low : end - low] = coded(words[begin:end]), coded(filled[begin:end])
+        shifts = high - low + 1
+        slope = GAP * np.arange(shifts, dtype=np.int32)
+        best, gains = np.zeros((size + 1, shifts), np.int32), np.zeros((size, shifts), np.int8)
+        for i in range(size):
+            agree = around[0, i : i + shifts] == own[i]
+            gains[i] = AGREES * agree + SAME_VALUE * (agree & (around[1, i : i + shifts] == own_values[i]))
+            row = best[i] + gains[i]
+            row[:-1] = np.maximum(row[:-1], best[i, 1:] - GAP)
+            best[i + 1] = np.maximum.accumulate(row + slope) - slope
+
+        i, shift, pairs = size, int(best[size].argmax()), []
+        while i:
+            if best[i, shift] == best[i - 1, shift] + gains[i - 1, shift]:
+                i -= 1
+                if gains[i, shift]:
+                    pairs.append((i, i + low + shift))
+            elif shift + 1 < shifts and best[i, shift] == best[i - 1, shift + 1] - GAP:
+                i, shift = i - 1, shift + 1
+            else:
+                shift -= 1
+        became: dict = defaultdict(Counter)
+        for i, at in pairs:
+            became[self.words[i], self.filled[i]][filled[at]] += 1
+        agree = len(pairs)
+        if agree < MIN_SHARE * size or any(len(c) > 1 for c in became.values()):
+            return None
+        return agree / size, all(self.filled[i] == filled[at] for i, at in pairs), max(0, pairs[-1][1] - pairs[-1][0])
+
+
 class _Benchmark:
     """The templates of some items and a sorted table of their window hashes."""
 
     def __init__(self, items: list[tuple[int, bytes]]):
         self.items, places = {}, defaultdict(list)
         for row, (_, text) in enumerate(items):
-            words = template(text)
-            self.items[row] = words, _filled(text, words)
+            self.items[row] = _Item(text)
+            words = self.items[row].words
             for at, h in enumerate(window_hashes(words, WINDOW_WORDS).tolist()):
                 # A window that is mostly placeholders says nothing about where it comes from.
                 if sum(w not in (b"\x01", b"\x02", b"\x03") for w in words[at : at + WINDOW_WORDS]) * 2 > min(WINDOW_WORDS, len(words)):
@@ -91,13 +142,22 @@ class _Benchmark:
         hits = np.flatnonzero(self.hashes[near] == found)
         if not len(hits):
             return []
-        starts = {(row, int(p) - at) for p in hits for row, at in self.places[int(found[p])]}
+        starts = defaultdict(set)
+        for p in hits:
+            for row, at in self.places[int(found[p])]:
+                starts[row].add(int(p) - at)
         filled, best = _filled(text, words), {}
-        for row, start in sorted(starts):
-            share, consistent, equal = _aligned(words, filled, self.items[row], start)
-            if consistent and share >= MIN_SHARE and (share, equal) > best.get(row, (0, False))[:2]:
-                best[row] = share, equal, start
-        return [(self.ids[row], max(0, start), share, equal) for row, (share, equal, start) in best.items()]
+        for row, places in sorted(starts.items()):
+            reach, first = min(len(self.items[row].words), MAX_SHIFT), None
+            for start in sorted(places):
+                if first is not None and start < first + reach:
+                    continue
+                first = start
+                # As many words as the item has may be added or dropped on either side of a window.
+                place = self.items[row].aligned(words, filled, first - reach, first + 2 * reach)
+                if place and place[:2] > best.get(row, (0, False))[:2]:
+                    best[row] = place
+        return [(self.ids[row], start, share, equal) for row, (share, equal, start) in best.items()]
 
 
 def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

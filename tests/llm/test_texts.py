@@ -68,6 +68,16 @@ def test_reparameterised_benchmark_questions(spark, documents, rows):
     assert decontamination.leaks(docs, benchmark.limit(0)).count() == 0
 
 
+def test_benchmark_questions_with_added_and_dropped_words(spark, documents, rows):
+    item = "On the way home Anna buys 12 red apples and then gives 5 of them to her brother, so how many does she keep?"
+    changed = [item.replace("red ", "very red "), item.replace("red ", ""), item.replace("Anna", "Mary Ann"), item.replace("12", "12 kg of"),
+               item.replace("and then", "and, as the sun was out and nobody at home was waiting yet, then"),
+               "On the way home Anna buys 12 red apples and that is all there is to say about the day."]
+    benchmark = spark.createDataFrame([(7, item)], "item_id long, text string")
+    found = rows(decontamination.leaks(documents([f"Well. {t} Yes, so she does keep many." for t in changed]), benchmark), "doc_id", "first_word", "agreement")
+    assert [r[:2] for r in found] == [(i, 1) for i in range(5)] and all(r[2] >= 0.95 for r in found)
+
+
 def test_license_phrases_and_edited_notices(documents, rows):
     docs = documents(["Released under the MIT License.", "x Permision is hereby granted, free of charge, to any person obtaining a copy",
                       "summit license", None, "the GNU General-Public\nLicense and MIT license"])
