@@ -4,8 +4,9 @@ Texts are canonicalised into templates: numbers, names and units of measure beco
 placeholders.  Five-word windows of the templates are hashed and joined with those of
 the benchmark.  Where a window of a benchmark item stands in a text, the item is aligned
 with the words around it; words may have been added, dropped or changed anywhere.  At least
-75 % of the item's words must agree, and every value of the item must stand for one value in
-the text, as it does when a question is given new parameters.
+75 % of the item's words must agree.  A value that stands several times in an item should
+become one value in the text, as it does when a question is given new parameters; where it
+does not, the word counts as changed.
 """
 
 from __future__ import annotations
@@ -112,8 +113,8 @@ class _Item:
         became: dict = defaultdict(Counter)
         for i, at in pairs:
             became[self.words[i], self.filled[i]][filled[at]] += 1
-        agree = len(pairs)
-        if agree < MIN_SHARE * size or any(len(c) > 1 for c in became.values()):
+        agree = sum(max(c.values()) for c in became.values())
+        if agree < MIN_SHARE * size:
             return None
         return agree / size, all(self.filled[i] == filled[at] for i, at in pairs), max(0, pairs[-1][1] - pairs[-1][0])
 

@@ -63,8 +63,8 @@ def test_reparameterised_benchmark_questions(spark, documents, rows):
     item = "If a train covers 120 km in 3 hours, how far does it get in 120 minutes at that speed?"
     benchmark = spark.createDataFrame([(7, item, "x"), (8, None, "x"), (9, "", "x")], "item_id long, text string, doc_id string")
     docs = documents(["So: " + item + " Yes.", item.replace("120", "95"), item.replace("120", "95", 1), "If a train is late, how far does it get?", None, ""])
-    assert rows(decontamination.leaks(docs, benchmark), "doc_id", "item_id", "same_values") == [(0, 7, True), (1, 7, False)]
-    assert rows(decontamination.without_leaks(docs, benchmark), "doc_id") == [(2,), (3,), (4,), (5,)]
+    assert rows(decontamination.leaks(docs, benchmark), "doc_id", "item_id", "same_values") == [(0, 7, True), (1, 7, False), (2, 7, False)]
+    assert rows(decontamination.without_leaks(docs, benchmark), "doc_id") == [(3,), (4,), (5,)]
     assert decontamination.leaks(docs, benchmark.limit(0)).count() == 0
 
 
