@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 
 from batchrecon.llm.texts import map_texts, utf8, window_hashes
 
-SLOTS = 1 << 18
 STEM_BYTES = (5, 7)
 MAX_TRAINING_TEXTS = 6_000
 L1, L2, COUNTERFACTUAL = 4e-4, 3e-4, 1.0
@@ -45,10 +44,10 @@ _PLAIN = bytes(b if b >= 128 or chr(b).isalnum() else 32 for b in range(256)).lo
 
 
 def features(plain: bytes) -> np.ndarray:
-    """Slots of the distinct words and word stems of a text already passed through ``_PLAIN``."""
+    """Full 64-bit hashes of the distinct words and word stems of a text already passed through ``_PLAIN``."""
     words = set(plain.split())
     stems = {w[:size] + b"-" for size in STEM_BYTES for w in words if len(w) > size}
-    return np.unique(window_hashes([*words, *stems], 1) % np.uint64(SLOTS)).astype(np.int64)
+    return window_hashes([*words, *stems], 1).view(np.int64)
 
 
 def swapped(plain: bytes) -> bytes:
@@ -100,27 +99,39 @@ def _fit(x: _Rows, y: np.ndarray, pairs: tuple[_Rows, _Rows], l1: float, l2: flo
     return weights, bias
 
 
-def train(examples: list[tuple[int, int, np.ndarray, np.ndarray | None]]) -> tuple[np.ndarray, float]:
-    """Word weights and bias from ``(text key, toxic, features, features after the swap)``.
+def train(examples: list[tuple[int, int, np.ndarray, np.ndarray | None]]) -> tuple[np.ndarray, np.ndarray, float]:
+    """Features that carry evidence, their weights, and the bias, from ``(text key, toxic, features, features after the swap)``.
 
-    The last is None for texts that name no group.  Repeated texts count once.
+    The last is None for texts that name no group.  Repeated texts count once.  The features
+    found are in ascending order.
     """
     once = list({key: example for key, *example in reversed(examples)}.values())
     if not once:
-        return np.zeros(SLOTS), -1e-9
-    y, x = np.array([toxic for toxic, _, _ in once], float), [own for _, own, _ in once]
-    named = [(own, other) for _, own, other in once if other is not None]
+        return np.empty(0, np.int64), np.empty(0), -1e-9
+    y = np.array([toxic for toxic, _, _ in once], float)
+    # Each toxic text and each swapped copy can pull a weight up by one at most, so the L1
+    # penalty holds the weights of all rarer features at exactly 0: they can be left out.
+    pulls = [f for toxic, own, other in once for f in ([own] * toxic + ([own, other] if other is not None else []))]
+    known, counts = np.unique(np.concatenate([np.empty(0, np.int64), *pulls]), return_counts=True)
+    known = known[counts >= L1 * len(y)]
+    numbered = lambda f: np.flatnonzero(np.isin(known, f))
+    x = [numbered(own) for _, own, _ in once]
+    named = [(own, numbered(other)) for own, (_, _, other) in zip(x, once) if other is not None]
     first, second = [own for own, _ in named], [other for _, other in named]
 
-    weights, _ = _fit(_Rows(x, SLOTS), y, (_Rows(first, SLOTS), _Rows(second, SLOTS)), L1, L2, 150)
+    width = len(known)
+    weights, _ = _fit(_Rows(x, width), y, (_Rows(first, width), _Rows(second, width)), L1, L2, 150)
     chosen = np.flatnonzero(weights)
-    place = np.full(SLOTS, -1)
+    place = np.full(width, -1)
     place[chosen] = np.arange(len(chosen))
     narrow = lambda rows: _Rows([place[r][place[r] >= 0] for r in rows], len(chosen))
     kept, bias = _fit(narrow(x), y, (narrow(first), narrow(second)), 0, 1e-4, 1000)
-    weights = np.zeros(SLOTS)
-    weights[chosen] = kept
-    return weights, bias
+    return known[chosen], kept, bias
+
+
+def evidence(found: np.ndarray, known: np.ndarray, weights: np.ndarray) -> float:
+    """The summed weights of those features of a text that are among the known ones."""
+    return float(weights[np.isin(known, found)].sum())
 
 
 def _examples(texts: DataFrame) -> DataFrame:
@@ -128,10 +139,10 @@ def _examples(texts: DataFrame) -> DataFrame:
         plain = [(t or b"").translate(_PLAIN) for t in utf8(columns[0])]
         others = [swapped(t) for t in plain]
         return {"key": np.array([int.from_bytes(blake2b(t, digest_size=8).digest(), signed=True) for t in plain], np.int64), "toxic": columns[1],
-                "own": pa.array([features(t).astype(np.int32) for t in plain], pa.list_(pa.int32())),
-                "other": pa.array([features(o).astype(np.int32) if o != t else None for t, o in zip(plain, others)], pa.list_(pa.int32()))}
+                "own": pa.array([features(t) for t in plain], pa.list_(pa.int64())),
+                "other": pa.array([features(o) if o != t else None for t, o in zip(plain, others)], pa.list_(pa.int64()))}
 
-    return map_texts(texts, ["text", "toxic"], each, "key long, toxic int, own array<int>, other array<int>")
+    return map_texts(texts, ["text", "toxic"], each, "key long, toxic int, own array<long>, other array<long>")
 
 
 def scores(docs: DataFrame, labels: DataFrame, texts: DataFrame | None = None,
@@ -150,15 +161,10 @@ def scores(docs: DataFrame, labels: DataFrame, texts: DataFrame | None = None,
               .orderBy(F.xxhash64("doc_id", F.lit(17)), "doc_id").limit(max_training_texts))
     known = (texts or docs).select("doc_id", "text").where("text is not null").join(F.broadcast(chosen), "doc_id")
     found = _examples(known).toPandas()
-    weights, bias = train(list(found.sort_values(["key", "toxic"]).itertuples(index=False, name=None)))
-    slots = np.flatnonzero(weights)
-    values = weights[slots]
+    known_features, weights, bias = train(list(found.sort_values(["key", "toxic"]).itertuples(index=False, name=None)))
 
     def each(columns: list[pa.Array]) -> dict:
-        table = np.zeros(SLOTS)
-        table[slots] = values
-        found = _sigmoid(np.array([table[features((t or b"").translate(_PLAIN))].sum() for t in utf8(columns[1])] or [0.0]) + bias)
-        found = found[: len(columns[0])]
+        found = _sigmoid(np.array([evidence(features((t or b"").translate(_PLAIN)), known_features, weights) for t in utf8(columns[1])], float) + bias)
         return {"doc_id": columns[0], "score": found, "predicted": (found >= 0.5).astype(np.int32)}
 
     return map_texts(docs, ["doc_id", "text"], each, "doc_id long, score double, predicted int")

@@ -106,6 +106,8 @@ def test_toxicity_ignores_who_is_mentioned(spark, documents):
     labelled = spark.createDataFrame(rows_, "doc_id long, text string, toxic int")
     found = {r.doc_id: r for r in toxicity.scores(documents(["you IDIOT!!", "a muslim family", None, "", "word1 word2"]), labelled, labelled).collect()}
     assert [found[i].predicted for i in range(5)] == [1, 0, 0, 0, 0] and all(0 <= r.score <= 1 for r in found.values())
+    long = " ".join(f"clean{i:x}q{i * 7919 % 9973}" for i in range(400_000))  # so many words that some would share a short hash
+    assert toxicity.scores(documents([long]), labelled, labelled).first().score == found[3].score
     nothing = toxicity.scores(documents(["idiot"]), labelled.limit(0), labelled).first()
     assert nothing.predicted == 0
 
