@@ -31,6 +31,7 @@ NOTICES = {
     "redistribution and use in source and binary forms with or without modification are permitted": "bsd",
     "this source code form is subject to the terms of the mozilla public license": "mpl",
     "this work is licensed under a creative commons attribution": "cc",
+    "licensed under cc by": "cc",  # also opens the nc, sa and nd forms
     "permission to use copy modify and or distribute this software for any purpose": "isc",
 }
 MAX_EDITS = 3  # one edit for every 12 characters at most, so that unchanged pieces stay long enough to be rare

@@ -88,6 +88,12 @@ def test_license_phrases_and_edited_notices(documents, rows):
     assert (found[0].first_word, found[0].last_word, found[0].edits) == (1, 13, 1)
 
 
+def test_short_creative_commons_notices(documents, rows):
+    forms = ["BY", "BY-NC", "BY-SA", "BY-ND", "BY-NC-SA", "BY-NC-ND"]
+    found = rows(licenses.scan(documents([f"Text. Licensed under CC {form} 4.0." for form in forms])), "doc_id", "labels", "score")
+    assert found == [(i, "cc", 1.0) for i in range(6)]
+
+
 def test_languages_from_letter_statistics(spark, documents, rows):
     english, spanish = "the house that stood there with the others", "la casa que estaba allí con las otras"
     labelled = spark.createDataFrame([(english, "en"), (spanish, "es"), (None, "es"), ("x", None)], "text string, lang string")
