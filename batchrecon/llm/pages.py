@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -46,22 +47,29 @@ _LEFT_OUT_NAMES = set(
     "advertising sponsor sponsored promo promotion cookie cookies consent gdpr notice notification alert popup modal overlay "
     "newsletter subscribe subscription signup login search share sharing social related recommended comment comments "
     "respond disqus replies toolbar pagination pager copyright skip".split())
+# Words that may stand beside them in one name, as in "site-footer"; in "has-sidebar" or "social-history" the others say more.
+_BESIDE = set("site page main top bottom left right primary secondary global box container wrapper wrap inner outer block area section "
+              "list item items bar link links button buttons form posts articles slot unit".split())
 
 
 def _names(attributes: str) -> tuple[str, set[str], bool]:
-    """An element's name in a path, the words of its attributes, and whether it is marked as the main one."""
+    """An element's name in a path, the words of attributes that may mark what to leave out, and whether it is marked as the main one."""
     found = [(m[1].lower(), (m[2] or m[3] or m[4] or "").lower()) for m in _CLASS.finditer(attributes)]
-    words = {w for _, value in found for w in re.split(r"[^a-z]+", value) if w}
+    tokens = [set(re.findall("[a-z]+", token)) for _, value in found for token in value.split()]
+    words = {w for token in tokens if token <= _LEFT_OUT_NAMES | _BESIDE for w in token}
     return "".join(f".{value}" for key, value in found if key == "class"), words, ("role", "main") in found
 
 
-def slots(page: str) -> Iterator[tuple[str, bool, bool, str]]:
-    """``(path, left out, in article, text)`` for every block of text; holders also come with an empty text."""
-    stack = [("", "", False, False)]  # element, path, left out, in article
+def slots(page: str) -> Iterator[tuple[str, bool, tuple[int, ...], bool, str]]:
+    """``(path, left out, doubtful holders, in article, text)`` for every block of text; holders also come with an empty text.
+
+    Doubtful holders are those around the block whose names alone speak against them, by their place in the page.
+    """
+    stack = [("", "", False, (), False)]  # element, path, left out, doubtful holders, in article
     parts: list[str] = []
     at = 0
 
-    def block() -> Iterator[tuple[str, bool, bool, str]]:
+    def block() -> Iterator[tuple[str, bool, tuple[int, ...], bool, str]]:
         text = " ".join(html.unescape("".join(parts)).split())
         parts.clear()
         if text:
@@ -80,13 +88,14 @@ def slots(page: str) -> Iterator[tuple[str, bool, bool, str]]:
             continue
         if not m[2]:
             label, words, main = _names(m[4]) if m[4].strip() else ("", set(), False)
-            _, path, out, inside = stack[-1]
-            out = out or name in _LEFT_OUT or name in ("header", "footer") and not (inside and name == "header") \
-                or name not in ("html", "body", "article", "main") and bool(words & _LEFT_OUT_NAMES) \
-                or name == "article" and bool(words & {"comment", "comments", "related", "ad", "sponsored"})
+            _, path, out, doubtful, inside = stack[-1]
+            out = out or name in _LEFT_OUT or name in ("header", "footer") and not (inside and name == "header")
+            if name not in ("html", "body", "article", "main") and bool(words & _LEFT_OUT_NAMES) \
+                or name == "article" and bool(words & {"comment", "comments", "related", "ad", "sponsored"}):
+                doubtful += (at,)
             inside = inside or main or name in ("article", "main")
-            stack.append((name, f"{path}/{name}{label}", out, inside))
-            yield stack[-1][1], out, inside, ""
+            stack.append((name, f"{path}/{name}{label}", out, doubtful, inside))
+            yield stack[-1][1], out, doubtful, inside, ""
         elif any(name == s[0] for s in stack):
             while stack.pop()[0] != name:
                 pass
@@ -96,8 +105,14 @@ def slots(page: str) -> Iterator[tuple[str, bool, bool, str]]:
 
 def main_text(page: str, constant: frozenset[str] = frozenset()) -> str:
     """The article of a page; ``constant`` are template slots whose text never changes."""
-    found = [(inside, text) for path, out, inside, text in slots(page)
-             if text and not out and (inside or path not in constant)]
+    blocks = [(doubtful, inside, text) for path, out, doubtful, inside, text in slots(page)
+              if text and not out and (inside or path not in constant)]
+    held = Counter()
+    for doubtful, _, text in blocks:
+        held.update(dict.fromkeys(doubtful, len(text)))
+    # What holds most of the text is the page itself, whatever its name.
+    most = sum(len(text) for *_, text in blocks) / 2
+    found = [(inside, text) for doubtful, inside, text in blocks if all(held[holder] > most for holder in doubtful)]
     marked = any(inside for inside, _ in found)
     return "\n\n".join(text for inside, text in found if inside or not marked)
 
@@ -108,7 +123,7 @@ def _structure(pages: DataFrame) -> DataFrame:
         rows, paths, counts, texts = [], [], [], []
         for row, page in enumerate(columns[1].to_pylist()):
             seen: dict[str, list] = {}
-            for path, _, _, text in slots(page or ""):
+            for path, *_, text in slots(page or ""):
                 entry = seen.setdefault(path, [0, []])
                 entry[0] += not text
                 entry[1] += [text] if text else []

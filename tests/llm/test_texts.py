@@ -159,3 +159,10 @@ def test_page_texts(spark, rows, marked):
     table += [(10, None, None, "x"), (11, "no address", "", "x"), (12, "http://one.example", "<p>Just text", "x"), (13, "http://h.example", "<p>cut <b", "x")]
     got = dict(rows(pages.main_texts(spark.createDataFrame(table, "page_id long, url string, html string, text string")), "page_id", "text"))
     assert got == {i: f"Title {i}\n\nFirst bold line & more\n\nSecond" for i in range(6)} | {10: "", 11: "", 12: "Just text", 13: "cut"}
+
+
+def test_names_of_holders_do_not_empty_a_page():
+    long = "A long text about the town. " * 5
+    page = f"<div class='no-sidebar'><section id='social-history'><p>{long}</section><div class='site-footer'>Imprint</div></div>"
+    assert pages.main_text(page) == long.strip()
+    assert pages.main_text(f"<div class='widget'><p>{long}</div><div class='share'>Send</div>") == long.strip()
