@@ -18,10 +18,11 @@ import html
 import re
 from collections import Counter
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from batchrecon.llm.texts import map_texts
@@ -118,38 +119,48 @@ def main_text(page: str, constant: frozenset[str] = frozenset()) -> str:
 
 
 def _structure(pages: DataFrame) -> DataFrame:
-    """Per page and element path: how often it occurs and a checksum of its text."""
+    """Per page and element path: how often it occurs and a checksum of its text.
+
+    Pages are numbered by a checksum of all their text, so copies of a page share a number.
+    The empty path stands for the page itself.
+    """
     def each(columns: list[pa.Array]) -> dict:
-        rows, paths, counts, texts = [], [], [], []
+        rows, numbers, paths, counts, texts = [], [], [], [], []
         for row, page in enumerate(columns[1].to_pylist()):
-            seen: dict[str, list] = {}
+            seen: dict[str, list] = {"": [0, []]}
+            content = blake2b(digest_size=8)
             for path, *_, text in slots(page or ""):
                 entry = seen.setdefault(path, [0, []])
                 entry[0] += not text
                 entry[1] += [text] if text else []
+                content.update(f"{text}\n".encode(errors="replace") if text else b"")
+            number = int.from_bytes(content.digest(), signed=True)
             for path, (n, found) in seen.items():
                 rows.append(row)
+                numbers.append(number)
                 paths.append(path)
                 counts.append(n)
                 texts.append("\n".join(found))
         at = pa.array(rows, pa.int64())
-        return {"host": columns[0].take(at), "page": columns[2].take(at), "path": pa.array(paths, pa.string()),
+        return {"host": columns[0].take(at), "page": np.array(numbers, np.int64), "path": pa.array(paths, pa.string()),
                 "n": np.array(counts, np.int64), "text_hash": pa.array(texts, pa.string())}
 
-    found = map_texts(pages, ["host", "html", "page"], each, "host string, page long, path string, n long, text_hash string")
+    found = map_texts(pages, ["host", "html"], each, "host string, page long, path string, n long, text_hash string")
     return found.withColumn("text_hash", F.when(F.col("text_hash") != "", F.xxhash64("text_hash")))
 
 
 def templates(pages: DataFrame) -> DataFrame:
     """``(host, constant)``: the template slots of each host whose text never changes.
 
-    ``pages`` needs ``host``, ``html`` and a unique ``page`` number.
+    ``pages`` needs ``host`` and ``html``.  Copies of a page count once: what they share says
+    nothing about a template.
     """
-    sizes = pages.groupBy("host").agg(F.count("*").alias("pages")).where(F.col("pages") >= MIN_PAGES)
-    elements = _structure(pages).groupBy("host", "path").agg(
+    once = _structure(pages).groupBy("host", "path", "page").agg(F.max("n").alias("n"), F.max("text_hash").alias("text_hash"))
+    elements = once.groupBy("host", "path").agg(
         F.bit_xor(F.xxhash64("page", "n")).alias("vector"), F.count("*").alias("support"),
         F.min("text_hash").alias("first"), F.max("text_hash").alias("last"), F.count("text_hash").alias("filled"))
-    frequent = elements.join(sizes, "host").where(F.col("support") >= F.greatest(F.lit(MIN_PAGES), F.col("pages") * MIN_SHARE))
+    size = F.max(F.when(F.col("path") == "", F.col("support"))).over(Window.partitionBy("host"))
+    frequent = elements.where(F.col("support") >= MIN_PAGES).withColumn("pages", size).where(F.col("support") >= F.col("pages") * MIN_SHARE)
     # A class is valid if its elements nest: all lie on or below the path of its outermost one.
     classes = frequent.groupBy("host", "vector").agg(F.min_by("path", F.length("path")).alias("outer"), F.collect_list(
         F.struct("path", ((F.col("first") == F.col("last")) & (F.col("filled") == F.col("support"))).alias("same"))).alias("members"))
@@ -168,7 +179,7 @@ def main_texts(pages: DataFrame) -> DataFrame:
     """
     host = F.lower(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1))
     slim = pages.select("page_id", "url", "html", F.when(host != "", host).alias("host"))
-    known = templates(slim.where("host is not null").select("host", "html", F.xxhash64("page_id", "url").alias("page")))
+    known = templates(slim.where("host is not null").select("host", "html"))
 
     def each(columns: list[pa.Array]) -> dict:
         texts = [main_text(page or "", frozenset(constant or ())) for page, constant in zip(columns[2].to_pylist(), columns[3].to_pylist())]

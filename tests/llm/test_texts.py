@@ -166,3 +166,9 @@ def test_names_of_holders_do_not_empty_a_page():
     page = f"<div class='no-sidebar'><section id='social-history'><p>{long}</section><div class='site-footer'>Imprint</div></div>"
     assert pages.main_text(page) == long.strip()
     assert pages.main_text(f"<div class='widget'><p>{long}</div><div class='share'>Send</div>") == long.strip()
+
+
+def test_copies_of_a_page_are_no_template(spark, rows):
+    table = [(i, f"http://host.example/{i}", "<body><div><p>The same article</div></body>") for i in range(6)]
+    got = rows(pages.main_texts(spark.createDataFrame(table, "page_id long, url string, html string")), "text")
+    assert got == [("The same article",)] * 6
