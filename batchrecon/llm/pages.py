@@ -9,7 +9,7 @@ Garcia-Molina, 2003).  Slots of the template whose text never changes are part o
 Vectors are never gathered: each is reduced to a fingerprint that Spark adds up page by
 page, so a host of any size is spread over all tasks.  What remains on a page are its
 slots.  Those in menus, footers, adverts and the like are left out by the element that
-holds them, and if the page marks its article, the text is taken from there.
+holds them, and if marked articles hold most of what is left, the text is taken from there.
 """
 
 from __future__ import annotations
@@ -114,7 +114,8 @@ def main_text(page: str, constant: frozenset[str] = frozenset()) -> str:
     # What holds most of the text is the page itself, whatever its name.
     most = sum(len(text) for *_, text in blocks) / 2
     found = [(inside, text) for doubtful, inside, text in blocks if all(held[holder] > most for holder in doubtful)]
-    marked = any(inside for inside, _ in found)
+    # Short marked elements beside a longer text are teasers, not the article.
+    marked = 2 * sum(len(text) for inside, text in found if inside) > sum(len(text) for _, text in found)
     return "\n\n".join(text for inside, text in found if inside or not marked)
 
 

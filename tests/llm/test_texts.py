@@ -172,3 +172,8 @@ def test_copies_of_a_page_are_no_template(spark, rows):
     table = [(i, f"http://host.example/{i}", "<body><div><p>The same article</div></body>") for i in range(6)]
     got = rows(pages.main_texts(spark.createDataFrame(table, "page_id long, url string, html string")), "text")
     assert got == [("The same article",)] * 6
+
+
+def test_teasers_do_not_replace_the_main_text():
+    long = ("A long text about the town. " * 5).strip()
+    assert pages.main_text(f"<div><p>{long}</div><article>More news</article>") == f"{long}\n\nMore news"
