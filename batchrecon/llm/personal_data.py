@@ -13,6 +13,7 @@ which there is a fixed number, reach the driver, where the two small models are
 from __future__ import annotations
 
 import math
+import unicodedata
 from dataclasses import dataclass
 from functools import reduce
 
@@ -29,16 +30,20 @@ PATTERNS = {
 KINDS = [*PATTERNS, "secret", "bank", "national", "name"]
 
 _EDGE = r"(?<![\p{L}0-9_-])", r"(?![\p{L}0-9_-])"
+_NAME_PART = r"\p{Lu}[\p{Ll}\p{M}]++(?:-\p{Lu}[\p{Ll}\p{M}]++)*+"
 SHAPES = {
     "secret": r"[A-Za-z0-9_-]{20,}+",
     "bank": r"[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){3,7}(?:\x20?[A-Z0-9]{1,3})?",
     "national": r"[0-9]{3}-[0-9]{2}-[0-9]{4}",
-    "name": r"[A-Z][a-z]++\x20[A-Z][a-z]++",
+    "name": rf"{_NAME_PART}(?:\x20{_NAME_PART}{_EDGE[1]})++",
 }
 # Common given names, and words that announce each kind of span.
 GIVEN_NAMES = ("james mary robert patricia john jennifer michael linda david elizabeth william barbara richard susan "
                "joseph jessica thomas sarah charles karen maria jose juan ana carlos luis pierre marie jean anne hans "
                "peter anna klaus ursula ahmed fatima wei li").split()
+# Accented small letters with their plain ones; combining accents have none and are dropped.
+_PLAIN = {c: unicodedata.normalize("NFD", c)[0] for c in map(chr, range(0xE0, 0x250)) if c.islower() and unicodedata.normalize("NFD", c)[0] < "\x80"}
+_ACCENTED = "".join(_PLAIN) + "".join(map(chr, range(0x300, 0x370)))
 CUES = {
     "secret": "token|secret|password|passwd|api.?key|credential|bearer",
     "bank": "iban|account|konto|cuenta|compte",
@@ -96,7 +101,9 @@ def _votes(span: Column) -> Column:
     kind = F.when(value.rlike(f"^{SHAPES['national']}$"), "national").when(value.rlike(f"^{SHAPES['bank']}$"), "bank") \
             .when(value.rlike(f"^{SHAPES['name']}$"), "name").otherwise("secret")
     mixed = value.rlike("[0-9]") & value.rlike("[A-Za-z]") & ~value.rlike("[-_]")
-    given = F.lower(F.substring_index(value, " ", 1)).isin(GIVEN_NAMES)
+    # Any part but the last may be the given name: a capital word can stand before it.
+    parts = F.split(F.translate(F.lower(F.regexp_extract(value, r"^(.*)\x20", 1)), _ACCENTED, "".join(_PLAIN.values())), r"[\x20-]")
+    given = F.arrays_overlap(parts, F.array(*map(F.lit, GIVEN_NAMES)))
     cue = reduce(lambda c, k: c.when(kind == k, before.rlike(CUES[k])), CUES, F.when(F.lit(False), F.lit(False)))
     return F.struct(
         kind.alias("kind"),

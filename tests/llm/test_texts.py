@@ -147,6 +147,13 @@ def test_personal_data_and_masking(documents):
     assert masked[0].text.startswith("é <email>") and masked[3].text is None and masked[7].text == texts[7] and masked[0].shard == "x"
 
 
+def test_names_with_accents_hyphens_and_more_parts(documents):
+    names = ["José García", "Klaus Müller", "Anne-Marie Élodie Dupont", "Mary Ann Smith", "Jose\u0301 Núñez"]
+    texts = [f"it is signed, dear {name}, by all of us" for name in names] + ["we saw the Old Bridge and the New Harbour there"] * 5
+    found = {row.doc_id: row.spans for row in personal_data.find(documents(texts)).collect()}
+    assert [found[i] for i in range(10)] == [f"name:19:{19 + len(name)}" for name in names] + [""] * 5
+
+
 PAGE = ("<html><head><title>t</title></head><body><nav><a>Menu</a></nav><div class='note'>All rights</div><div class='ad'>Buy {0}</div>"
         "<article><h1>Title&nbsp;{0}</h1><p>First <b>bo</b>ld<br>line &amp; more<p>Second<script>x='</p>'</script>"
         "<div class='comments'><p>Me too</p></div></article><footer>(c)</footer></body></html>")
