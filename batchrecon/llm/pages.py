@@ -111,9 +111,10 @@ def main_text(page: str, constant: frozenset[str] = frozenset()) -> str:
     held = Counter()
     for doubtful, _, text in blocks:
         held.update(dict.fromkeys(doubtful, len(text)))
-    # What holds most of the text is the page itself, whatever its name.
+    # What holds most of the text is the page itself, whatever its name, unless an article is marked elsewhere.
+    article = any(inside and not doubtful for doubtful, inside, _ in blocks)
     most = sum(len(text) for *_, text in blocks) / 2
-    found = [(inside, text) for doubtful, inside, text in blocks if all(held[holder] > most for holder in doubtful)]
+    found = [(inside, text) for doubtful, inside, text in blocks if not doubtful or (inside or not article) and all(held[holder] > most for holder in doubtful)]
     # Short marked elements beside a longer text are teasers, not the article.
     marked = 2 * sum(len(text) for inside, text in found if inside) > sum(len(text) for _, text in found)
     return "\n\n".join(text for inside, text in found if inside or not marked)
