@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from batchrecon.llm.tables import written
 from batchrecon.llm.texts import map_texts, utf8, window_hashes
 
 STEM_BYTES = (5, 7)
@@ -99,34 +100,24 @@ def _fit(x: _Rows, y: np.ndarray, pairs: tuple[_Rows, _Rows], l1: float, l2: flo
     return weights, bias
 
 
-def train(examples: list[tuple[int, int, np.ndarray, np.ndarray | None]]) -> tuple[np.ndarray, np.ndarray, float]:
-    """Features that carry evidence, their weights, and the bias, from ``(text key, toxic, features, features after the swap)``.
+def train(examples: list[tuple[int, np.ndarray, np.ndarray | None]], width: int) -> tuple[np.ndarray, np.ndarray, float]:
+    """Features that carry evidence, their weights, and the bias, from ``(toxic, features, features after the swap)``.
 
-    The last is None for texts that name no group.  Repeated texts count once.  The features
-    found are in ascending order.
+    Features are numbers below ``width``; the last is None for texts that name no group.
     """
-    once = list({key: example for key, *example in reversed(examples)}.values())
-    if not once:
+    if not examples:
         return np.empty(0, np.int64), np.empty(0), -1e-9
-    y = np.array([toxic for toxic, _, _ in once], float)
-    # Each toxic text and each swapped copy can pull a weight up by one at most, so the L1
-    # penalty holds the weights of all rarer features at exactly 0: they can be left out.
-    pulls = [f for toxic, own, other in once for f in ([own] * toxic + ([own, other] if other is not None else []))]
-    known, counts = np.unique(np.concatenate([np.empty(0, np.int64), *pulls]), return_counts=True)
-    known = known[counts >= L1 * len(y)]
-    numbered = lambda f: np.flatnonzero(np.isin(known, f))
-    x = [numbered(own) for _, own, _ in once]
-    named = [(own, numbered(other)) for own, (_, _, other) in zip(x, once) if other is not None]
+    y = np.array([toxic for toxic, _, _ in examples], float)
+    x = [own for _, own, _ in examples]
+    named = [(own, other) for _, own, other in examples if other is not None]
     first, second = [own for own, _ in named], [other for _, other in named]
-
-    width = len(known)
     weights, _ = _fit(_Rows(x, width), y, (_Rows(first, width), _Rows(second, width)), L1, L2, 150)
     chosen = np.flatnonzero(weights)
     place = np.full(width, -1)
     place[chosen] = np.arange(len(chosen))
     narrow = lambda rows: _Rows([place[r][place[r] >= 0] for r in rows], len(chosen))
     kept, bias = _fit(narrow(x), y, (narrow(first), narrow(second)), 0, 1e-4, 1000)
-    return known[chosen], kept, bias
+    return chosen, kept, bias
 
 
 def evidence(found: np.ndarray, known: np.ndarray, weights: np.ndarray) -> float:
@@ -145,6 +136,31 @@ def _examples(texts: DataFrame) -> DataFrame:
     return map_texts(texts, ["text", "toxic"], each, "key long, toxic int, own array<long>, other array<long>")
 
 
+def _numbered_examples(examples: DataFrame) -> tuple[list[tuple[int, np.ndarray, np.ndarray | None]], np.ndarray]:
+    """Labelled texts whose features are numbers, and the features these numbers stand for.
+
+    Each toxic text and each swapped copy can pull a weight up by one at most, so the L1
+    penalty holds the weights of all rarer features at exactly 0.  Spark counts the pulls,
+    and only the features that can matter leave it, as small numbers.
+    """
+    examples = written(examples.groupBy("key").agg(F.min(F.struct("toxic", "own", "other")).alias("e")).select("key", "e.*"), "toxicity-examples")
+    pulls = F.concat(F.when(F.col("toxic") == 1, F.array("own")).otherwise(F.array()),
+                     F.when(F.col("other").isNotNull(), F.array("own", "other")).otherwise(F.array()))
+    counts = examples.select(F.explode(F.flatten(pulls)).alias("feature")).groupBy("feature").count()
+    known = np.array([r.feature for r in counts.where(F.col("count") >= L1 * examples.count()).select("feature").collect()], np.int64)
+    known.sort()
+
+    def numbers(column: pa.Array) -> list[bytes | None]:
+        return [np.flatnonzero(np.isin(known, f.values.to_numpy())).astype("<i4").tobytes() if f.is_valid else None for f in column]
+
+    small = map_texts(examples, ["key", "toxic", "own", "other"],
+                      lambda columns: {"key": columns[0], "toxic": columns[1], "own": pa.array(numbers(columns[2]), pa.binary()),
+                                       "other": pa.array(numbers(columns[3]), pa.binary())},
+                      "key long, toxic int, own binary, other binary")
+    read = lambda b: None if b is None else np.frombuffer(b, "<i4").astype(np.int64)
+    return [(r.toxic, read(r.own), read(r.other)) for r in sorted(small.collect())], known
+
+
 def scores(docs: DataFrame, labels: DataFrame, texts: DataFrame | None = None,
            max_training_texts: int = MAX_TRAINING_TEXTS) -> DataFrame:
     """Score every whole text: ``doc_id, score, predicted``.
@@ -152,7 +168,7 @@ def scores(docs: DataFrame, labels: DataFrame, texts: DataFrame | None = None,
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored.  ``labels`` needs
     ``doc_id`` and ``toxic``; its texts are those of ``texts``, by default ``docs``, and rows
     without a label or text teach nothing.  At most ``max_training_texts`` labels, chosen by
-    a hash of the id, are used to fit the model.  The score estimates the probability of
+    a hash of the id, are used to fit the model, repeated texts once.  The score estimates the probability of
     label 1; from 0.5 on, ``predicted`` is 1.  Null and empty texts get the score of a text
     without evidence.  Without any labels all scores are 0.5 less a hair, so nothing is
     called toxic.
@@ -160,8 +176,9 @@ def scores(docs: DataFrame, labels: DataFrame, texts: DataFrame | None = None,
     chosen = (labels.where("toxic is not null").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
               .orderBy(F.xxhash64("doc_id", F.lit(17)), "doc_id").limit(max_training_texts))
     known = (texts or docs).select("doc_id", "text").where("text is not null").join(F.broadcast(chosen), "doc_id")
-    found = _examples(known).toPandas()
-    known_features, weights, bias = train(list(found.sort_values(["key", "toxic"]).itertuples(index=False, name=None)))
+    examples, features_known = _numbered_examples(_examples(known))
+    chosen_features, weights, bias = train(examples, len(features_known))
+    known_features = features_known[chosen_features]
 
     def each(columns: list[pa.Array]) -> dict:
         found = _sigmoid(np.array([evidence(features((t or b"").translate(_PLAIN)), known_features, weights) for t in utf8(columns[1])], float) + bias)
