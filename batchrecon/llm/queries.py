@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from batchrecon.llm import decontamination, language, licenses, near_duplicates, packing, pages, personal_data, sharding, topk, toxicity
+from batchrecon.llm import bpe, decontamination, language, licenses, near_duplicates, packing, pages, personal_data, sharding, topk, toxicity
 from batchrecon.sources.tables import read_table
 
 
@@ -77,3 +77,14 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     The vocabulary lies in the folder that ``TOKENIZER_DIR`` names.
     """
     return packing.pack(read_table(spark, folder, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+
+
+def token_round_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every document's byte-level tokens and of the text they decode to.
+
+    The vocabulary lies in the folder that ``TOKENIZER_DIR`` names.
+    """
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    decoded = bpe.decode(bpe.encode(read_table(spark, folder, "documents"), vocabulary), vocabulary)
+    return decoded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
+                          F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"))
