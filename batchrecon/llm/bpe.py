@@ -22,6 +22,7 @@ from __future__ import annotations
 
 import json
 import re
+from collections.abc import Callable
 from functools import cache
 
 import numpy as np
@@ -29,9 +30,9 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 
-from batchrecon.llm.texts import map_texts, utf8
+from batchrecon.llm.texts import map_texts
 
-_CACHED_WORDS = 1_000_000
+_CACHED = 1 << 19  # words, and cells of the automaton's table
 _BEFORE, _NEVER = -1, 1 << 62
 
 # How byte-level vocabularies cut a text into words before any merge, and the same rule for
@@ -59,7 +60,7 @@ class Automaton:
         self._made: dict[int, int] = {}  # the merge that first made a token
         self._parts: dict[int, tuple[int, int]] = {}
         self._barred: dict[tuple[int, int], int] = {}  # the merge that took arc v from where u leads
-        self._table: dict[tuple[int, int], bool] = {}
+        self._table: dict[int, bool] = {}
         for number, (first, second) in enumerate(merges):
             u, v, w = ids[first], ids[second], ids[first + second]
             if w not in self._made and self._has_arc(u, v, number):
@@ -81,11 +82,12 @@ class Automaton:
 
     def follows(self, last: int, token: int) -> bool:
         """The automaton's table: whether ``token`` may come directly after ``last``."""
-        found = self._table.get((last, token))
+        cell = last << 32 | token
+        found = self._table.get(cell)
         if found is None:
-            if len(self._table) >= 8 * _CACHED_WORDS:
+            if len(self._table) >= _CACHED:
                 self._table.clear()
-            found = self._table[last, token] = self._has_arc(last, token, _NEVER)
+            found = self._table[cell] = self._has_arc(last, token, _NEVER)
         return found
 
     def cut(self, word: bytes) -> list[int]:
@@ -116,25 +118,35 @@ class Automaton:
         return path
 
 
+def _read(path: str) -> tuple[dict, dict[str, int], Callable[[str], bytes]]:
+    """A vocabulary file's model, its added tokens, and what turns its other tokens into bytes."""
+    with open(path, encoding="utf-8") as file:
+        found = json.load(file)
+    signs = _byte_signs()
+    return found["model"], {t["content"]: t["id"] for t in found["added_tokens"]}, lambda token: bytes(map(signs.__getitem__, token))
+
+
+@cache
+def _labels(path: str) -> dict[int, bytes]:
+    """The bytes that each token id stands for."""
+    model, added, label = _read(path)
+    return {i: label(t) for t, i in model["vocab"].items() if t not in added} | {i: t.encode() for t, i in added.items()}
+
+
 class _WordIds(dict):
     """A vocabulary file: the ids of words as little-endian 32-bit numbers, each word cut once."""
 
     def __init__(self, path: str):
-        with open(path, encoding="utf-8") as file:
-            found = json.load(file)
-        signs, model = _byte_signs(), found["model"]
-        label = lambda token: bytes(map(signs.__getitem__, token))
-        added = {t["content"]: t["id"] for t in found["added_tokens"]}
+        model, added, label = _read(path)
         merges = [m.split(" ") if isinstance(m, str) else m for m in model["merges"]]
         self.automaton = Automaton({label(t): i for t, i in model["vocab"].items() if t not in added},
                                    [(label(u), label(v)) for u, v in merges])
-        self.labels = self.automaton.labels | {i: t.encode() for t, i in added.items()}
         self.added = {t: np.array([i], "<u4").tobytes() for t, i in added.items()}
         longest_first = sorted(map(regex.escape, added), key=len, reverse=True)
         self.find_added = regex.compile(f"({'|'.join(longest_first)})" if added else "()(?!)")
 
     def __missing__(self, word: str) -> bytes:
-        if len(self) >= _CACHED_WORDS:
+        if len(self) >= _CACHED:
             self.clear()
         ids = self[word] = np.array(self.automaton.cut(word.encode()), "<u4").tobytes()
         return ids
@@ -166,7 +178,7 @@ def encode(docs: DataFrame, vocabulary: str) -> DataFrame:
     """
     def each(columns: list[pa.Array]) -> dict:
         known = _vocabulary(vocabulary)
-        return {"doc_id": columns[0], "ids": pa.array([known.encode((t or b"").decode("utf-8", "replace")) for t in utf8(columns[1])], pa.binary())}
+        return {"doc_id": columns[0], "ids": pa.array([known.encode(t.as_py() or "") for t in columns[1]], pa.binary())}
 
     return map_texts(docs, ["doc_id", "text"], each, "doc_id long, ids binary")
 
@@ -178,8 +190,9 @@ def decode(encoded: DataFrame, vocabulary: str) -> DataFrame:
     character become U+FFFD, which happens only for ids that no text encodes to.
     """
     def each(columns: list[pa.Array]) -> dict:
-        label = _vocabulary(vocabulary).labels.__getitem__
-        texts = [b"".join(map(label, np.frombuffer(ids or b"", "<u4").tolist())).decode("utf-8", "replace") for ids in columns[1].to_pylist()]
-        return {"doc_id": columns[0], "ids": columns[1], "text": pa.array(texts, pa.string())}
+        label = _labels(vocabulary).__getitem__
+        texts = [b"".join(map(label, np.frombuffer(ids or b"", "<u4").tolist())).decode("utf-8", "replace").encode()
+                 for ids in (column.as_py() for column in columns[1])]
+        return {"doc_id": columns[0], "ids": columns[1], "text": pa.array(texts, pa.binary()).cast(pa.string())}
 
     return map_texts(encoded, ["doc_id", "ids"], each, "doc_id long, ids binary, text string")
