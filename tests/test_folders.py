@@ -45,3 +45,21 @@ def test_fields_with_a_stray_carriage_return_are_rejected(spark):
             ("f", 5, "01/03/2019;a;visa;11;12,00\r")]  # made up for this test
     parsed = C.parse_coupons(spark.createDataFrame(rows, "file_path string, line_no int, line string"))
     assert {r.line_no: r.reason for r in parsed.collect()} == {2: "batch", 3: "amount", 4: "date", 5: None}
+
+
+def test_one_large_upload_is_read_in_splits_with_exact_line_numbers(spark, scratch):
+    lines = [f"línea {i}" + "x" * (i % 97) + "\r" * (i % 3 == 0) for i in range(30_000)]  # made up for this test
+    lines[5] = ""
+    _write(f"{scratch}/cupones/m + 1%/2019-03/cupones (2).csv", "\n".join(lines).encode())
+    _write(f"{scratch}/cupones/m2/2019-03/vacío.csv", b"")
+    _write(f"{scratch}/cupones/m2/2019-03/uno.csv", b"one\n")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "65536")
+    try:
+        read = read_upload_lines(spark, f"{scratch}/cupones")
+        assert read.rdd.getNumPartitions() > 5
+        found = {(r.file_path, r.line_no): r.line for r in read.collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    want = {("cupones/m + 1%/2019-03/cupones (2).csv", i): line for i, line in enumerate(lines, 1)}
+    assert found == want | {("cupones/m2/2019-03/uno.csv", 1): "one"}
