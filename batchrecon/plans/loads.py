@@ -1,4 +1,8 @@
-"""Loads: coupon uploads and statements into the stores, with quarantines."""
+"""Loads: coupon uploads and statements into the stores, with quarantines.
+
+Input is parsed once, into a written table that the quarantine, the store and the
+returned rows are all taken from.
+"""
 
 from __future__ import annotations
 
@@ -9,6 +13,7 @@ from ..operators import coupons as C
 from ..operators import extraction as X
 from ..operators import statements as S
 from ..sources.statement_files import decode_statements, scan_statement_files, utf8_pages
+from ..session import written
 from .ledger import append_coupons, append_settlements
 
 
@@ -16,6 +21,12 @@ class RejectedInput(RuntimeError):
     """Raised by a strict load when any input line or statement is rejected."""
 
 
+def parsed_once(raw_lines: DataFrame) -> DataFrame:
+    """Parsed coupon lines, written; of accepted lines the text itself is not kept."""
+    parsed = C.parse_coupons(raw_lines)
+    return written(parsed.withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line"))), "parsed-coupons")
+
+
 def load_coupons(raw_lines: DataFrame, store: str, quarantine: str, strict: bool = False) -> DataFrame:
     """Parse coupon upload lines, quarantine bad ones and append good ones.
 
@@ -24,7 +35,7 @@ def load_coupons(raw_lines: DataFrame, store: str, quarantine: str, strict: bool
     fails the run before anything is appended.  Returns the accepted rows
     with their ``file_path`` and ``line_no``.
     """
-    parsed = C.parse_coupons(raw_lines)
+    parsed = parsed_once(raw_lines)
     rejects = C.rejected(parsed)
     if strict and rejects.limit(1).count() > 0:
         raise RejectedInput("coupon upload has rejected lines; see coupon_rejects")
@@ -34,10 +45,22 @@ def load_coupons(raw_lines: DataFrame, store: str, quarantine: str, strict: bool
     return accepted
 
 
+def extract_once(statements: DataFrame, unread: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """Routed statements -> (settlement lines, rejects), both from one written table.
+
+    ``unread`` adds rejects of files that gave no statement.
+    """
+    rejects = X.statement_rejects(statements)
+    if unread is not None:
+        rejects = rejects.unionByName(unread)
+    found = written(X.settlement_lines(statements).unionByName(rejects, allowMissingColumns=True), "extracted-lines")
+    return (found.where(F.col("reason").isNull()).select(*X.LINE_COLUMNS),
+            found.where(F.col("reason").isNotNull()).select("path", "block_no", "reason"))
+
+
 def extract_pages(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Decoded pages -> (settlement lines, statement and block rejects)."""
-    statements = S.with_route(S.statement_text(pages))
-    return X.settlement_lines(statements), X.statement_rejects(statements)
+    return extract_once(S.with_route(S.statement_text(pages)))
 
 
 def load_statement_pages(pages: DataFrame, store: str, quarantine: str, strict: bool = False) -> DataFrame:
@@ -66,7 +89,7 @@ def file_lines_and_rejects(decoded: DataFrame) -> tuple[DataFrame, DataFrame]:
     undecodable = decoded.where(F.col("reason").isNotNull()).select(
         "path", F.lit(None).cast("int").alias("block_no"), "reason"
     )
-    return X.settlement_lines(ok), undecodable.unionByName(X.statement_rejects(ok))
+    return extract_once(ok, undecodable)
 
 
 def load_statement_files(spark: SparkSession, files: DataFrame, store: str, quarantine: str,

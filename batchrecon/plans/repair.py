@@ -15,7 +15,7 @@ from .. import KEY
 from ..operators.analytics import name_normal, null_safe_join
 from ..operators.extraction import SETTLEMENT_COLUMNS
 from ..operators.reconcile import reconcile
-from .ledger import append_settlements
+from .ledger import append_settlements, read_settlement_store
 
 PAYOUT = ["branch", "card", "pay_date"]
 
@@ -55,7 +55,7 @@ def reconcile_repaired(coupons: DataFrame, settlements: DataFrame, store: str) -
     """
     repaired = without_double_loads(with_normal_branch(settlements))
     append_settlements(repaired, store)
-    stored = coupons.sparkSession.read.schema(repaired.schema).parquet(store)
+    stored = read_settlement_store(coupons.sparkSession, store)
     now = reconcile(with_normal_branch(coupons), stored)
     before = with_normal_branch(reconcile(coupons, settlements).select(*KEY, "status")).groupBy(*KEY).agg(
         F.array_join(F.sort_array(F.collect_set("status")), ",").alias("_old"))

@@ -12,7 +12,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -37,6 +37,17 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     return path
 
 
+def written(table: DataFrame, name: str) -> DataFrame:
+    """Write a table under the shared root and read it back.
+
+    What uses the result several times, or after an executor is lost, starts from the files.
+    """
+    spark = table.sparkSession
+    path = f"{fresh_dir(spark, name)}/rows"
+    table.write.parquet(path)
+    return spark.read.schema(table.schema).parquet(path)
+
+
 # Session settings the jobs are planned for on a large cluster.  Adaptive
 # execution re-plans at each shuffle: it merges small shuffle partitions,
 # splits skewed join partitions (a branch, card or batch holding a large

@@ -171,3 +171,33 @@ def test_period_filter_keeps_exactly_one_sale_month(spark):
     every = jobs.coupon_ledger(spark, folder).collect()
     want = [r for r in every if r.sale_date is not None and (r.sale_date.year, r.sale_date.month) == (2019, 3)]
     assert bag(got) == bag(want)
+
+
+def test_an_interrupted_close_leaves_each_line_once(spark, scratch, monkeypatch):
+    from batchrecon.plans import close
+
+    folder = data_dir("sf0.001")
+    args = (jobs.coupon_lines(spark, folder), jobs.statement_pages(spark, folder), jobs.statement_files(spark, folder), scratch)
+
+    def stop(*_):
+        raise RuntimeError("stopped before the commit")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(close, "commit", stop)
+        with pytest.raises(RuntimeError, match="stopped"):
+            close.load_new(spark, *args)
+    log = f"{scratch}/_commits/log"
+    assert ledger.read_coupon_store(spark, f"{scratch}/coupons", log).count() == 0
+    for _ in range(2):
+        close.load_new(spark, *args)
+        assert bag(ledger.read_coupon_store(spark, f"{scratch}/coupons", log).collect()) == bag(
+            jobs.accepted_coupons(spark, folder).select(*C.COUPON_COLUMNS).collect())
+        assert ledger.read_settlement_store(spark, f"{scratch}/settlements", log).count() == (
+            jobs.settlement_lines(spark, folder).count() + jobs.file_settlement_lines(spark, folder).count())
+
+
+def test_a_load_adds_few_files_to_a_month(spark, scratch):
+    coupons = spark.range(20_000).selectExpr("date'2019-03-01' + int(id % 60) AS sale_date", "'a' AS branch", "'visa' AS card", "id AS batch",
+                                             "CAST(1 AS decimal(18,2)) AS amount").repartition(16)
+    ledger.append_coupons(coupons, f"{scratch}/coupons")
+    assert all(len(glob.glob(f"{scratch}/coupons/year=2019/month={m}/run=*/*.parquet")) == 1 for m in (3, 4))
