@@ -155,7 +155,10 @@ def report_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def report_document(spark: SparkSession, folder: str, generated_on=None) -> DataFrame:
-    return REP.report_documents(ledger_reconciliation(spark, folder), generated_on)
+    """The three reports of every month; the ledgers are reconciled once, into a written table."""
+    from .session import written
+
+    return REP.report_documents(written(ledger_reconciliation(spark, folder), "reconciliation"), generated_on)
 
 
 # ---------------------------------------------------------------- coupons
@@ -321,9 +324,10 @@ def file_settlement_lines(spark: SparkSession, folder: str, decoder=utf8_pages)
 
 
 def statement_file_rejects(spark: SparkSession, folder: str, decoder=utf8_pages) -> DataFrame:
-    from .plans.loads import file_lines_and_rejects
+    from .plans.loads import file_statements
 
-    return file_lines_and_rejects(decoded_file_statements(spark, folder, decoder))[1]
+    statements, undecodable = file_statements(decoded_file_statements(spark, folder, decoder))
+    return undecodable.unionByName(X.statement_rejects(statements))
 
 
 def settlement_union(spark: SparkSession, folder: str) -> DataFrame:
@@ -495,18 +499,17 @@ def monthly_export(spark: SparkSession, folder: str, month: int = DEFAULT_MONTH,
 
 
 def report_export(spark: SparkSession, folder: str, month: int = DEFAULT_MONTH,
-                  year: int = DEFAULT_YEAR, generated_on=None) -> DataFrame:
-    """Write one month's three reports, then read the files back: ``(status, document)``.
+                  year: int = DEFAULT_YEAR, generated_on=None, lines_per_file: int = REP.LINES_PER_FILE) -> DataFrame:
+    """Write one month's three reports, then read the files back: ``(status, line_no, text)``.
 
-    Each row is one written file, whole, so the result shows exactly what a
-    reader of the report folder gets.
+    The result shows exactly what a reader of the report folder gets.
     """
-    from .plans.export import export_month, read_documents
+    from .plans.export import export_month
     from .session import fresh_dir
 
     out = fresh_dir(spark, "reports")
-    export_month(period_reconciliation(spark, folder, month, year), out, month, year, generated_on)
-    return read_documents(spark, out)
+    export_month(period_reconciliation(spark, folder, month, year), out, month, year, generated_on, lines_per_file)
+    return REP.read_documents(spark, out, ["status"])
 
 
 def all_months_export(spark: SparkSession, folder: str, generated_on=None) -> DataFrame:

@@ -9,15 +9,16 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .. import KEY
 from ..functions.report import BANNER_PREFIX, REPORT_HEADER, money_cell, text_cell
+from ..sources.text_lines import read_numbered_lines
 from .ordering import numbered
 
 STATUSES = ["paid", "unpaid", "mismatched"]
-# Lines of a report held by one output file at most (about 100 MB of text).
+# Lines of a report in one part file (about 100 MB of text).
 LINES_PER_FILE = 1_000_000
 
 
@@ -112,13 +113,11 @@ def month_documents(recon: DataFrame, month: int, year: int, generated_on=None)
 def write_documents(docs: DataFrame, path: str, by: list, lines_per_file: int = LINES_PER_FILE) -> None:
     """Write each document as UTF-8 text, lines in ``line_no`` order.
 
-    Output folders are ``<path>/<col>=<value>/...`` per ``by`` column; only the
-    folders of documents written now are replaced (dynamic overwrite), so
-    other months' reports stay.  Rows are range-partitioned on ``by`` and the
-    line's chunk of ``lines_per_file`` lines, so a large document is written
-    by many tasks, never by one alone; a document of up to ``lines_per_file``
-    lines is one file, and the part files of a longer one sort by name in
-    line order.
+    A document is a folder ``<path>/<col>=<value>/...`` per ``by`` column, whatever its
+    size: its lines stand in part files of about ``lines_per_file`` lines, which
+    ``<path>/_manifest`` lists in order, with their bytes.  Only the documents written now
+    are replaced (dynamic overwrite), so other months' reports stay.  Rows are
+    range-partitioned on ``by`` and the part, so no task writes a whole long document.
     """
     chunk = F.floor((F.col("line_no") - 1) / F.lit(lines_per_file)).alias("_chunk")
     (
@@ -130,3 +129,20 @@ def write_documents(docs: DataFrame, path: str, by: list, lines_per_file: int =
         .partitionBy(*by)
         .text(path)
     )
+    files = docs.sparkSession.read.format("binaryFile").load(path)  # lists the files; their content is not read
+    number = F.row_number().over(Window.partitionBy(*by).orderBy("path"))
+    files.select(*by, number.alias("part_no"), F.element_at(F.split("path", "/"), -1).alias("file"), F.col("length").alias("bytes")).coalesce(1).write.mode(
+        "overwrite").parquet(f"{path}/_manifest")
+
+
+def read_documents(spark: SparkSession, path: str, by: list) -> DataFrame:
+    """``by`` columns, ``line_no`` and ``text`` of written documents, line by line.
+
+    The part files are read in splits, in the order of the manifest, so a long document is
+    never held whole, and its rows do not depend on how many parts it has.
+    """
+    lines = read_numbered_lines(spark, path).withColumn("file", F.element_at(F.split("path", "/"), -1))
+    parts = lines.groupBy(*by, "file").agg(F.count("*").alias("n")).join(spark.read.parquet(f"{path}/_manifest"), [*by, "file"])
+    before = F.sum("n").over(Window.partitionBy(*by).orderBy("part_no")) - F.col("n")
+    return lines.join(parts.select(*by, "file", before.alias("before")), [*by, "file"]).select(
+        *by, (F.col("before") + F.col("line_no")).cast("int").alias("line_no"), F.col("line").alias("text"))

@@ -61,6 +61,7 @@ def close_month(spark: SparkSession, coupon_lines: DataFrame, statement_pages: D
     """
     load_new(spark, coupon_lines, statement_pages, statement_files, root, decoder)
     log = f"{root}/_commits/log"
-    recon = reconcile_period(read_coupon_store(spark, f"{root}/coupons", log), read_settlement_store(spark, f"{root}/settlements", log), month, year)
+    recon = reconcile_period(read_coupon_store(spark, f"{root}/coupons", log, (year, month)),
+                             read_settlement_store(spark, f"{root}/settlements", log, (year, month)), month, year)
     export_month(recon, f"{root}/reports/{year:04d}-{month:02d}", month, year, generated_on)
     return recon

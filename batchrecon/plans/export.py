@@ -1,20 +1,25 @@
-"""Report exports: one text document per month and status."""
+"""Report exports: one text document per month and status.
+
+The reconciliation and the lines are each worked out once, into written tables.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from ..operators import reports as REP
+from ..session import written
 
 
-def export_month(recon: DataFrame, out: str, month: int, year: int, generated_on=None) -> DataFrame:
+def export_month(recon: DataFrame, out: str, month: int, year: int, generated_on=None,
+                 lines_per_file: int = REP.LINES_PER_FILE) -> DataFrame:
     """Write the paid, unpaid and mismatched reports of one month under ``out``.
 
     Documents land in ``out/status=<status>/``; rerunning replaces them and an
     empty report still holds its banner and header.  Returns the lines.
     """
-    docs = REP.month_documents(recon, month, year, generated_on)
-    REP.write_documents(docs, out, ["status"])
+    docs = written(REP.month_documents(written(recon, "reconciliation"), month, year, generated_on), "report-lines")
+    REP.write_documents(docs, out, ["status"], lines_per_file)
     return docs
 
 
@@ -23,12 +28,6 @@ def export_all_months(recon: DataFrame, out: str, generated_on=None) -> DataFram
 
     Only the months written now are replaced; other months' folders stay.
     """
-    docs = REP.report_documents(recon, generated_on)
+    docs = written(REP.report_documents(written(recon, "reconciliation"), generated_on), "report-lines")
     REP.write_documents(docs, out, ["year", "month", "status"])
     return docs
-
-
-def read_documents(spark: SparkSession, out: str) -> DataFrame:
-    """``(status, document)``: every report file under ``out``, read whole."""
-    return spark.read.text(out, wholetext=True).select(
-        "status", "value").withColumnRenamed("value", "document")

@@ -83,13 +83,15 @@ def decode_landing_files(spark: SparkSession, files: DataFrame, staging: str, de
     return spark.read.parquet(staging)
 
 
+def file_statements(decoded: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Decoded files -> (routed statements, rejects of files that could not be decoded)."""
+    undecodable = decoded.where(F.col("reason").isNotNull()).select("path", F.lit(None).cast("int").alias("block_no"), "reason")
+    return S.with_route(decoded.where(F.col("reason").isNull()).drop("reason")), undecodable
+
+
 def file_lines_and_rejects(decoded: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Decoded files -> (settlement lines, file/statement/block rejects)."""
-    ok = S.with_route(decoded.where(F.col("reason").isNull()).drop("reason"))
-    undecodable = decoded.where(F.col("reason").isNotNull()).select(
-        "path", F.lit(None).cast("int").alias("block_no"), "reason"
-    )
-    return extract_once(ok, undecodable)
+    return extract_once(*file_statements(decoded))
 
 
 def load_statement_files(spark: SparkSession, files: DataFrame, store: str, quarantine: str,

@@ -14,9 +14,10 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .text_lines import plain_path
 from .uploads import _relative, _uri_prefix, parent_folder
 
 Decoder = Callable[[bytes], list]
@@ -38,6 +39,19 @@ def read_landing_folder(spark: SparkSession, root: str) -> DataFrame:
     return relative_files(files, parent_folder(root))
 
 
+def read_folder(spark: SparkSession, folder: str, names: str = "*") -> DataFrame:
+    """Every file below ``folder``, at any depth, with ``path`` relative to it.
+
+    Spark's readers leave empty files out; they are taken from its listing, with no time.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", names).load(folder)
+    found = relative_files(files, folder)
+    listed = spark.createDataFrame([(url,) for url in files.inputFiles()], "url string")
+    empty = listed.select(_relative(plain_path(F.col("url")), _uri_prefix(folder)).alias("path")).join(found.select("path"), "path", "left_anti")
+    return found.unionByName(empty.select("path", F.lit(None).cast("timestamp_ntz").alias("modification_time"), F.lit(0).cast("long").alias("length"),
+                                          F.lit(b"").alias("content")))
+
+
 def relative_files(files: DataFrame, root: str) -> DataFrame:
     """binaryFile rows with ``path`` made relative to the landing ``root``."""
     return files.select(
@@ -48,10 +62,15 @@ def relative_files(files: DataFrame, root: str) -> DataFrame:
     )
 
 
+def is_read(path: Column) -> Column:
+    """Whether a statement load reads a file of this path."""
+    return path.rlike(r"^[^/]*/[^/]*/[^/]*\.pdf$")
+
+
 def scan_statement_files(files: DataFrame) -> DataFrame:
     """Files a statement load reads: ``<top>/<merchant>/<name>.pdf``, lower-case
     ``.pdf`` only, nothing in sub-folders.  Empty or broken files stay listed."""
-    return files.where(F.col("path").rlike(r"^[^/]*/[^/]*/[^/]*\.pdf$"))
+    return files.where(is_read(F.col("path")))
 
 
 def utf8_pages(content: bytes) -> list:

@@ -143,15 +143,18 @@ def test_month_close_does_not_reload_statements(spark, scratch):
     assert len(glob.glob(f"{scratch}/reports/2020-03/status=*/part-*")) == 3
 
 
-def test_report_export_reads_back_exactly_the_exported_lines(spark):
+@pytest.mark.parametrize("lines_per_file", [3, 1_000_000])
+def test_report_export_reads_back_exactly_the_exported_lines(spark, lines_per_file):
     folder = data_dir("sf0.001")
-    docs = {r.status: r.document for r in jobs.report_export(spark, folder, 3, 2019, "2019-04-05").collect()}
-    lines = jobs.monthly_export(spark, folder, 3, 2019, "2019-04-05").collect()
-    want = {}
-    for r in sorted(lines, key=lambda r: (r.status, r.line_no)):
-        want[r.status] = want.get(r.status, "") + r.text + "\n"
-    assert docs == want
-    assert set(docs) == {"paid", "unpaid", "mismatched"}
+    # Adaptive execution would merge these tiny ranges back into one task.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        read = jobs.report_export(spark, folder, 3, 2019, "2019-04-05", lines_per_file).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    want = jobs.monthly_export(spark, folder, 3, 2019, "2019-04-05").select("status", "line_no", "text").collect()
+    assert bag(read) == bag(want)
+    assert {r.status for r in read} == {"paid", "unpaid", "mismatched"}
 
 
 def test_coupon_typed_splits_into_accepted_and_typed_rejects(spark):
