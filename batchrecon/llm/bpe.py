@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame
 
 from batchrecon.llm.texts import map_texts
 
-_CACHED = 1 << 19  # words, and cells of the automaton's table
+_CACHED = 1 << 18  # words, and cells of the automaton's table
 _BEFORE, _NEVER = -1, 1 << 62
 
 # How byte-level vocabularies cut a text into words before any merge, and the same rule for
