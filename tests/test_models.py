@@ -71,8 +71,36 @@ def test_split_payments_found_elsewhere(spark):
     got = {(r.batch, r.kind, r.other_batch, r.other_month) for r in explain(recon, settled, presented).collect()}
     assert got == {
         (7, "next_month_same_batch", 7, 4),
-        (7, "other_batch_next_month", 90, 4),
         (8, "other_batch_same_month", 80, 3),
         (9, "other_batch_next_month", 90, 4),
-        (9, "other_batch_next_month", 7, 4),
     }
+
+
+def test_two_settlements_add_up_to_a_batch_and_none_is_used_twice(spark):
+    day = dt.date(2019, 3, 10)
+    coupons = spark.createDataFrame([
+        (day, "centro", "visa", 1, D("300.00")),  # paid as 120 and 180.10
+        (day, "centro", "visa", 2, D("300.00")),  # nothing is left for it
+        (day, "centro", "visa", 3, D("50.00")),  # paid with the 70 presented under batch 4
+        (day, "centro", "visa", 4, D("70.00")),
+        (day, "sur", "visa", 1, D("120.00")),  # other branches' payments do not count
+        (day, "centro", "visa", None, D("120.00")),
+    ], COUPON_SCHEMA)
+    z = D("0")
+    settlements = spark.createDataFrame([
+        ("centro", "visa", dt.date(2019, 3, 11), 1, 70, D("120.00"), z, z, z),
+        ("centro", "visa", dt.date(2019, 4, 2), 2, 71, D("180.10"), z, z, z),
+        ("centro", "visa", dt.date(2019, 3, 12), 3, 72, D("500.00"), z, z, z),
+        ("centro", "visa", dt.date(2019, 3, 12), 4, 4, D("120.00"), z, z, z),
+    ], SETTLEMENT_SCHEMA)
+    presented, settled = R.presented_batches(coupons), R.settled_batches(settlements)
+    found = explain(R.finish(R.batch_match(presented, settled)), settled, presented)
+    assert {(r.batch, r.other_batch, r.part, r.n_parts, str(r.remaining)) for r in found.collect()} == {
+        (1, 70, 1, 2, "-0.10"), (1, 71, 2, 2, "-0.10"), (3, 4, 1, 1, "0.00")}
+
+
+def test_each_stored_settlement_explains_one_batch(spark):
+    found = jobs.split_payment_matching(spark, data_dir("sf0.01")).collect()
+    others = [(r.branch, r.card, r.other_year, r.other_month, r.other_batch) for r in found]
+    assert len(others) == len(set(others)) > 0 and {r.n_parts for r in found} == {1, 2}
+    assert all(abs(r.remaining) < D("0.5") for r in found)
