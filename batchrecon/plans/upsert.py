@@ -3,10 +3,11 @@
 The table holds one row per batch key with the running totals of both
 sides (so a settlement that arrives before its coupons is kept) and the
 reconciliation columns derived from them.  It is partitioned by the key's
-year and month.  A run aggregates only the new coupons and lines, reads
-only the partitions their keys fall in, merges totals by key, and rewrites
-just those partitions in one job (dynamic partition overwrite); every other
-partition is left unwritten.
+year and month, and each month has versions.  A run aggregates only the new
+coupons and lines, reads only the months their keys fall in, merges totals by
+key, and writes new versions of just those months.  One small file then names
+the new versions, so readers see all of a run or nothing; every other month is
+left as it is.  Runs must not overlap.
 
 Totals merge exactly: sums add, counts add, settlement-number sets unite.
 """
@@ -20,6 +21,8 @@ from pyspark.sql.utils import AnalysisException
 from .. import KEY
 from ..functions.money import FEE_TOTAL, TOTAL
 from ..operators.reconcile import RECONCILIATION_COLUMNS, status_of, with_period
+from ..session import written
+from .commits import new_run
 
 TOTAL_COLUMNS = ["p_sum", "p_n", "s_sum", "s_fees", "s_nos", "s_n"]
 
@@ -83,23 +86,51 @@ def derive(state: DataFrame) -> DataFrame:
     ).withColumn("status", status_of(F.col("settled"), F.col("difference")))
 
 
+def _log(path: str) -> str:
+    return f"{path}/_commits/log"
+
+
+def _versions(spark: SparkSession, path: str) -> list:
+    """The current version of each month, with the number of the run that wrote it."""
+    try:
+        log = spark.read.schema("year int, month int, run string, number int").parquet(_log(path))
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return []
+    return log.groupBy("year", "month").agg(F.max(F.struct("number", "run")).alias("at")).select("year", "month", "at.*").collect()
+
+
+def _make_current(versions: DataFrame, path: str) -> None:
+    """Record new versions in one file, which is what commits them."""
+    versions.coalesce(1).write.mode("append").parquet(_log(path))
+
+
 def write_state(state: DataFrame, path: str) -> None:
-    """Replace the partitions present in ``state``; leave every other partition."""
-    (
-        state.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("year", "month")
-        .parquet(path)
-    )
+    """Write new versions of the months in ``state`` and make them current at once."""
+    spark, run = state.sparkSession, new_run()
+    number = 1 + max((v.number for v in _versions(spark, path)), default=0)
+    state.withColumn("run", F.lit(run)).hint("rebalance", "year", "month").write.mode("append").partitionBy("year", "month", "run").parquet(path)
+    months = spark.read.schema(f"{state.schema.toDDL()}, run string").parquet(path).where(F.col("run") == run).select("year", "month").distinct()
+    _make_current(months.select("year", "month", F.lit(run).alias("run"), F.lit(number).alias("number")), path)
+
 
+def read_state(spark: SparkSession, path: str, months: set | None = None) -> DataFrame:
+    """The stored table; only the folders of the current versions, and of ``months`` if given, are read."""
+    name = lambda *parts: F.concat_ws("/", *[F.coalesce(p.cast("string"), F.lit("-")) for p in parts])
+    current = ["/".join("-" if part is None else str(part) for part in (v.year, v.month, v.run))
+               for v in _versions(spark, path) if months is None or (v.year, v.month) in months]
+    return spark.read.parquet(path).where(name(F.col("year"), F.col("month"), F.col("run")).isin(current)).drop("run")
 
-def read_state(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
+
+def reconciliation_rows(state: DataFrame) -> DataFrame:
+    """The reconciliation rows of a table of totals: keys with coupons."""
+    return state.where(F.col("p_n") > 0).select(*RECONCILIATION_COLUMNS)
 
 
 def stored_reconciliation(spark: SparkSession, path: str) -> DataFrame:
-    """The reconciliation rows of the stored table: keys with coupons."""
-    return read_state(spark, path).where(F.col("p_n") > 0).select(*RECONCILIATION_COLUMNS)
+    """The reconciliation rows of the stored table."""
+    return reconciliation_rows(read_state(spark, path))
 
 
 def upsert(spark: SparkSession, path: str, new_coupons: DataFrame, new_lines: DataFrame) -> DataFrame:
@@ -107,18 +138,9 @@ def upsert(spark: SparkSession, path: str, new_coupons: DataFrame, new_lines: Da
 
     Running twice with the same input counts it twice, as an append would.
     """
-    new = totals(new_coupons, new_lines).select(*KEY, *TOTAL_COLUMNS)
-    periods = new.select("year", "month").distinct()
-    try:
-        old = read_state(spark, path).select(*KEY, *TOTAL_COLUMNS)
-        touched = old.join(
-            periods.withColumnsRenamed({"year": "_y", "month": "_m"}),
-            F.col("year").eqNullSafe(F.col("_y")) & F.col("month").eqNullSafe(F.col("_m")),
-            "left_semi",
-        )
-        parts = touched.unionByName(new)
-    except AnalysisException:
-        parts = new
-    merged = merge(parts).checkpoint()
-    write_state(merged, path)
+    parts = written(totals(new_coupons, new_lines).select(*KEY, *TOTAL_COLUMNS), "new-totals")
+    months = {tuple(r) for r in parts.select("year", "month").distinct().collect()}  # calendar months, so few
+    if _versions(spark, path):
+        parts = parts.unionByName(read_state(spark, path, months).select(*KEY, *TOTAL_COLUMNS))
+    write_state(merge(parts), path)
     return stored_reconciliation(spark, path)

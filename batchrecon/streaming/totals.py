@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from .. import KEY
 from ..functions.money import FEE_TOTAL, TOTAL
-from ..plans.upsert import combine, derive, stored_reconciliation
+from ..plans.upsert import combine, derive, reconciliation_rows
 from ..operators.extraction import LINE_COLUMNS
 from .loads import coupon_stream, decode_stream, extract_stream
 from .sources import ANY_AGE
@@ -187,7 +187,7 @@ def reconciliation_stream(spark: SparkSession, uploads: str, landing: str, root:
     extract_stream(spark, f"{root}/decoded", f"{root}/lines", f"{root}/_checkpoints/extract")
     rows = _key_rows(_read(spark, f"{root}/parsed", PARSED_SCHEMA), _read(spark, f"{root}/lines", LINES_SCHEMA))
     _start(rows, f"{root}/recon", incremental_totals(f"{root}/recon", _key_partial, _key_rebuild))
-    return stored_reconciliation(spark, f"{root}/recon/result")
+    return reconciliation_rows(spark.read.parquet(f"{root}/recon/result"))
 
 
 __all__ = ["coupon_daily_totals", "payout_totals", "reconciliation_stream", "incremental_totals", "LINE_COLUMNS"]

@@ -3,6 +3,8 @@
 import os
 
 from batchrecon.operators import coupons as C
+from batchrecon.plans.folders import load_statement_folder
+from batchrecon.plans.ledger import read_settlement_store
 from batchrecon.plans.loads import load_statement_files
 from batchrecon.sources.statement_files import read_landing_folder, scan_statement_files
 from batchrecon.sources.uploads import read_upload_lines
@@ -63,3 +65,20 @@ def test_one_large_upload_is_read_in_splits_with_exact_line_numbers(spark, scrat
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
     want = {("cupones/m + 1%/2019-03/cupones (2).csv", i): line for i, line in enumerate(lines, 1)}
     assert found == want | {("cupones/m2/2019-03/uno.csv", 1): "one"}
+
+
+def test_every_file_of_a_statement_folder_is_accounted_for(spark, scratch):
+    daily = "\f".join(golden.PAGES["2019-03-Visa-Villa María.pdf"]).encode()
+    for name, content in {"m 1/2019-03-Visa-Villa María.pdf": daily, "m 1/2019-03-Cabal-Centro.pdf": b"\xff broken, made up for this test",
+                          "m 1/2019-03-Mastercard-Centro.pdf": b"nothing known", "m 1/2019-04-Visa-Centro.pdf": b"", "m 1/notes.txt": b"x",
+                          "m 1/procesados/2019-03-Visa-Villa María.pdf": daily}.items():
+        _write(f"{scratch}/in/entrada/{name}", content)
+    found = {r.path.removeprefix("entrada/m 1/"): tuple(r)[1:] for r in load_statement_folder(
+        spark, f"{scratch}/in", f"{scratch}/store", f"{scratch}/quarantine").collect()}
+    loaded = found.pop("2019-03-Visa-Villa María.pdf")
+    assert loaded[:3] == ("loaded", None, 3) and loaded[3] > 0
+    assert {path: row[:3] for path, row in found.items()} == {
+        "2019-03-Cabal-Centro.pdf": ("rejected", "decode", 0), "2019-03-Mastercard-Centro.pdf": ("unsupported", None, 0),
+        "2019-04-Visa-Centro.pdf": ("rejected", "year", 0), "notes.txt": ("skipped", None, 0),
+        "procesados/2019-03-Visa-Villa María.pdf": ("skipped", None, 0)}
+    assert read_settlement_store(spark, f"{scratch}/store").count() == 3

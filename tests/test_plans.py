@@ -122,14 +122,34 @@ def test_upsert_leaves_untouched_partitions_and_counts_repeats(spark, scratch):
         "amount decimal(18,2)", "commission decimal(24,8)", "tax decimal(24,8)", "extras decimal(24,8)"]))
     path = f"{scratch}/state"
     write_state(totals(coupons, settlements), path)
-    april = glob.glob(f"{path}/year=2019/month=4/*.parquet")
-    stamp = [os.path.getmtime(p) for p in april]
+    files = lambda month: {p: os.path.getmtime(p) for p in glob.glob(f"{path}/year=2019/month={month}/run=*/*.parquet")}
+    march, april = files(3), files(4)
     upsert(spark, path, coupons.where("batch = 11"), settlements.limit(0))
-    assert [os.path.getmtime(p) for p in april] == stamp
+    assert files(4) == april and april and files(3).items() > march.items()
     row = stored_reconciliation(spark, path).where("batch = 11").first()
     assert str(row.presented) == "2600.00" and row.status == "mismatched"
 
 
+def test_an_interrupted_upsert_changes_nothing_that_is_read(spark, scratch, monkeypatch):
+    from batchrecon.plans import upsert as upserts
+
+    coupons = C.accepted(C.parse_coupons(golden.coupon_lines_df(spark))).select(*C.COUPON_COLUMNS)
+    nothing = spark.createDataFrame([], ledger.SETTLEMENT_SCHEMA)
+    path = f"{scratch}/state"
+    before = upsert(spark, path, coupons, nothing).collect()
+
+    def stop(*_):
+        raise RuntimeError("stopped before the commit")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(upserts, "_make_current", stop)
+        with pytest.raises(RuntimeError, match="stopped"):
+            upsert(spark, path, coupons, nothing)
+    assert bag(stored_reconciliation(spark, path).collect()) == bag(before)
+    upsert(spark, path, coupons, nothing)
+    assert {r.presented for r in stored_reconciliation(spark, path).collect()} == {2 * r.presented for r in before}
+
+
 def test_month_close_does_not_reload_statements(spark, scratch):
     folder = data_dir("sf0.001")
     args = (jobs.coupon_lines(spark, folder), jobs.statement_pages(spark, folder), jobs.statement_files(spark, folder))
