@@ -2,11 +2,9 @@
 
 Two statements are linked when both hold a line with equal card, branch,
 pay date, settlement number, batch and amount.  Rather than emitting every
-pair of statements sharing a line (quadratic in a hot line), each line key
-is one vertex of a bipartite graph with its statements, and labels (the
-smallest path reachable) are propagated path -> line key -> path with
-two min-aggregations per round until no label changes.  The label table is
-checkpointed every round to cut lineage; its size is the number of paths.
+pair of statements sharing a line (quadratic in a hot line), each statement
+is linked to the first one with the line.  The links are then contracted to
+stars around the smallest path of each component.
 """
 
 from __future__ import annotations
@@ -14,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..session import written
+
 LINK_COLUMNS = ["card", "branch", "pay_date", "settlement_no", "batch", "amount"]
 
 
@@ -25,28 +25,32 @@ def _line_keys(lines: DataFrame) -> DataFrame:
     return lines.where(complete).select("path", key.alias("lk")).distinct()
 
 
+def _contracted(links: DataFrame) -> DataFrame:
+    """One round over links ``(a, b)`` with ``b`` below ``a``: first the neighbours above each
+    path, then those below it, are linked to the smallest path that it knows."""
+    both = links.union(links.select("b", "a"))
+    smallest = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
+    upper = both.join(smallest, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+    smallest = upper.groupBy("a").agg(F.min("b").alias("m"))
+    ends = F.explode(F.array("a", "b"))
+    return upper.join(smallest, "a").select(ends.alias("a"), F.col("m").alias("b")).where("a > b").distinct()
+
+
 def components(lines: DataFrame) -> DataFrame:
     """``(path, component)``: the smallest path connected to each path with a line.
 
-    Runs until no label changes; labels only decrease, so this ends after at
-    most as many rounds as the longest shortest path between two statements.
+    Rounds grow with the logarithm of the longest chain of statements.  Each round is
+    written, so its links are never worked out again.
     """
-    edges = _line_keys(lines).checkpoint()
-    labels = lines.select("path").distinct().withColumn("label", F.col("path")).checkpoint()
-    while True:
-        per_key = edges.join(labels, "path").groupBy("lk").agg(F.min("label").alias("kl"))
-        reached = edges.join(per_key, "lk").groupBy("path").agg(F.min("kl").alias("reach"))
-        updated = (
-            labels.join(reached, "path", "left")
-            .select("path", F.least("label", F.coalesce("reach", "label")).alias("label"),
-                    (F.coalesce("reach", "label") < F.col("label")).alias("_changed"))
-            .checkpoint()
-        )
-        changed = updated.where("_changed").limit(1).count()
-        labels = updated.drop("_changed")
-        if changed == 0:
-            break
-    return labels.withColumnRenamed("label", "component")
+    keys = written(_line_keys(lines), "line-keys")
+    first = keys.groupBy("lk").agg(F.min("path").alias("b"))
+    links = written(keys.join(first, "lk").where("path > b").select(F.col("path").alias("a"), "b").distinct(), "statement-links")
+    state, before = links.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first(), None
+    while state != before:
+        links = written(_contracted(links), "statement-links")
+        state, before = links.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first(), state
+    found = lines.select("path").distinct().join(links.select(F.col("a").alias("path"), F.col("b").alias("component")), "path", "left")
+    return found.select("path", F.coalesce("component", "path").alias("component"))
 
 
 def statement_groups(lines: DataFrame) -> DataFrame:

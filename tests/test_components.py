@@ -76,3 +76,16 @@ def test_statement_groups_match_union_find_on_stored_statements(spark):
     got = sorted(tuple(r) for r in statement_groups(lines).collect())
     want = union_find([r.asDict() for r in lines.select("path", *LINK_COLUMNS).collect()])
     assert got == want
+
+
+def test_a_long_chain_takes_few_rounds(spark, monkeypatch):
+    from batchrecon.operators import components as module
+
+    rounds = []
+    contract = module._contracted
+    monkeypatch.setattr(module, "_contracted", lambda links: rounds.append(1) or contract(links))
+    day, order = dt.date(2019, 3, 4), list(range(64))
+    order = [order[i * 37 % 64] for i in range(64)]  # neighbours in the chain have unrelated names
+    rows = [(f"p{order[i + side]:02}", "visa", "centro", day, i, 1, Decimal("1.00")) for i in range(63) for side in (0, 1)]
+    got = {tuple(r) for r in statement_groups(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert got == {(f"p{i:02}", "p00", 64) for i in range(64)} and len(rounds) <= 9
