@@ -23,24 +23,25 @@ _SYMBOL_VECTORS = np.where(
 _PLACES = [np.roll(_SYMBOL_VECTORS, shift, axis=1) for shift in range(3)]
 
 
-def _symbol_table() -> np.ndarray:
-    """The symbol of every code point of the basic plane; higher letters are rare and count as gaps."""
-    table = np.zeros(1 << 16, np.int32)
-    for code in range(1 << 16):
-        letter = chr(code)
-        if letter.isalpha():
-            low = letter.lower()[0]
-            table[code] = ord(low) - 96 if "a" <= low <= "z" else 27 + ord(low) % (SYMBOLS - 27)
-    return table
+def _symbol(code: int) -> int:
+    letter = chr(code)
+    if not letter.isalpha():
+        return 0
+    low = letter.lower()[0]
+    return ord(low) - 96 if "a" <= low <= "z" else 27 + ord(low) % (SYMBOLS - 27)
 
 
-_SYMBOLS = _symbol_table()
+_SYMBOLS = np.array([_symbol(code) for code in range(1 << 16)], np.int32)  # higher letters are rare and looked up one by one
 
 
 def trigrams(text: str) -> np.ndarray:
     """The number of every letter trigram of a text, with one gap around each word."""
     codes = np.frombuffer(f" {text} ".encode("utf-32-le", "replace"), np.uint32)
     symbols = _SYMBOLS[np.where(codes < len(_SYMBOLS), codes, 0)]
+    high = codes >= len(_SYMBOLS)
+    if high.any():
+        rare, places = np.unique(codes[high], return_inverse=True)
+        symbols[high] = np.array([_symbol(int(code)) for code in rare], np.int32)[places]
     symbols = symbols[np.concatenate(([True], (symbols[1:] > 0) | (symbols[:-1] > 0)))]
     return (symbols[:-2] * SYMBOLS + symbols[1:-1]) * SYMBOLS + symbols[2:]
 

@@ -4,6 +4,7 @@ All texts, addresses and numbers here are made up for the tests.
 """
 
 import hashlib
+import itertools
 import random
 import re
 
@@ -78,6 +79,52 @@ def test_benchmark_questions_with_added_and_dropped_words(spark, documents, rows
     assert [r[:2] for r in found] == [(i, 1) for i in range(5)] and all(r[2] >= 0.95 for r in found)
 
 
+def test_benchmark_items_of_numbers_few_words_or_great_length(spark, documents, rows):
+    rng = random.Random(3)
+    long = [f"w{''.join(rng.choices('abcdefgh', k=6))}" for _ in range(1400)]
+    items = ["What is 12 + 30 * 5 - 7?", "Is 91 a prime?", " ".join(long), "6 * 7"]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    inserted = long[:700] + [f"new{i % 97}x" for i in range(1300)] + long[700:]
+    texts = ["He asks: what is 12 + 30 * 5 - 7? Nobody knows.", "Then tell me now, is 97 a prime? It is.", " ".join(["so", *inserted, "then"]),
+             "We know that 6 * 7 is 42.", "What is 11 + 31 * 4 - 8? Another question.", "The sizes are 6, 8 and 7.", "?!", items[2]]
+    found = rows(decontamination.leaks(documents(texts), benchmark), "doc_id", "item_id", "first_word", "same_values")
+    assert found == [(0, 0, 2, True), (1, 1, 4, False), (2, 2, 1, True), (3, 3, 3, True), (7, 2, 0, True)]
+
+
+def _common(a, b):
+    """How many words two lists have in common in the same order."""
+    row = [0] * (len(b) + 1)
+    for x in a:
+        row = list(itertools.accumulate(range(1, len(b) + 1), lambda left, j: max(left, row[j], row[j - 1] + (x == b[j - 1])), initial=0))
+    return row[-1]
+
+
+def test_leaks_lie_between_two_plain_searches(spark, documents, rows):
+    rng = random.Random(4)
+    words = ["ash", "birch", "cedar", "elm", "fir", "gum", "hazel", "larch", "maple", "oak", "pine", "yew"]
+    items = {i: rng.choices(words, k=rng.randrange(1, 14)) for i in range(25)}
+    texts = {}
+    for i in range(120):
+        copy = list(items[i % 25])
+        for _ in range(rng.randrange(4)):
+            copy[rng.randrange(len(copy))] = rng.choice(words)
+        texts[i] = rng.choices(words, k=rng.randrange(9)) + copy + rng.choices(words, k=rng.randrange(9))
+    certain, possible = set(), set()
+    for d, text in texts.items():
+        for i, item in items.items():
+            width = min(5, len(item))
+            for at in range(len(text) - len(item) + 1):
+                same = [a == b for a, b in zip(item, text[at:])]
+                if sum(same) >= 0.75 * len(item) and any(all(same[j : j + width]) for j in range(len(item) - width + 1)):
+                    certain.add((d, i))
+            windows = {tuple(item[j : j + width]) for j in range(len(item) - width + 1)}
+            if _common(item, text) >= 0.75 * len(item) and any(tuple(text[j : j + width]) in windows for j in range(len(text))):
+                possible.add((d, i))
+    benchmark = spark.createDataFrame([(i, " ".join(item)) for i, item in items.items()], "item_id long, text string")
+    found = set(rows(decontamination.leaks(documents({d: " ".join(text) for d, text in texts.items()}), benchmark), "doc_id", "item_id"))
+    assert len(certain) > 60 and certain <= found <= possible
+
+
 def test_license_phrases_and_edited_notices(documents, rows):
     docs = documents(["Released under the MIT License.", "x Permision is hereby granted, free of charge, to any person obtaining a copy",
                       "summit license", None, "the GNU General-Public\nLicense and MIT license"])
@@ -97,8 +144,9 @@ def test_short_creative_commons_notices(documents, rows):
 def test_languages_from_letter_statistics(spark, documents, rows):
     english, spanish = "the house that stood there with the others", "la casa que estaba allí con las otras"
     labelled = spark.createDataFrame([(english, "en"), (spanish, "es"), (None, "es"), ("x", None)], "text string, lang string")
-    got = rows(language.identify(documents(["those other houses there", "las otras casas", None, "12 + 3", ""]), labelled), "doc_id", "lang_pred")
-    assert got == [(0, "en"), (1, "es"), (2, "und"), (3, "und"), (4, "und")]
+    got = rows(language.identify(documents(["those other houses there", "las otras casas", None, "12 + 3", "", "\U00010400\U00010401"]), labelled), "doc_id", "lang_pred")
+    assert got[:5] == [(0, "en"), (1, "es"), (2, "und"), (3, "und"), (4, "und")]
+    assert got[5][1] in ("en", "es")  # letters beyond the basic plane are letters
     assert rows(language.identify(documents(["abc"]), labelled.limit(0)), "lang_pred") == [("und",)]
 
 
