@@ -106,6 +106,13 @@ def reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     return ledger_reconciliation(spark, folder)
 
 
+def cross_month_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Each day's batches with their payments of whatever month."""
+    from .operators.cross_month import reconcile_by_day
+
+    return reconcile_by_day(coupon_ledger(spark, folder), settlement_ledger(spark, folder))
+
+
 def period_reconciliation(spark: SparkSession, folder: str, month: int = DEFAULT_MONTH,
                           year: int = DEFAULT_YEAR) -> DataFrame:
     return R.reconcile_period(coupon_ledger(spark, folder), settlement_ledger(spark, folder), month, year)
@@ -442,6 +449,15 @@ def coupon_load(spark: SparkSession, folder: str) -> DataFrame:
     return load_coupons(coupon_lines(spark, folder), f"{run}/coupons", f"{run}/quarantine")
 
 
+def resent_coupon_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Load coupon uploads; sales that several files of a month hold count once."""
+    from .plans.resent import load_resent_coupons
+    from .session import fresh_dir
+
+    run = fresh_dir(spark, "resent-coupon-load")
+    return load_resent_coupons(coupon_lines(spark, folder), f"{run}/coupons", f"{run}/quarantine", f"{run}/left_out")
+
+
 def coupon_append(spark: SparkSession, folder: str) -> DataFrame:
     """The coupon store after appending this load to a store holding ``coupon_ledger``."""
     from .plans.ledger import append_coupons, read_coupon_store
@@ -483,6 +499,22 @@ def statement_file_load(spark: SparkSession, folder: str, decoder=utf8_pages) ->
                                 f"{run}/quarantine", f"{run}/decoded", decoder)
 
 
+def reissued_statement_load(spark: SparkSession, folder: str) -> DataFrame:
+    """The settlement table after loading decoded statements, then the landing folder's newer downloads."""
+    from .plans.reissued import current_lines, load_versions, version_lines
+    from .session import fresh_dir
+
+    store = f"{fresh_dir(spark, 'reissued')}/settlements"
+    pages = version_lines(S.statement_text(statement_pages(spark, folder)))
+    load_versions(pages.withColumn("arrived", F.lit(None).cast("timestamp_ntz")), store)
+    # A file without a time is still later than the statements decoded before.
+    time = F.coalesce(F.col("modification_time").cast("timestamp_ntz"), F.lit("0001-01-01").cast("timestamp_ntz"))
+    arrivals = statement_files(spark, folder).groupBy("path").agg(F.max(time).alias("arrived"))
+    decoded = decoded_file_statements(spark, folder)
+    load_versions(version_lines(decoded.where("reason is null")).join(arrivals, "path"), store)
+    return current_lines(spark, store)
+
+
 def ledger_views(spark: SparkSession, folder: str) -> DataFrame:
     from .plans.ledger import register_views
 
@@ -526,6 +558,29 @@ def raw_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
                          file_settlement_lines(spark, folder))
 
 
+def report_changes(spark: SparkSession, folder: str, since="2021-01-15 00:00:00") -> DataFrame:
+    """Batches reported differently now than before the uploads and statement files that arrived from ``since`` on.
+
+    Every input is parsed once, into tables that tell early from late arrivals.
+    """
+    from .operators.changes import report_changes as changes
+    from .plans.loads import decode_landing_files
+    from .session import fresh_dir, written
+
+    def split(rows: DataFrame, time: str, parse) -> DataFrame:
+        early = F.coalesce(F.col(time).cast("timestamp_ntz") < F.lit(str(since)).cast("timestamp_ntz"), F.lit(False))
+        return parse(rows.where(early)).withColumn("early", F.lit(True)).unionByName(parse(rows.where(~early)).withColumn("early", F.lit(False)))
+
+    def file_lines(files: DataFrame) -> DataFrame:
+        decoded = decode_landing_files(spark, files, fresh_dir(spark, "decoded"))
+        return X.settlement_lines(S.with_route(decoded.where("reason is null")))
+
+    coupons = written(split(coupon_lines(spark, folder), "received_at", lambda rows: C.accepted(C.parse_coupons(rows))), "coupons")
+    lines = written(settlement_lines(spark, folder).withColumn("early", F.lit(True)).unionByName(
+        split(statement_files(spark, folder), "modification_time", file_lines)), "settlements")
+    return changes(R.reconcile(coupons, lines), R.reconcile(coupons.where("early"), lines.where("early")))
+
+
 def repaired_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Reconciliation after branch spellings and doubled statement loads are corrected."""
     from .plans.repair import reconcile_repaired

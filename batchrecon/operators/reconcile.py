@@ -35,7 +35,11 @@ def with_period(df: DataFrame, date_col: str) -> DataFrame:
 
 def number_list(numbers: Column) -> Column:
     """Distinct non-null settlement numbers, ascending as numbers, comma-joined."""
-    ordered = F.sort_array(F.collect_set(numbers))
+    return joined_numbers(F.collect_set(numbers))
+
+
+def joined_numbers(distinct: Column) -> Column:
+    ordered = F.sort_array(distinct)
     return F.when(F.size(ordered) > 0, F.array_join(F.transform(ordered, lambda x: x.cast("string")), ","))
 
 
@@ -107,11 +111,11 @@ def status_of(settled: Column, difference: Column, tolerance: float = TOLERANCE)
     )
 
 
-def finish(matched: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
+def finish(matched: DataFrame, tolerance: float = TOLERANCE, key: list[str] = KEY) -> DataFrame:
     """Round to cents (half away from zero) and assign the status."""
     difference = F.round(F.col("settled") - F.col("presented"), 2).cast(TOTAL)
     out = matched.select(
-        *KEY,
+        *key,
         "settlement_nos",
         F.round("presented", 2).cast(TOTAL).alias("presented"),
         F.round("settled", 2).cast(TOTAL).alias("settled"),
