@@ -1,11 +1,15 @@
 """Running totals over streams, kept exact without watermarks.
 
-Each micro-batch's rows are pre-aggregated into partial totals and written
-to ``partials/year=/month=/batch_id=`` (overwrite, so a replayed batch
-replaces itself).  Then only the months that the batch touched are read back
-and rebuilt, and written with dynamic partition overwrite.  The result is a pure
-function of the committed partials, so any stop, restart or replay leaves
-it exact, and late files are simply added to their months.
+Each micro-batch's rows are pre-aggregated into a piece of partial totals.  Every second
+batch also merges its piece with the one before, every fourth the last four batches, and
+so on, so all past batches are covered by a number of pieces that grows with the logarithm
+of theirs, and a busy month is rebuilt from few rows however many batches it had.  Which
+pieces those are follows from the batch's number alone.
+
+Pieces are written by overwriting, so a replayed batch replaces its own.  Then only the
+months that the batch touched are rebuilt and written with dynamic partition overwrite.
+The result is a pure function of the committed pieces, so any stop, restart or replay
+leaves it exact, and late files are simply added to their months.
 """
 
 from __future__ import annotations
@@ -15,7 +19,6 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .. import KEY
 from ..functions.money import FEE_TOTAL, TOTAL
 from ..plans.upsert import combine, derive, reconciliation_rows
 from ..operators.extraction import LINE_COLUMNS
@@ -41,27 +44,51 @@ def in_periods(df: DataFrame, periods: list) -> DataFrame:
     return df.where(wanted)
 
 
-def incremental_totals(root: str, partial: Callable[[DataFrame], DataFrame],
-                       rebuild: Callable[[DataFrame], DataFrame]):
+def pieces(n_batches: int) -> list[tuple[int, int]]:
+    """``(size, last batch)`` of the stored pieces that cover the first ``n_batches`` batches once each, newest first."""
+    found = []
+    while n_batches:
+        size = n_batches & -n_batches
+        found.append((size, n_batches - 1))
+        n_batches -= size
+    return found
+
+
+def incremental_totals(root: str, partial: Callable[[DataFrame], DataFrame], merge: Callable[[DataFrame], DataFrame],
+                       finish: Callable[[DataFrame], DataFrame] = lambda totals: totals):
     """A ``foreachBatch`` function keeping ``root/result`` current.
 
     ``partial`` turns a micro-batch into partial totals with ``year`` and
-    ``month`` columns; ``rebuild`` turns all partials of some periods into
-    their final rows.
+    ``month`` columns; ``merge`` adds up partial totals of equal keys and keeps
+    their columns; ``finish`` turns the merged totals of a month into its final rows.
     """
 
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         part = partial(batch)
-        (
-            part.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("year", "month", "batch_id").parquet(f"{root}/partials")
-        )
-        everything = spark.read.schema(f"{part.schema.toDDL()}, batch_id bigint").parquet(f"{root}/partials")
+
+        def store(rows: DataFrame, size: int) -> None:
+            (
+                rows.withColumns({"size": F.lit(size), "batch_id": F.lit(batch_id)}).write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy("size", "batch_id", "year", "month").parquet(f"{root}/partials")
+            )
+
+        def stored(wanted: list[tuple[int, int]]) -> DataFrame:
+            named = F.lit(False)
+            for size, last in wanted:
+                named = named | ((F.col("size") == size) & (F.col("batch_id") == last))
+            everything = spark.read.schema(f"{part.schema.toDDL()}, size int, batch_id bigint").parquet(f"{root}/partials")
+            return everything.where(named).select(*part.columns)
+
+        store(part, 1)
+        own, current = (1, batch_id), pieces(batch_id + 1)
+        size = current[0][0]
+        if size > 1:
+            store(merge(stored([own] + [piece for piece in pieces(batch_id) if piece[1] > batch_id - size])), size)
         # A batch touches few calendar months, whatever its size.
-        periods = everything.where(F.col("batch_id") == batch_id).select("year", "month").distinct().collect()
-        rows = rebuild(in_periods(everything.drop("batch_id"), periods))
+        periods = stored([own]).select("year", "month").distinct().collect()
+        rows = finish(merge(in_periods(stored(current), periods)))
         (
             rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
             .partitionBy("year", "month").parquet(f"{root}/result")
@@ -94,7 +121,7 @@ def _coupon_partial(batch: DataFrame) -> DataFrame:
     ).withColumn("year", F.year("sale_date")).withColumn("month", F.month("sale_date"))
 
 
-def _coupon_rebuild(parts: DataFrame) -> DataFrame:
+def _coupon_merge(parts: DataFrame) -> DataFrame:
     return parts.groupBy("sale_date", "branch", "card").agg(
         F.sum("presented").cast(TOTAL).alias("presented"),
         F.sum("n_coupons").cast("bigint").alias("n_coupons"),
@@ -107,7 +134,7 @@ def coupon_daily_totals(spark: SparkSession, uploads: str, root: str, glob: str
     """Presented totals per sale day, branch and card as uploads stream in."""
     coupon_stream(spark, uploads, f"{root}/parsed", f"{root}/_checkpoints/coupons", glob, max_files)
     _start(_read(spark, f"{root}/parsed", PARSED_SCHEMA), f"{root}/daily",
-           incremental_totals(f"{root}/daily", _coupon_partial, _coupon_rebuild))
+           incremental_totals(f"{root}/daily", _coupon_partial, _coupon_merge))
     return spark.read.parquet(f"{root}/daily/result").select(
         "sale_date", "branch", "card", "presented", "n_coupons", "n_files"
     )
@@ -125,7 +152,7 @@ def _payout_partial(batch: DataFrame) -> DataFrame:
     ).withColumn("year", F.year("pay_date")).withColumn("month", F.month("pay_date"))
 
 
-def _payout_rebuild(parts: DataFrame) -> DataFrame:
+def _payout_merge(parts: DataFrame) -> DataFrame:
     return parts.groupBy("pay_date", "branch", "card").agg(
         F.sum("settled").cast(TOTAL).alias("settled"),
         F.sum("fees").cast(FEE_TOTAL).alias("fees"),
@@ -141,7 +168,7 @@ def payout_totals(spark: SparkSession, landing: str, root: str, decoder=None,
     decode_stream(spark, landing, f"{root}/decoded", f"{root}/_checkpoints/decode", max_files=max_files, **kwargs)
     extract_stream(spark, f"{root}/decoded", f"{root}/lines", f"{root}/_checkpoints/extract")
     _start(_read(spark, f"{root}/lines", LINES_SCHEMA), f"{root}/payouts",
-           incremental_totals(f"{root}/payouts", _payout_partial, _payout_rebuild))
+           incremental_totals(f"{root}/payouts", _payout_partial, _payout_merge))
     return spark.read.parquet(f"{root}/payouts/result").select(
         "pay_date", "branch", "card", "settled", "fees", "n_lines", "n_statements"
     )
@@ -171,14 +198,6 @@ def _key_rows(coupons: DataFrame, lines: DataFrame) -> DataFrame:
     return c.unionByName(s)
 
 
-def _key_partial(batch: DataFrame) -> DataFrame:
-    return combine(batch)
-
-
-def _key_rebuild(parts: DataFrame) -> DataFrame:
-    return derive(combine(parts.select(*KEY, "p_sum", "p_n", "s_sum", "s_fees", "s_nos", "s_n")))
-
-
 def reconciliation_stream(spark: SparkSession, uploads: str, landing: str, root: str,
                           glob: str = "*/*/*/*.csv", max_files: int | None = None) -> DataFrame:
     """Reconciliation kept current as uploads and statement files arrive, in any order."""
@@ -186,8 +205,8 @@ def reconciliation_stream(spark: SparkSession, uploads: str, landing: str, root:
     decode_stream(spark, landing, f"{root}/decoded", f"{root}/_checkpoints/decode", max_files=max_files)
     extract_stream(spark, f"{root}/decoded", f"{root}/lines", f"{root}/_checkpoints/extract")
     rows = _key_rows(_read(spark, f"{root}/parsed", PARSED_SCHEMA), _read(spark, f"{root}/lines", LINES_SCHEMA))
-    _start(rows, f"{root}/recon", incremental_totals(f"{root}/recon", _key_partial, _key_rebuild))
+    _start(rows, f"{root}/recon", incremental_totals(f"{root}/recon", combine, combine, derive))
     return reconciliation_rows(spark.read.parquet(f"{root}/recon/result"))
 
 
-__all__ = ["coupon_daily_totals", "payout_totals", "reconciliation_stream", "incremental_totals", "LINE_COLUMNS"]
+__all__ = ["coupon_daily_totals", "payout_totals", "reconciliation_stream", "incremental_totals", "pieces", "LINE_COLUMNS"]

@@ -98,3 +98,27 @@ def test_a_micro_batch_reads_only_the_months_it_touches(spark, scratch):
     plan = one._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [" in plan and "PartitionFilters: []" not in plan
     assert totals.in_periods(stored, [(None, None)]).count() == 1
+
+
+def test_pieces_cover_all_batches_once():
+    for n in range(1, 70):
+        covered = [batch for size, last in totals.pieces(n) for batch in range(last - size + 1, last + 1)]
+        assert sorted(covered) == list(range(n)) and len(totals.pieces(n)) <= n.bit_length()
+
+
+def test_totals_stay_exact_over_many_batches_and_a_replay(spark, scratch):
+    def add_up(parts):
+        return parts.groupBy("year", "month", "key").agg(F.sum("n").alias("n"))
+
+    run = totals.incremental_totals(scratch, add_up, add_up)
+    expected = {}
+    for batch_id in range(9):
+        months = [None if batch_id == 4 else 1 + batch_id % 3, 7]
+        rows = [(2019, month, key, batch_id + 1) for month in months for key in ("a", "b", "a")]
+        for _, month, key, n in rows:
+            expected[month, key] = expected.get((month, key), 0) + n
+        batch = spark.createDataFrame(rows, "year int, month int, key string, n long")
+        for _ in range(1 + (batch_id in (3, 6))):  # a batch that was stopped before its commit runs again
+            run(batch, batch_id)
+    found = spark.read.parquet(f"{scratch}/result").collect()
+    assert {(r.month, r.key): r.n for r in found} == expected and len(found) == len(expected)
