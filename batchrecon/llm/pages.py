@@ -1,15 +1,19 @@
 """Main texts of web pages, with templates deduced from pages of the same host.
 
-Pages of a host are filled in from templates.  Every structural element, told apart by its
-path, has an occurrence vector: how often it stands on each page of the host.  Elements
-with equal vectors form an equivalence class, and classes that cover enough pages and
-whose elements nest inside one another are the host's template (after EXALG, Arasu and
-Garcia-Molina, 2003).  Slots of the template whose text never changes are part of it.
+Pages of a host are filled in from templates.  Tags and words are its tokens.  Every
+structural element, told apart by its path, has an occurrence vector: how often it stands
+on each page of the host.  Elements with equal vectors form an equivalence class, and
+classes that cover enough pages and whose elements nest inside one another are the host's
+template (after EXALG, Arasu and Garcia-Molina, 2003).  A word belongs to it if it stands
+in an element equally often on all pages, as "Visitors today" does before a changing number.
 
 Vectors are never gathered: each is reduced to a fingerprint that Spark adds up page by
-page, so a host of any size is spread over all tasks.  What remains on a page are its
-slots.  Those in menus, footers, adverts and the like are left out by the element that
-holds them, and if marked articles hold most of what is left, the text is taken from there.
+page.  Of words, only those leave a task that all its pages of a host have in common.  So
+a host of any size is spread over all tasks.
+
+What the template does not fill are a page's slots.  Elements filled mostly by it are left
+out, as are those that menus, footers, adverts and the like are named by.  If marked
+articles hold most of what is left, the text is taken from there.
 """
 
 from __future__ import annotations
@@ -25,6 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from batchrecon.llm.tables import written
 from batchrecon.llm.texts import map_texts
 
 MIN_PAGES = 5  # fewer pages of a host say little about its template
@@ -61,16 +66,16 @@ def _names(attributes: str) -> tuple[str, set[str], bool]:
     return "".join(f".{value}" for key, value in found if key == "class"), words, ("role", "main") in found
 
 
-def slots(page: str) -> Iterator[tuple[str, bool, tuple[int, ...], bool, str]]:
-    """``(path, left out, doubtful holders, in article, text)`` for every block of text; holders also come with an empty text.
+def slots(page: str) -> Iterator[tuple[int, str, bool, tuple[int, ...], bool, str]]:
+    """``(holder, path, left out, doubtful holders, in article, text)`` for every block of text; holders also come with an empty text.
 
-    Doubtful holders are those around the block whose names alone speak against them, by their place in the page.
+    Holders are numbered by their place in the page.  Doubtful ones are those around the block whose names alone speak against them.
     """
-    stack = [("", "", False, (), False)]  # element, path, left out, doubtful holders, in article
+    stack = [("", 0, "", False, (), False)]  # element, then the first five fields
     parts: list[str] = []
     at = 0
 
-    def block() -> Iterator[tuple[str, bool, tuple[int, ...], bool, str]]:
+    def block() -> Iterator[tuple[int, str, bool, tuple[int, ...], bool, str]]:
         text = " ".join(html.unescape("".join(parts)).split())
         parts.clear()
         if text:
@@ -89,14 +94,14 @@ def slots(page: str) -> Iterator[tuple[str, bool, tuple[int, ...], bool, str]]:
             continue
         if not m[2]:
             label, words, main = _names(m[4]) if m[4].strip() else ("", set(), False)
-            _, path, out, doubtful, inside = stack[-1]
+            _, _, path, out, doubtful, inside = stack[-1]
             out = out or name in _LEFT_OUT or name in ("header", "footer") and not (inside and name == "header")
             if name not in ("html", "body", "article", "main") and bool(words & _LEFT_OUT_NAMES) \
                 or name == "article" and bool(words & {"comment", "comments", "related", "ad", "sponsored"}):
                 doubtful += (at,)
             inside = inside or main or name in ("article", "main")
-            stack.append((name, f"{path}/{name}{label}", out, doubtful, inside))
-            yield stack[-1][1], out, doubtful, inside, ""
+            stack.append((name, at, f"{path}/{name}{label}", out, doubtful, inside))
+            yield *stack[-1][1:], ""
         elif any(name == s[0] for s in stack):
             while stack.pop()[0] != name:
                 pass
@@ -104,10 +109,16 @@ def slots(page: str) -> Iterator[tuple[str, bool, tuple[int, ...], bool, str]]:
     yield from block()
 
 
-def main_text(page: str, constant: frozenset[str] = frozenset()) -> str:
-    """The article of a page; ``constant`` are template slots whose text never changes."""
-    blocks = [(doubtful, inside, text) for path, out, doubtful, inside, text in slots(page)
-              if text and not out and (inside or path not in constant)]
+def main_text(page: str, template: dict[str, frozenset[str]] | None = None) -> str:
+    """The article of a page; ``template`` has the words by which the host's template fills each element path."""
+    every = [slot for slot in slots(page) if slot[-1] and not slot[2]]
+    filled, size = Counter(), Counter()
+    for holder, path, *_, text in every if template else ():
+        words, own = text.split(), template.get(path, frozenset())
+        size[holder] += len(words)
+        filled[holder] += sum(word in own for word in words)
+    blocks = [(doubtful + (holder,) if template and 2 * filled[holder] >= size[holder] and holder not in doubtful else doubtful, inside, text)
+              for holder, _, _, doubtful, inside, text in every if inside or not template or filled[holder] < size[holder]]
     held = Counter()
     for doubtful, _, text in blocks:
         held.update(dict.fromkeys(doubtful, len(text)))
@@ -120,55 +131,61 @@ def main_text(page: str, constant: frozenset[str] = frozenset()) -> str:
     return "\n\n".join(text for inside, text in found if inside or not marked)
 
 
-def _structure(pages: DataFrame) -> DataFrame:
-    """Per page and element path: how often it occurs and a checksum of its text.
+def _tokens(pages: DataFrame) -> DataFrame:
+    """``(host, path, word, share, page, n, batches)``: what a template is deduced from.
 
-    Pages are numbered by a checksum of all their text, so copies of a page share a number.
-    The empty path stands for the page itself.
+    Rows with a page tell how often a path occurs on it.  Pages are numbered by a checksum of
+    all their text, so copies of a page share a number; the empty path stands for the page
+    itself.  The other rows tell in how many batches of pages a word had this share, its
+    number by that of the path, on every page with the path; the empty word stands for the path.
     """
     def each(columns: list[pa.Array]) -> dict:
-        rows, numbers, paths, counts, texts = [], [], [], [], []
-        for row, page in enumerate(columns[1].to_pylist()):
+        rows, paths, words, shares, numbers, counts = found = [], [], [], [], [], []
+        common: dict[tuple[str, str], tuple[int, set]] = {}
+        for row, (host, page) in enumerate(zip(columns[0].to_pylist(), columns[1].to_pylist())):
             seen: dict[str, list] = {"": [0, []]}
             content = blake2b(digest_size=8)
-            for path, *_, text in slots(page or ""):
+            for _, path, *_, text in slots(page or ""):
                 entry = seen.setdefault(path, [0, []])
                 entry[0] += not text
-                entry[1] += [text] if text else []
+                entry[1] += text.split()
                 content.update(f"{text}\n".encode(errors="replace") if text else b"")
             number = int.from_bytes(content.digest(), signed=True)
-            for path, (n, found) in seen.items():
-                rows.append(row)
-                numbers.append(number)
-                paths.append(path)
-                counts.append(n)
-                texts.append("\n".join(found))
-        at = pa.array(rows, pa.int64())
-        return {"host": columns[0].take(at), "page": np.array(numbers, np.int64), "path": pa.array(paths, pa.string()),
-                "n": np.array(counts, np.int64), "text_hash": pa.array(texts, pa.string())}
-
-    found = map_texts(pages, ["host", "html"], each, "host string, page long, path string, n long, text_hash string")
-    return found.withColumn("text_hash", F.when(F.col("text_hash") != "", F.xxhash64("text_hash")))
+            for path, (n, inside) in seen.items():
+                for column, value in zip(found, (row, path, None, None, number, n)):
+                    column.append(value)
+                own = {(word, times / max(n, 1)) for word, times in Counter(inside).items()} | {("", 1.0)}
+                common[host, path] = row, own & common.get((host, path), (row, own))[1]
+        for (_, path), (row, equal) in common.items():
+            for word, share in equal:
+                for column, value in zip(found, (row, path, word, share, None, None)):
+                    column.append(value)
+        return {"host": columns[0].take(pa.array(rows, pa.int64())), "path": pa.array(paths, pa.string()), "word": pa.array(words, pa.string()),
+                "share": pa.array(shares, pa.float64()), "page": pa.array(numbers, pa.int64()), "n": pa.array(counts, pa.int64())}
+
+    found = map_texts(pages, ["host", "html"], each, "host string, path string, word string, share double, page long, n long")
+    return found.groupBy("host", "path", "word", "share", "page").agg(F.max("n").alias("n"), F.count("*").alias("batches"))
 
 
 def templates(pages: DataFrame) -> DataFrame:
-    """``(host, constant)``: the template slots of each host whose text never changes.
+    """``(host, template)``: the words by which each host's template fills its elements, by path.
 
     ``pages`` needs ``host`` and ``html``.  Copies of a page count once: what they share says
     nothing about a template.
     """
-    once = _structure(pages).groupBy("host", "path", "page").agg(F.max("n").alias("n"), F.max("text_hash").alias("text_hash"))
-    elements = once.groupBy("host", "path").agg(
-        F.bit_xor(F.xxhash64("page", "n")).alias("vector"), F.count("*").alias("support"),
-        F.min("text_hash").alias("first"), F.max("text_hash").alias("last"), F.count("text_hash").alias("filled"))
+    tokens = written(_tokens(pages), "page-tokens")
+    elements = tokens.where("word is null or word = ''").groupBy("host", "path").agg(
+        F.bit_xor(F.when(F.col("page").isNotNull(), F.xxhash64("page", "n"))).alias("vector"), F.count("page").alias("support"),
+        F.max(F.when(F.col("word") == "", F.col("batches"))).alias("batches"))
     size = F.max(F.when(F.col("path") == "", F.col("support"))).over(Window.partitionBy("host"))
     frequent = elements.where(F.col("support") >= MIN_PAGES).withColumn("pages", size).where(F.col("support") >= F.col("pages") * MIN_SHARE)
     # A class is valid if its elements nest: all lie on or below the path of its outermost one.
-    classes = frequent.groupBy("host", "vector").agg(F.min_by("path", F.length("path")).alias("outer"), F.collect_list(
-        F.struct("path", ((F.col("first") == F.col("last")) & (F.col("filled") == F.col("support"))).alias("same"))).alias("members"))
-    nested = classes.where(F.forall("members", lambda m: F.startswith(m["path"], F.col("outer"))))
-    fixed = F.transform(F.filter("members", lambda m: m["same"]), lambda m: m["path"])
-    return nested.groupBy("host").agg(F.flatten(F.collect_list(fixed)).alias("constant")).where(F.size("constant") > 0)
+    classes = frequent.groupBy("host", "vector").agg(F.min_by("path", F.length("path")).alias("outer"),
+                                                     F.collect_list(F.struct("path", "batches")).alias("members"))
+    nested = classes.where(F.forall("members", lambda m: F.startswith(m["path"], F.col("outer")))).select("host", F.inline("members"))
+    words = tokens.where("word != ''").select("host", "path", "batches", "word").join(nested, ["host", "path", "batches"])
+    return words.groupBy("host", "path").agg(F.collect_list("word").alias("words")).groupBy("host").agg(
+        F.collect_list(F.struct("path", "words")).alias("template"))
 
 
 def main_texts(pages: DataFrame) -> DataFrame:
@@ -184,11 +201,12 @@ def main_texts(pages: DataFrame) -> DataFrame:
     known = templates(slim.where("host is not null").select("host", "html"))
 
     def each(columns: list[pa.Array]) -> dict:
-        texts = [main_text(page or "", frozenset(constant or ())) for page, constant in zip(columns[2].to_pylist(), columns[3].to_pylist())]
+        texts = [main_text(page or "", {part["path"]: frozenset(part["words"]) for part in template or ()})
+                 for page, template in zip(columns[2].to_pylist(), columns[3].to_pylist())]
         return {"page_id": columns[0], "url": columns[1], "text": pa.array(texts, pa.string()), "n_chars": np.array([len(t) for t in texts], np.int64)}
 
     # Templates are small next to pages: copies of them let the pages of one large host go to many tasks.
     spread = slim.withColumn("part", F.pmod(F.xxhash64("page_id", "url"), F.lit(HOST_PARTS)).cast("int"))
     copies = known.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(HOST_PARTS - 1))))
-    return map_texts(spread.join(copies, ["host", "part"], "left"), ["page_id", "url", "html", "constant"], each,
+    return map_texts(spread.join(copies, ["host", "part"], "left"), ["page_id", "url", "html", "template"], each,
                      "page_id long, url string, text string, n_chars long")

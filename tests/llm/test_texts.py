@@ -232,3 +232,21 @@ def test_copies_of_a_page_are_no_template(spark, rows):
 def test_teasers_do_not_replace_the_main_text():
     long = ("A long text about the town. " * 5).strip()
     assert pages.main_text(f"<div><p>{long}</div><article>More news</article>") == f"{long}\n\nMore news"
+
+
+def test_template_removes_what_no_name_tells(spark, rows):
+    rng = random.Random(5)
+    words = [f"{a}{b}" for a in ("ba", "do", "ki", "lu", "me", "no", "ra", "su") for b in ("len", "mar", "tis", "von", "zek")]
+
+    def prose(n):
+        return " ".join(rng.choices(words, k=n))
+
+    articles = [[prose(rng.randrange(2, 6)), *(prose(rng.randrange(5, 40)) for _ in range(rng.randrange(1, 4)))] for _ in range(12)]
+    table = [(i, f"http://host.example/{i}", f"<body><div><p>Home<p>News<p>{i} new letters</div><div><h1>{'<p>'.join(article)}</div>"
+              f"<div>Seen by {i * 37} readers since May</div></body>") for i, article in enumerate(articles)]
+    expected = [(i, "\n\n".join(article)) for i, article in enumerate(articles)]
+    frame = spark.createDataFrame(table, "page_id long, url string, html string")
+    assert dict(rows(pages.main_texts(frame), "page_id", "text")) == dict(expected)
+    alone = [(i, pages.main_text(html)) for i, _, html in table]
+    assert all("Home" in text and "readers" in text for _, text in alone)
+    assert rows(pages.main_texts(frame.limit(0)), "text") == []
