@@ -33,6 +33,19 @@ NOTICES = {
     "this work is licensed under a creative commons attribution": "cc",
     "licensed under cc by": "cc",  # also opens the nc, sa and nd forms
     "permission to use copy modify and or distribute this software for any purpose": "isc",
+    "neither the name of the copyright holder nor the names of its contributors may be used": "bsd",
+    "bsd 2 clause license": "bsd",
+    "bsd 3 clause license": "bsd",
+    "mozilla public license": "mpl",
+    "eclipse public license": "epl",
+    "european union public licence": "eupl",
+    "licensed under the eupl": "eupl",
+    "gnu lesser general public license": "lgpl",
+    "gnu affero general public license": "agpl",
+    "cc0 1 0": "cc0",
+    "boost software license": "bsl",
+    "this is free and unencumbered software released into the public domain": "unlicense",
+    "spdx license identifier": "",  # the next word names the licence
 }
 MAX_EDITS = 3  # one edit for every 12 characters at most, so that unchanged pieces stay long enough to be rare
 
@@ -98,7 +111,8 @@ def scan(docs: DataFrame, notices: dict[str, str] = NOTICES, max_edits: int = MA
     empty.  Returns per row ``doc_id, n_words, n_base, first_word, last_word, base_labels,
     labels, score, notices``.  Base places are exact phrases, counted in words from 0; the
     first and last are null without any.  ``notices`` lists each fuzzy match with its label,
-    first and last word and edits.  The score is 1 for an exact phrase or notice, less by
+    first and last word and edits; a notice with an empty label is labelled by the word that
+    follows it.  The score is 1 for an exact phrase or notice, less by
     the share of edited characters otherwise, and 0 without any.
     """
     known = [notice(text, label, max_edits) for text, label in notices.items()]
@@ -111,11 +125,18 @@ def scan(docs: DataFrame, notices: dict[str, str] = NOTICES, max_edits: int = MA
         for text in utf8(columns[1]):
             words = (text or b"").translate(_WORDS_ONLY).split()
             plain = b" " + b" ".join(words) + b" "
-            base = [(plain.count(b" ", 0, at), label) for phrase, label in PHRASES.items()
+            gaps = np.flatnonzero(np.frombuffer(plain, np.uint8) == 32)  # word i stands between gaps i and i + 1
+            base = [(int(gaps.searchsorted(at)), label) for phrase, label in PHRASES.items()
                     for at in _places(plain, b" " + phrase.encode() + b" ")]
-            fuzzy = [{"label": label, "first_word": plain.count(b" ", 0, start + 1) - 1 + (plain[start] == 32),
-                      "last_word": plain.count(b" ", 0, end - (plain[end - 1] == 32)) - 1, "edits": edits,
-                      "share": edits / (end - start)} for start, end, label, edits in searcher[0].fuzzy(plain)]
+            fuzzy = []
+            for start, end, label, edits in searcher[0].fuzzy(plain):
+                first, last = int(gaps.searchsorted(start + 1)) - 1 + (plain[start] == 32), int(gaps.searchsorted(end - (plain[end - 1] == 32))) - 1
+                if not label:
+                    last += 1
+                    if last >= len(words):
+                        continue
+                    label = words[last].decode(errors="replace")
+                fuzzy.append({"label": label, "first_word": first, "last_word": last, "edits": edits, "share": edits / (end - start)})
             labels = {label for _, label in base}
             rows["n_words"].append(len(words))
             rows["n_base"].append(len(base))

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import math
 import unicodedata
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
@@ -53,21 +54,41 @@ CUES = {
 LABELERS = ["shape", "gazetteer", "cue", "assigned"]
 _MARK, _OTHER = "\ue000", "\ue001"  # private-use characters: one marks matches, the other stands in for it in texts
 _SPANS = "array<struct<start:int,end:int,value:string,before:string>>"
+_BLOCK = 128  # long arrays are added up block by block, since each step copies what it has so far
+
+
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _blocks(values: Column) -> Column:
+    """An array cut into arrays of up to ``_BLOCK`` values."""
+    last = F.floor((F.greatest(F.size(values), F.lit(1)) - 1) / _BLOCK).cast("int")
+    return F.transform(F.sequence(F.lit(0), last), lambda b: F.slice(values, b * _BLOCK + 1, F.lit(_BLOCK)))
+
+
+def _ends(lengths: Column) -> Column:
+    """Where each of some adjoining parts ends, from their lengths."""
+    def sums(values: Column) -> Column:
+        return F.aggregate(values, F.array(F.lit(0)), lambda seen, n: F.concat(seen, F.array(F.element_at(seen, -1) + n)))
+
+    def joined(blocks: Column) -> Column:
+        return _let(sums(F.transform(blocks, lambda block: F.element_at(block, -1))), lambda before: F.flatten(F.transform(
+            blocks, lambda block, b: F.transform(F.slice(block, F.lit(2), F.size(block)), lambda end: end + before[b]))))
+
+    return _let(F.transform(_let(lengths, _blocks), sums), joined)
 
 
 def _matches(text: Column, pattern: str, possible: Column) -> Column:
     """All matches with their code-point offsets and up to 40 characters before each."""
-    parts = F.split(F.regexp_replace(text, pattern, f"{_MARK}$0{_MARK}"), _MARK, -1)
-    empty = F.struct(F.lit(0).alias("at"), F.lit(False).alias("hit"), F.lit("").alias("before"),
-                     F.array().cast(_SPANS).alias("found"))
+    def spans(parts: Column) -> Column:  # every second part is a match
+        return _let(_ends(F.transform(parts, F.length)), lambda ends: F.transform(F.sequence(F.lit(1), F.size(parts) - 2, F.lit(2)), lambda i: F.struct(
+            ends[i - 1].alias("start"), ends[i].alias("end"), parts[i].alias("value"), F.right(parts[i - 1], F.lit(40)).alias("before"))))
 
-    def step(seen: Column, part: Column) -> Column:
-        end = seen["at"] + F.length(part)
-        span = F.struct(seen["at"].alias("start"), end.alias("end"), part.alias("value"), seen["before"].alias("before"))
-        return F.struct(end.alias("at"), (~seen["hit"]).alias("hit"), F.right(part, F.lit(40)).alias("before"),
-                        F.when(seen["hit"], F.concat(seen["found"], F.array(span))).otherwise(seen["found"]).alias("found"))
-
-    return F.when(possible, F.aggregate(parts, empty, step, lambda seen: seen["found"])).otherwise(F.array().cast(_SPANS))
+    none = F.array().cast(_SPANS)
+    parts = F.split(F.regexp_replace(text, pattern, f"{_MARK}$0{_MARK}"), _MARK, -1)
+    return F.when(possible, _let(parts, lambda found: F.when(F.size(found) > 1, spans(found)).otherwise(none))).otherwise(none)
 
 
 def _luhn(digits: Column) -> Column:
@@ -228,15 +249,25 @@ def find(docs: DataFrame) -> DataFrame:
 def redact(docs: DataFrame) -> DataFrame:
     """Replace every span by its kind in angle brackets; all other columns stay as they are."""
     found = with_spans(docs.withColumn("_own", F.struct(*docs.columns)).select("_own", "text"), train(docs.select("text")))
-    spans = F.array_sort(F.concat("base", "extra"))
+    # Each block of spans masks its own stretch of the text, from the furthest end before it to its own furthest end.
+    spans = found.withColumn("_blocks", _let(F.array_sort(F.concat("base", "extra")), _blocks))
+    furthest = F.transform("_blocks", lambda block: F.array_max(F.transform(block, lambda s: s["end"])))
+    cut = spans.withColumn("_cuts", F.aggregate(furthest, F.array(F.lit(0)), lambda seen, end: F.concat(
+        seen, F.array(F.greatest(F.element_at(seen, -1), end)))))
+
+    def masked(block: Column, b: Column) -> Column:
+        first = F.col("_cuts")[b]
+
+        def stretch(part: Column) -> Column:
+            def step(seen: Column, s: Column) -> Column:
+                gap = F.substring(part, seen["at"] - first + 1, F.greatest(s["start"] - seen["at"], F.lit(0)))
+                return F.when(s["end"] <= seen["at"], seen).otherwise(F.struct(
+                    s["end"].alias("at"), F.concat(seen["out"], gap, F.lit("<"), s["kind"], F.lit(">")).alias("out")))
+
+            return F.aggregate(block, F.struct(first.alias("at"), F.lit("").alias("out")), step, lambda seen: seen["out"])
 
-    def step(seen: Column, s: Column) -> Column:
-        gap = F.substring(F.col("text"), seen["at"] + 1, F.greatest(s["start"] - seen["at"], F.lit(0)))
-        return F.when(s["end"] <= seen["at"], seen).otherwise(F.struct(
-            s["end"].alias("at"), F.concat(seen["out"], gap, F.lit("<"), s["kind"], F.lit(">")).alias("out")))
+        return _let(F.substring(F.col("text"), first + 1, F.col("_cuts")[b + 1] - first), stretch)
 
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-    clean = F.aggregate("_spans", start, step, lambda seen: F.concat(
-        seen["out"], F.substring(F.col("text"), seen["at"] + 1, F.length("text"))))
-    rebuilt = found.withColumn("_spans", spans).withColumn("text", F.when(F.size("_spans") > 0, clean).otherwise(F.col("text")))
+    clean = F.concat(F.array_join(F.transform("_blocks", masked), ""), F.substring(F.col("text"), F.element_at("_cuts", -1) + 1, F.length("text")))
+    rebuilt = cut.withColumn("text", F.when(F.size(F.col("_blocks")[0]) > 0, clean).otherwise(F.col("text")))
     return rebuilt.select(*(F.col("text") if c == "text" else F.col("_own")[c].alias(c) for c in docs.columns))

@@ -141,6 +141,21 @@ def test_short_creative_commons_notices(documents, rows):
     assert found == [(i, "cc", 1.0) for i in range(6)]
 
 
+def test_notices_of_more_licences(documents, rows):
+    texts = {"// SPDX-License-Identifier: LGPL-2.1": "lgpl", "SPDX-License-Identifier: BSD-3-Clause": "bsd", "under CC0 1.0 Universal": "cc0",
+             "the Eclipse Public License v2": "epl", "Licensed under the EUPL": "eupl", "SPDX-License-Identifier:": "", "the public library licenses": ""}
+    found = rows(licenses.scan(documents(list(texts))), "doc_id", "labels")
+    assert found == list(enumerate(texts.values()))
+
+
+def test_many_notices_in_one_long_text_keep_their_places(documents):
+    line = "Some words first. Licensed under the Apache License, Version 2.0 and so on. "
+    found = licenses.scan(documents([line * 3000])).first()
+    size = len(line.replace("2.0", "2 0").split())
+    assert [n.first_word for n in found.notices if n.label == "apache"] == [3 + i * size for i in range(3000)]
+    assert (found.n_base, found.first_word, found.last_word) == (3000, 6, 6 + 2999 * size)
+
+
 def test_languages_from_letter_statistics(spark, documents, rows):
     english, spanish = "the house that stood there with the others", "la casa que estaba allí con las otras"
     labelled = spark.createDataFrame([(english, "en"), (spanish, "es"), (None, "es"), ("x", None)], "text string, lang string")
@@ -195,6 +210,16 @@ def test_personal_data_and_masking(documents):
     assert masked[0].text.startswith("é <email>") and masked[3].text is None and masked[7].text == texts[7] and masked[0].shard == "x"
 
 
+def test_many_spans_in_one_text(documents):
+    parts = [f"é{'x' * (i % 7)} user{i}@mail.example, +49 30 {1000000 + i} " for i in range(700)]
+    text = "".join(parts)
+    listed = sorted((m.start(), m.end(), kind) for kind in ("email", "phone") for m in re.finditer(PATTERNS[kind], text))
+    found = personal_data.find(documents([text])).first()
+    assert found.spans == ",".join(f"{kind}:{start}:{end}" for start, end, kind in listed) and found.n_email == found.n_phone == 700
+    masked = re.sub(PATTERNS["phone"], "<phone>", re.sub(PATTERNS["email"], "<email>", text))
+    assert personal_data.redact(documents([text])).first().text == masked
+
+
 def test_names_with_accents_hyphens_and_more_parts(documents):
     names = ["José García", "Klaus Müller", "Anne-Marie Élodie Dupont", "Mary Ann Smith", "Jose\u0301 Núñez"]
     texts = [f"it is signed, dear {name}, by all of us" for name in names] + ["we saw the Old Bridge and the New Harbour there"] * 5
