@@ -1,14 +1,14 @@
 """Hard negatives: for an anchor and each of its positives, the rows of other labels that score nearly as high.
 
-Blocks of anchors meet blocks of rows, and each task scores its pair of blocks with one
-matrix product.  What can matter leaves the task as pairs keyed by anchor, descending score
-and id.  The pairs are dealt by anchor and sorted by that key within their partition, so a
-task reads each anchor's pairs in order and keeps only the windows that are open: a
-positive opens a window that reaches down to a share of its own score, and the rows of
-other labels that follow fill it.  No anchor's pairs are ever held together.
-
-Before the sort a block leaves out only what cannot be among the results: positives beyond
-its own first ``positives``, and negatives beyond its own first ``negatives`` of every window.
+Anchors and rows are packed into blocks and dealt to the cells of a grid.  A cell holds a
+bounded number of anchors and reads its rows block by block, scoring each with one matrix
+product.  It keeps only what can still be among an anchor's results, so neither the work
+at hand nor what leaves a cell grows with the tables.
+
+A positive opens a window that reaches down to a share of its own score.  The pairs that the
+cells leave are dealt by anchor and sorted by anchor, descending score and id, so a task reads
+each anchor's pairs in order and fills the windows that are open.  No anchor's pairs are ever
+held together.
 """
 
 from __future__ import annotations
@@ -24,7 +24,9 @@ from batchrecon.llm.tables import written
 
 BLOCK_ROWS = 2048
 SCALE = 256
-_CELL_ANCHORS = 8  # blocks
+_CELL_BLOCKS = 32  # of anchors, and of rows
+_EXACT = 1 << 24  # whole numbers up to this are exact in single precision
+_ANY = 1 << 62
 _BLOCK = "size int, ids binary, labels binary, data binary"
 _PAIRS = "anchor_block long, anchor_id long, fall long, negative boolean, vec_id long"
 
@@ -35,9 +37,12 @@ def _blocks(rows: DataFrame) -> DataFrame:
         waiting: dict[int, list[tuple[int, int, np.ndarray]]] = {}
 
         def block(size: int) -> pa.RecordBatch:
-            ids, labels, data = zip(*waiting.pop(size))
+            ids, labels, vectors = zip(*waiting.pop(size))
+            data = np.stack(vectors)
+            if (data * data).sum(axis=1).max() < _EXACT:  # then so is every inner product of such rows
+                data = data.astype("<f4")
             return pa.RecordBatch.from_pydict({"size": pa.array([size], pa.int32()), "ids": [np.array(ids, "<i8").tobytes()],
-                                               "labels": [np.array(labels, "<i8").tobytes()], "data": [np.stack(data).tobytes()]})
+                                               "labels": [np.array(labels, "<i8").tobytes()], "data": [data.tobytes()]})
 
         for batch in batches:
             for i, label, vector in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2)):
@@ -55,63 +60,95 @@ def _blocks(rows: DataFrame) -> DataFrame:
     return written(found.withColumn("block", F.monotonically_increasing_id()), "labelled-blocks")
 
 
-def _scored(row: dict) -> tuple[np.ndarray, ...]:
-    """Anchor ids, row ids in ascending order, their scores, and whether they are the anchor's others of the same label."""
-    read = lambda name: np.frombuffer(row[name], "<i8")
-    anchors, ids = read("anchor_ids"), read("ids")
-    order = np.argsort(ids, kind="stable")
-    left, right = (np.frombuffer(row[c]).reshape(n, row["size"]) for c, n in (("anchor_data", len(anchors)), ("data", len(ids))))
-    same = read("anchor_labels")[:, None] == read("labels")[order]
-    return anchors, ids[order], left @ right[order].T, same  # whole numbers far below 2 ** 53
+def _block(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Ids, labels and vectors of a block."""
+    ids, labels = (np.frombuffer(row[c], "<i8") for c in ("ids", "labels"))
+    width = len(row["data"]) // (len(ids) * row["size"]) if row["size"] else 8
+    return ids, labels, np.frombuffer(row["data"], f"<f{width}").reshape(len(ids), row["size"])
 
 
-def _pairs(row: dict, anchors: np.ndarray, ids: np.ndarray, scores: np.ndarray, places: list[np.ndarray], negative: bool) -> dict:
-    at = np.repeat(np.arange(len(anchors)), [len(p) for p in places])
-    column = np.concatenate([np.empty(0, np.int64), *places])
-    return {"anchor_block": np.full(len(at), row["anchor_block"], np.int64), "anchor_id": anchors[at],
-            "fall": -scores[at, column].astype(np.int64), "negative": np.full(len(at), negative), "vec_id": ids[column]}
+class _Anchors:
+    """A block of anchors with the best rows met so far: of each window the first ``k``.
 
+    Without windows the best rows are an anchor's positives, else its negatives.
+    """
 
-def _each(blocks: DataFrame, find: Callable[[dict], dict]) -> DataFrame:
+    def __init__(self, row: dict, k: int, share: int):
+        self.block, self.k, self.negative = row["block"], k, row["windows"] is not None
+        self.ids, self.labels, self.data = _block(row)
+        n = len(self.ids)
+        if self.negative:
+            place = {anchor: i for i, anchor in enumerate(self.ids.tolist())}
+            self.tops = np.full((n, max(w["n"] for w in row["windows"])), -_ANY)
+            self.ends = np.full(self.tops.shape, _ANY)
+            for w in row["windows"]:
+                at = place[w["anchor_id"]], w["n"] - 1
+                self.tops[at], self.ends[at] = -w["fall"], -(share * w["fall"] // 100)
+        else:
+            self.tops, self.ends = np.full((n, 1), _ANY), np.full((n, 1), -_ANY)
+        self.high, self.low = self.tops.max(axis=1), self.ends.min(axis=1)
+        self.found, self.waiting = [(np.empty(0, np.int64),) * 3], 0  # anchors' places, scores, ids
+
+    def meet(self, ids: np.ndarray, labels: np.ndarray, data: np.ndarray) -> None:
+        # The first rows come in small portions, so that few of them pass before there are bounds.
+        cuts = [0, *(c for c in (32, 128, 512) if c < len(ids) and len(self.found) == 1 and not len(self.found[0][0])), len(ids)]
+        for start, end in zip(cuts, cuts[1:]):
+            scores = self.data @ data[start:end].T
+            low, high = (bound.astype(scores.dtype)[:, None] for bound in (self.low, self.high))
+            usable = (self.labels[:, None] == labels[start:end]) != self.negative
+            at, column = np.nonzero(usable & (scores >= low) & (scores <= high))
+            others = ids[start:end][column]
+            new = (at, scores[at, column].astype(np.int64), others)
+            if not self.negative:
+                new = tuple(c[others != self.ids[at]] for c in new)
+            self.found.append(new)
+            self.waiting += len(new[0])
+            if self.waiting > 8 * len(self.ids):
+                self.settle()
+
+    def settle(self) -> None:
+        """Keep the first ``k`` rows of every window and raise the bounds that later rows must reach."""
+        at, scores, ids = (np.concatenate(c) for c in zip(*self.found))
+        order = np.lexsort((ids, -scores, at))
+        at, scores, ids = at[order], scores[order], ids[order]
+        first = np.searchsorted(at, np.arange(len(self.ids)))
+        keep, self.low = np.zeros(len(at), bool), np.full(len(self.ids), _ANY)
+        for top, end in zip(self.tops.T, self.ends.T):
+            inside = (scores <= top[at]) & (scores >= end[at])
+            seen = np.concatenate([[0], np.cumsum(inside)])
+            place = seen[1:] - seen[first][at]
+            keep |= inside & (place <= self.k)
+            last, end = inside & (place == self.k), end.copy()
+            end[at[last]] = scores[last]
+            self.low = np.minimum(self.low, end)
+        self.found, self.waiting = [(at[keep], scores[keep], ids[keep])], 0
+
+    def pairs(self) -> pa.RecordBatch:
+        self.settle()
+        at, scores, ids = self.found[0]
+        return pa.RecordBatch.from_pydict({"anchor_block": np.full(len(at), self.block), "anchor_id": self.ids[at], "fall": -scores,
+                                           "negative": np.full(len(at), self.negative), "vec_id": ids})
+
+
+def _best(k: int, share: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Reads cells, of each first the anchors and then the rows."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, anchors = None, []
         for batch in batches:
             for i in range(batch.num_rows):
-                yield pa.RecordBatch.from_pydict(find(batch.slice(i, 1).to_pylist()[0]))
-
-    return blocks.mapInArrow(run, _PAIRS)
-
-
-def _positives(k: int) -> Callable[[dict], dict]:
-    def find(row: dict) -> dict:
-        anchors, ids, scores, same = _scored(row)
-        places = []
-        for anchor, own, equal in zip(anchors, scores, same):
-            usable = np.flatnonzero(equal & (ids != anchor))
-            places.append(usable[np.argsort(-own[usable], kind="stable")[:k]])
-        return _pairs(row, anchors, ids, scores, places, False)
+                row = batch.slice(i, 1).to_pylist()[0]
+                if (row["cell"], row["size"]) != current:
+                    yield from (a.pairs() for a in anchors)
+                    current, anchors = (row["cell"], row["size"]), []
+                if row["asked"]:
+                    anchors.append(_Anchors(row, k, share))
+                elif anchors:
+                    block = _block(row)
+                    for a in anchors:
+                        a.meet(*block)
+        yield from (a.pairs() for a in anchors)
 
-    return find
-
-
-def _negatives(k: int, share: int) -> Callable[[dict], dict]:
-    def find(row: dict) -> dict:
-        anchors, ids, scores, same = _scored(row)
-        tops: dict[int, set] = {}
-        for window in row["windows"]:
-            tops.setdefault(window["anchor_id"], set()).add(-window["fall"])
-        places = []
-        for anchor, own, equal in zip(anchors.tolist(), scores, same):
-            others = np.flatnonzero(~equal)
-            others = others[np.argsort(-own[others], kind="stable")]
-            falls, inside = -own[others], [np.empty(0, np.int64)]
-            for top in tops.get(anchor, ()):
-                start = np.searchsorted(falls, -top)
-                first = others[start : start + k]
-                inside.append(first[100 * own[first] >= share * top])
-            places.append(np.unique(np.concatenate(inside)))
-        return _pairs(row, anchors, ids, scores, places, True)
-
-    return find
+    return run
 
 
 def _opened(k: int, share: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -152,24 +189,24 @@ def hard_negatives(rows: DataFrame, anchors: DataFrame, positives: int = 5, nega
     fitting row gets none.  Rows that share an id count each, but never against themselves
     as anchors; of anchors that share an id one is used.
     """
-    packed = _blocks(rows)
-    asked = _blocks(anchors.dropDuplicates(["vec_id"])).select(
-        F.col("block").alias("anchor_block"), "size", *[F.col(c).alias(f"anchor_{c}") for c in ("ids", "labels", "data")])
-    # A grid with a cell for about one block of rows and a few blocks of anchors, so that no
-    # cell grows with the tables: each block goes to every cell of its row or column.
-    across, down = packed.count() or 1, -(-asked.count() // _CELL_ANCHORS) or 1
-    part = lambda block, parts: F.pmod(F.xxhash64(block), F.lit(parts)).cast("int")
+    packed, asked = _blocks(rows), _blocks(anchors.dropDuplicates(["vec_id"]))
+    across, down = (-(-blocks.count() // _CELL_BLOCKS) or 1 for blocks in (packed, asked))
+    part = lambda parts: F.pmod(F.xxhash64("block"), F.lit(parts)).cast("int")
     every = lambda parts: F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
-    dealt = packed.select("size", "ids", "labels", "data", part("block", across).alias("x"), every(down).alias("y"))
 
-    def meeting(asked: DataFrame) -> DataFrame:
-        return dealt.join(asked.select("*", every(across).alias("x"), part("anchor_block", down).alias("y")), ["x", "y", "size"])
+    def best(asked: DataFrame, k: int) -> DataFrame:
+        """Every block of anchors meets every block of rows in one cell."""
+        left = asked.withColumn("asked", F.lit(True)).withColumn("y", part(down)).withColumn("x", every(across))
+        right = packed.withColumn("asked", F.lit(False)).withColumn("x", part(across)).withColumn("y", every(down))
+        dealt = left.unionByName(right, allowMissingColumns=True).withColumn("cell", F.col("y") * across + F.col("x")).drop("x", "y")
+        return dealt.repartitionById(across * down, "cell").sortWithinPartitions("cell", "size", F.desc("asked")).mapInArrow(_best(k, share), _PAIRS)
 
     own = Window.partitionBy("anchor_id").orderBy("fall", "vec_id")
-    best = written(_each(meeting(asked), _positives(positives)).withColumn("n", F.row_number().over(own))
-                   .where(F.col("n") <= positives).drop("n"), "positives")
-    windows = best.groupBy("anchor_block").agg(F.collect_list(F.struct("anchor_id", "fall")).alias("windows"))
-    near = _each(meeting(asked.join(windows, "anchor_block")), _negatives(negatives, share))
-    ordered = best.union(near).drop("anchor_block").repartition("anchor_id").sortWithinPartitions("anchor_id", "fall", "negative", "vec_id")
+    none = F.lit(None).cast("array<struct<anchor_id: long, fall: long, n: int>>")
+    near = written(best(asked.withColumn("windows", none), positives).withColumn("n", F.row_number().over(own))
+                   .where(F.col("n") <= positives), "positives")
+    windows = near.groupBy(F.col("anchor_block").alias("block")).agg(F.collect_list(F.struct("anchor_id", "fall", "n")).alias("windows"))
+    pairs = near.drop("n").union(best(asked.join(windows, "block"), negatives)).drop("anchor_block")
+    ordered = pairs.repartition("anchor_id").sortWithinPartitions("anchor_id", "fall", "negative", "vec_id")
     return ordered.mapInArrow(_opened(negatives, share), "anchor_id long, positive_id long, rank int, negative_id long, "
                                                          "positive_score long, negative_score long")

@@ -5,6 +5,7 @@ from collections import defaultdict
 from hashlib import sha256
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from batchrecon.llm import hard_negatives as mining
@@ -24,6 +25,7 @@ def _negatives(vectors, anchors):
 @pytest.mark.parametrize("block", [7, 2048])
 def test_hard_negatives_with_ties_and_odd_rows(spark, monkeypatch, block):
     monkeypatch.setattr(mining, "BLOCK_ROWS", block)
+    monkeypatch.setattr(mining, "_CELL_BLOCKS", 2)
     rng = random.Random(5)
     vectors = [(i, i % 3, [rng.choice([-1.0, 0.25, 0.5, 0.75]) for _ in range(4)]) for i in range(120)]
     odd = [(200, 1, None), (201, 1, [None, 1.0, 1.0, 1.0]), (202, 1, [float("nan"), 1.0, 1.0, 1.0]), (203, 1, [1.0]), (210, None, [1.0] * 4)]
@@ -32,6 +34,21 @@ def test_hard_negatives_with_ties_and_odd_rows(spark, monkeypatch, block):
     assert got == sorted(_negatives(vectors, range(0, 120, 10))) and got
 
 
+def test_a_cell_keeps_the_best_rows_of_all_its_blocks():
+    def cell(asked, i):
+        ids = np.arange(20 * i, 20 * i + 20)
+        data = np.stack([ids % 13 + 1.0, ids % 7 + 1.0], axis=1)
+        return {"cell": 0, "size": 2, "asked": asked, "block": i, "windows": None, "ids": ids.tobytes(), "labels": (ids * 0).tobytes(), "data": data.tobytes()}
+
+    read = pa.RecordBatch.from_pylist([cell(True, 0), *[cell(False, i) for i in range(50)]])
+    left = pa.Table.from_batches(mining._best(5, 80)(iter([read]))).to_pylist()
+    assert len(left) == 20 * 5
+    score = lambda a, b: (a % 13 + 1) * (b % 13 + 1) + (a % 7 + 1) * (b % 7 + 1)
+    for a in range(20):
+        best = sorted((-score(a, b), b) for b in range(1000) if b != a)[:5]
+        assert sorted((p["fall"], p["vec_id"]) for p in left if p["anchor_id"] == a) == best
+
+
 def test_hard_negatives_of_few_or_no_rows(spark):
     table = spark.createDataFrame([(1, 0, [1.0]), (2, 0, [1.0]), (3, 1, [0.9])], "vec_id long, label int, embedding array<double>")
     assert [tuple(r) for r in mining.hard_negatives(table, table.where("vec_id = 1")).collect()] == [(1, 2, 1, 3, 65536, 58880)]
