@@ -6,7 +6,7 @@ import os
 
 import golden
 import pytest
-from batchrecon import jobs
+from batchrecon import jobs, session
 from batchrecon.operators import coupons as C
 from batchrecon.operators import reconcile as R
 from batchrecon.operators import reports as REP
@@ -14,6 +14,7 @@ from batchrecon.plans import export, ledger, loads
 from batchrecon.plans.close import close_month
 from batchrecon.plans.upsert import stored_reconciliation, totals, upsert, write_state
 from compare import bag
+from pyspark.sql import functions as F
 from testdata import data_dir
 
 
@@ -224,3 +225,13 @@ def test_a_load_adds_few_files_to_a_month(spark, scratch):
                                              "CAST(1 AS decimal(18,2)) AS amount").repartition(16)
     ledger.append_coupons(coupons, f"{scratch}/coupons")
     assert all(len(glob.glob(f"{scratch}/coupons/year=2019/month={m}/run=*/*.parquet")) == 1 for m in (3, 4))
+
+
+def test_a_month_is_written_in_parts_of_bounded_size(spark, scratch, monkeypatch):
+    monkeypatch.setattr(session, "PART_ROWS", 500)
+    coupons = spark.range(5000).selectExpr("date'2019-03-05' as sale_date", "'centro' as branch", "'visa' as card", "id as batch",
+                                           "cast(1 as decimal(18,2)) as amount")
+    ledger.append_coupons(coupons, f"{scratch}/coupons")
+    stored = ledger.read_coupon_store(spark, f"{scratch}/coupons")
+    sizes = [r["count"] for r in stored.groupBy(F.input_file_name()).count().collect()]
+    assert sum(sizes) == 5000 and max(sizes) < 1000
