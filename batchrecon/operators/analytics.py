@@ -18,6 +18,7 @@ from .. import KEY
 from ..functions.dates import months_index, period
 from ..functions.keys import merchant_of
 from ..functions.money import FEE_TOTAL, TOTAL
+from ..session import part_count
 from .coupons import upload_month
 from .reconcile import TOLERANCE
 from .statements import name_fields
@@ -124,9 +125,13 @@ def late_coupon_lines(accepted: DataFrame) -> DataFrame:
 
 
 def repeated_coupon_uploads(scanned: DataFrame) -> DataFrame:
-    """Data lines found in two or more files of the same merchant."""
+    """Data lines found in two or more files of the same merchant.
+
+    Lines are dealt in parts of bounded size before they are counted, since most are different.
+    """
     return (
         scanned.select(merchant_of(F.col("file_path")).alias("merchant"), "line", "file_path")
+        .repartition(part_count(scanned), "merchant", "line")
         .groupBy("merchant", "line")
         .agg(F.countDistinct("file_path").alias("n_files"), F.count(F.lit(1)).alias("n_lines"))
         .where(F.col("n_files") >= 2)

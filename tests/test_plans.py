@@ -10,6 +10,7 @@ from batchrecon import jobs, session
 from batchrecon.operators import coupons as C
 from batchrecon.operators import reconcile as R
 from batchrecon.operators import reports as REP
+from batchrecon.operators.analytics import repeated_coupon_uploads
 from batchrecon.plans import export, ledger, loads
 from batchrecon.plans.close import close_month
 from batchrecon.plans.upsert import stored_reconciliation, totals, upsert, write_state
@@ -235,3 +236,11 @@ def test_a_month_is_written_in_parts_of_bounded_size(spark, scratch, monkeypatch
     stored = ledger.read_coupon_store(spark, f"{scratch}/coupons")
     sizes = [r["count"] for r in stored.groupBy(F.input_file_name()).count().collect()]
     assert sum(sizes) == 5000 and max(sizes) < 1000
+
+
+def test_repeated_uploads_are_counted_in_parts_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(session, "PART_ROWS", 100)
+    scanned = spark.range(1000).selectExpr("concat('cupones/m1/2019-03/', id % 2, '.csv') as file_path", "cast(id div 2 as string) as line")
+    repeated = repeated_coupon_uploads(scanned)
+    assert repeated.rdd.getNumPartitions() == 10
+    assert repeated.count() == 500 and repeated.where("merchant = 'm1' and n_files = 2 and n_lines = 2").count() == 500
