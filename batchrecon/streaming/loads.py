@@ -4,17 +4,24 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from ..operators import coupons as C
 from ..operators import extraction as X
 from ..operators import statements as S
 from ..sources.statement_files import decode_statements, scan_statement_files, utf8_pages
-from .sources import ANY_AGE, statement_file_stream, upload_line_stream
+from ..sources.uploads import read_upload_files
+from .sources import ANY_AGE, statement_file_stream, upload_file_stream
+
+PARSED_SCHEMA = (
+    "file_path string, line_no int, line string, sale_date date, branch string, card string, "
+    "batch bigint, amount decimal(18,2), reason string, accepted boolean, batch_id bigint"
+)
 
 LINE_OR_REJECT = X.LINE_COLUMNS + ["reason"]
 
 
-def _run(query_writer, checkpoint: str, output: str, once: bool = True):
+def _run(query_writer, checkpoint: str, output: str | None, once: bool = True):
     q = query_writer.option("checkpointLocation", checkpoint)
     q = q.trigger(availableNow=True) if once else q.trigger(processingTime="30 seconds")
     handle = q.start(output)
@@ -23,20 +30,38 @@ def _run(query_writer, checkpoint: str, output: str, once: bool = True):
     return handle
 
 
+def _holds(spark: SparkSession, output: str, batch_id: int) -> bool:
+    try:
+        return not spark.read.schema("batch_id bigint").parquet(output).where(F.col("batch_id") == batch_id).isEmpty()
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return False
+
+
 def coupon_stream(spark: SparkSession, uploads: str, output: str, checkpoint: str,
                   glob: str = "*/*/*/*.csv", max_files: int | None = None, once: bool = True):
-    """Parse every new upload file once into ``output`` (``accepted`` true/false partitions).
+    """Parse every new upload file once into ``output``, a folder for each micro-batch.
+
+    Accepted rows (``accepted``) are the coupon table; rejected rows, with their
+    reason, are the quarantine.  Restarting resumes after the last committed file.
 
-    Accepted rows are the coupon table; rejected rows, with their reason,
-    are the quarantine.  Restarting resumes after the last committed file.
+    The stream carries the names of the files, and each micro-batch reads its files in
+    splits, so a large upload is the work of many tasks.  A batch's folder appears at once,
+    and a replayed batch leaves it as it is, for streams may have read it.
     """
-    parsed = C.parse_coupons(upload_line_stream(spark, uploads, glob, max_files))
-    rows = parsed.select(
-        "file_path", "line_no", "line", *C.COUPON_COLUMNS, "reason",
-        F.col("reason").isNull().alias("accepted"),
-    )
-    writer = rows.writeStream.format("parquet").outputMode("append").partitionBy("accepted")
-    return _run(writer, checkpoint, output, once)
+    def load(batch: DataFrame, batch_id: int) -> None:
+        session, paths = batch.sparkSession, [r.path for r in batch.collect()]
+        if not paths or _holds(session, output, batch_id):
+            return
+        parsed = C.parse_coupons(read_upload_files(session, paths, uploads))
+        (
+            parsed.select("file_path", "line_no", "line", *C.COUPON_COLUMNS, "reason",
+                          F.col("reason").isNull().alias("accepted"), F.lit(batch_id).cast("bigint").alias("batch_id"))
+            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(output)
+        )
+
+    return _run(upload_file_stream(spark, uploads, glob, max_files).writeStream.foreachBatch(load), checkpoint, None, once)
 
 
 def decode_stream(spark: SparkSession, landing: str, output: str, checkpoint: str,
@@ -77,7 +102,7 @@ def read_lines(spark: SparkSession, output: str) -> DataFrame:
 
 def read_coupons(spark: SparkSession, output: str) -> DataFrame:
     """Committed accepted coupons of a ``coupon_stream`` output."""
-    return spark.read.parquet(output).where(F.col("accepted").cast("string") == "true").select("file_path", "line_no", *C.COUPON_COLUMNS)
+    return spark.read.schema(PARSED_SCHEMA).parquet(output).where("accepted").select("file_path", "line_no", *C.COUPON_COLUMNS)
 
 
 def incremental_statement_load(spark: SparkSession, landing: str, root: str, decoder=utf8_pages,

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..sources.statement_files import relative_files
-from ..sources.uploads import lines_of_files
 
 # A file counts however old it is; by default one much older than the newest seen is skipped.
 ANY_AGE = "36500d"
@@ -15,6 +14,7 @@ BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, co
 
 
 def _files(spark: SparkSession, root: str, glob: str, max_files: int | None, name_filter: str | None = None):
+    path = f"{root.rstrip('/')}/{glob}"
     reader = (
         spark.readStream.format("binaryFile")
         .schema(BINARY_FILE_SCHEMA)
@@ -25,14 +25,14 @@ def _files(spark: SparkSession, root: str, glob: str, max_files: int | None, nam
         reader = reader.option("maxFilesPerTrigger", str(max_files))
     if name_filter:
         reader = reader.option("pathGlobFilter", name_filter)
-    return reader.load(f"{root.rstrip('/')}/{glob}")
+    return reader.load(path)
 
 
-def upload_line_stream(spark: SparkSession, root: str, glob: str = "*/*/*/*.csv",
+def upload_file_stream(spark: SparkSession, root: str, glob: str = "*/*/*/*.csv",
                        max_files: int | None = None) -> DataFrame:
-    """Coupon upload files under ``root`` as a stream of numbered raw lines,
-    oldest file first; each file is read once (the source's log of seen files)."""
-    return lines_of_files(_files(spark, root, glob, max_files), root)
+    """The ``path`` of each coupon upload file under ``root`` as a stream, oldest file first;
+    each file comes once (the source's log of seen files)."""
+    return _files(spark, root, glob, max_files).select("path")
 
 
 def statement_file_stream(spark: SparkSession, root: str, glob: str = "*/*/",

@@ -22,13 +22,9 @@ from pyspark.sql import functions as F
 from ..functions.money import FEE_TOTAL, TOTAL
 from ..plans.upsert import combine, derive, reconciliation_rows
 from ..operators.extraction import LINE_COLUMNS
-from .loads import coupon_stream, decode_stream, extract_stream
+from .loads import PARSED_SCHEMA, coupon_stream, decode_stream, extract_stream
 from .sources import ANY_AGE
 
-PARSED_SCHEMA = (
-    "file_path string, line_no int, line string, sale_date date, branch string, card string, "
-    "batch bigint, amount decimal(18,2), reason string, accepted boolean"
-)
 LINES_SCHEMA = (
     "path string, block_no int, line_no int, branch string, card string, pay_date date, "
     "settlement_no bigint, batch bigint, amount decimal(18,2), commission decimal(24,8), "

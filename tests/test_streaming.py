@@ -66,6 +66,20 @@ def test_coupon_stream_and_reconciliation_stream(spark, scratch):
     assert bag(daily.collect()) == bag(expected.collect())
 
 
+def test_a_large_upload_is_parsed_by_many_tasks(spark, scratch):
+    lines = ["fecha;sucursal;tarjeta;lote;importe", *(f"05/03/2019;Centro;Visa;{i};1,50" for i in range(3000))]
+    _write(f"{scratch}/uploads", "cupones/m1/2019-03/sales [1] {a}*.csv", "\n".join(lines).encode(), dt.datetime(2019, 4, 2))
+    _write(f"{scratch}/uploads", "cupones/m1/2019-03/bad.csv", b"\xff\n\xfe", dt.datetime(2019, 4, 2))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        got = loads.incremental_coupon_load(spark, f"{scratch}/uploads", f"{scratch}/out")
+        assert sorted((r.line_no, r.batch) for r in got.collect()) == [(i + 2, i) for i in range(3000)]
+        assert got.select("file_path").distinct().collect() == [("cupones/m1/2019-03/sales [1] {a}*.csv",)]
+        assert len(got.inputFiles()) > 3
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
 def test_files_older_than_the_newest_load_after_a_restart(spark, scratch):
     uploads, landing = f"{scratch}/uploads", f"{scratch}/landing"
     t0 = dt.datetime(2019, 6, 2)
