@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.utils import AnalysisException
 
 from ..sources.statement_files import relative_files
 
@@ -13,6 +14,24 @@ ANY_AGE = "36500d"
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
+# A long backlog is read in about so many micro-batches, each of more files than asked for.
+BACKLOG_BATCHES = 64
+
+
+def files_per_batch(spark: SparkSession, path: str, max_files: int, name_filter: str | None = None) -> int:
+    """``max_files``, or more where a folder holds so many files that the batches' own cost would prevail."""
+    reader = spark.read.format("binaryFile")
+    if name_filter:
+        reader = reader.option("pathGlobFilter", name_filter)
+    try:
+        held = len(reader.load(path).inputFiles())
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        held = 0
+    return max(max_files, -(-held // BACKLOG_BATCHES))
+
+
 def _files(spark: SparkSession, root: str, glob: str, max_files: int | None, name_filter: str | None = None):
     path = f"{root.rstrip('/')}/{glob}"
     reader = (
@@ -22,7 +41,7 @@ def _files(spark: SparkSession, root: str, glob: str, max_files: int | None, nam
         .option("maxFileAge", ANY_AGE)
     )
     if max_files:
-        reader = reader.option("maxFilesPerTrigger", str(max_files))
+        reader = reader.option("maxFilesPerTrigger", str(files_per_batch(spark, path, max_files, name_filter)))
     if name_filter:
         reader = reader.option("pathGlobFilter", name_filter)
     return reader.load(path)

@@ -8,7 +8,7 @@ from batchrecon.operators import coupons as C
 from batchrecon.operators import extraction as X
 from batchrecon.operators import reconcile as R
 from batchrecon.operators import statements as S
-from batchrecon.streaming import loads, totals
+from batchrecon.streaming import loads, sources, totals
 from compare import bag
 from pyspark.sql import functions as F
 
@@ -80,6 +80,14 @@ def test_a_large_upload_is_parsed_by_many_tasks(spark, scratch):
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
 
 
+def test_a_long_backlog_is_read_in_few_batches(spark, scratch):
+    for i in range(130):
+        _write(scratch, f"entrada/m1/{i}.pdf", b"", dt.datetime(2019, 4, 2))
+    assert sources.files_per_batch(spark, f"{scratch}/*/*/", 1, "*.pdf") == 3
+    assert sources.files_per_batch(spark, f"{scratch}/*/*/", 8, "*.pdf") == 8
+    assert sources.files_per_batch(spark, f"{scratch}/none/*/", 8, "*.pdf") == 8
+
+
 def test_files_older_than_the_newest_load_after_a_restart(spark, scratch):
     uploads, landing = f"{scratch}/uploads", f"{scratch}/landing"
     t0 = dt.datetime(2019, 6, 2)
