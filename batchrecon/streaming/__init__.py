@@ -1,8 +1,9 @@
 """Restartable Structured Streaming loads and running totals.
 
 The streams form a chain of exactly-once steps, each a file source read
-with a checkpoint and a Parquet file sink (whose commit log means readers
-see only committed files):
+with a checkpoint.  Statements go to Parquet file sinks, whose commit log means
+readers see only committed files; coupons go to one folder per micro-batch, which
+appears at once:
 
 * uploads folder  -> ``coupon_stream``     -> parsed coupon lines (accepted and rejected)
 * landing folder  -> ``decode_stream``     -> decoded statements (decoded once)
