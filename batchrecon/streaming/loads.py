@@ -11,7 +11,7 @@ from ..operators import extraction as X
 from ..operators import statements as S
 from ..sources.statement_files import decode_statements, scan_statement_files, utf8_pages
 from ..sources.uploads import read_upload_files
-from .sources import ANY_AGE, statement_file_stream, upload_file_stream
+from .sources import ANY_AGE, files_listed_together, statement_file_stream, upload_file_stream
 
 PARSED_SCHEMA = (
     "file_path string, line_no int, line string, sale_date date, branch string, card string, "
@@ -21,11 +21,13 @@ PARSED_SCHEMA = (
 LINE_OR_REJECT = X.LINE_COLUMNS + ["reason"]
 
 
-def _run(query_writer, checkpoint: str, output: str | None, once: bool = True):
+def run_stream(spark: SparkSession, query_writer, checkpoint: str, output: str | None = None, once: bool = True):
+    """Start a stream; with ``once``, let it read what is there and end."""
     q = query_writer.option("checkpointLocation", checkpoint)
-    q = q.trigger(availableNow=True) if once else q.trigger(processingTime="30 seconds")
-    handle = q.start(output)
-    if once:
+    if not once:
+        return q.trigger(processingTime="30 seconds").start(output)
+    with files_listed_together(spark):
+        handle = q.trigger(availableNow=True).start(output)
         handle.awaitTermination()
     return handle
 
@@ -61,7 +63,7 @@ def coupon_stream(spark: SparkSession, uploads: str, output: str, checkpoint: st
             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(output)
         )
 
-    return _run(upload_file_stream(spark, uploads, glob, max_files).writeStream.foreachBatch(load), checkpoint, None, once)
+    return run_stream(spark, upload_file_stream(spark, uploads, glob, max_files).writeStream.foreachBatch(load), checkpoint, None, once)
 
 
 def decode_stream(spark: SparkSession, landing: str, output: str, checkpoint: str,
@@ -71,7 +73,7 @@ def decode_stream(spark: SparkSession, landing: str, output: str, checkpoint: st
     files = scan_statement_files(statement_file_stream(spark, landing, max_files=max_files))
     decoded = decode_statements(files, decoder).withColumn("loaded_at", F.current_timestamp())
     writer = decoded.writeStream.format("parquet").outputMode("append")
-    return _run(writer, checkpoint, output, once)
+    return run_stream(spark, writer, checkpoint, output, once)
 
 
 def extract_stream(spark: SparkSession, decoded: str, output: str, checkpoint: str, once: bool = True):
@@ -92,7 +94,7 @@ def extract_stream(spark: SparkSession, decoded: str, output: str, checkpoint: s
         rejects.withColumn("kind", F.lit("reject")), allowMissingColumns=True
     ).select(*LINE_OR_REJECT, "kind")
     writer = rows.writeStream.format("parquet").outputMode("append").partitionBy("kind")
-    return _run(writer, checkpoint, output, once)
+    return run_stream(spark, writer, checkpoint, output, once)
 
 
 def read_lines(spark: SparkSession, output: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.utils import AnalysisException
 
@@ -32,6 +34,18 @@ def files_per_batch(spark: SparkSession, path: str, max_files: int, name_filter:
     return max(max_files, -(-held // BACKLOG_BATCHES))
 
 
+@contextmanager
+def files_listed_together(spark: SparkSession):
+    """While it lasts, Spark looks up the files of a micro-batch in a task for each core, not one for each file."""
+    setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, str(min(int(before), spark.sparkContext.defaultParallelism)))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def _files(spark: SparkSession, root: str, glob: str, max_files: int | None, name_filter: str | None = None):
     path = f"{root.rstrip('/')}/{glob}"
     reader = (

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from ..functions.money import FEE_TOTAL, TOTAL
 from ..plans.upsert import combine, derive, reconciliation_rows
 from ..operators.extraction import LINE_COLUMNS
-from .loads import PARSED_SCHEMA, coupon_stream, decode_stream, extract_stream
+from .loads import PARSED_SCHEMA, coupon_stream, decode_stream, extract_stream, run_stream
 from .sources import ANY_AGE
 
 LINES_SCHEMA = (
@@ -94,12 +94,7 @@ def incremental_totals(root: str, partial: Callable[[DataFrame], DataFrame], mer
 
 
 def _start(stream: DataFrame, root: str, fn, once: bool = True):
-    q = stream.writeStream.foreachBatch(fn).option("checkpointLocation", f"{root}/_checkpoints/totals")
-    q = q.trigger(availableNow=True) if once else q.trigger(processingTime="30 seconds")
-    handle = q.start()
-    if once:
-        handle.awaitTermination()
-    return handle
+    return run_stream(stream.sparkSession, stream.writeStream.foreachBatch(fn), f"{root}/_checkpoints/totals", once=once)
 
 
 def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:

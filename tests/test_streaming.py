@@ -88,6 +88,15 @@ def test_a_long_backlog_is_read_in_few_batches(spark, scratch):
     assert sources.files_per_batch(spark, f"{scratch}/none/*/", 8, "*.pdf") == 8
 
 
+def test_files_of_a_batch_are_looked_up_by_few_tasks(spark, scratch):
+    for i in range(40):
+        _write(f"{scratch}/landing", f"entrada/m1/{i}.pdf", b"", dt.datetime(2019, 4, 2))
+    stream = loads.decode_stream(spark, f"{scratch}/landing", f"{scratch}/out", f"{scratch}/checkpoint")
+    tracker = spark.sparkContext.statusTracker()
+    stages = [stage for job in tracker.getJobIdsForGroup(str(stream.runId)) for stage in tracker.getJobInfo(job).stageIds]
+    assert stages and max(tracker.getStageInfo(stage).numTasks for stage in stages) < 40
+
+
 def test_files_older_than_the_newest_load_after_a_restart(spark, scratch):
     uploads, landing = f"{scratch}/uploads", f"{scratch}/landing"
     t0 = dt.datetime(2019, 6, 2)
