@@ -244,3 +244,10 @@ def test_repeated_uploads_are_counted_in_parts_of_bounded_size(spark, monkeypatc
     repeated = repeated_coupon_uploads(scanned)
     assert repeated.rdd.getNumPartitions() == 10
     assert repeated.count() == 500 and repeated.where("merchant = 'm1' and n_files = 2 and n_lines = 2").count() == 500
+
+
+def test_very_large_loads_get_larger_parts_before_more_of_them(spark, monkeypatch):
+    monkeypatch.setattr(session, "PART_ROWS", 10)
+    monkeypatch.setattr(session, "LARGE_PART_ROWS", 50)
+    assert [session.part_count(spark.range(n)) for n in (0, 10, 11, 1995, 5000, 10_001)] == [1, 1, 2, 200, 200, 201]
+    assert session.part_count(spark.range(100), 20) == 5
