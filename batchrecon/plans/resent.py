Match coupon lines only with the sales that count elsewhere

Symptom: resent_coupon_load sorted and joined every sale of a folder with every line, though few sales are sent again, and read its table of matched lines in full to find the few left out.
Evidence: over 6.1 million lines the query read 58.8 million rows, took 1,821 task seconds and 1,650 JVM CPU seconds a GB, and up to 235 MB in a task.
Fix: one window over the line counts of each file finds the sales that another file holds, and only those are joined to the lines. Lines that count have no kept_file, so the write of the lines left out skips most rows, and the folder of a path is cut off without a regular expression.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1836 -> 1083 s, shuffle 6.64 -> 3.26 GB, spill 0.00 -> 0.00 GB, read 4.23 -> 3.67 GB, longest task 37 -> 37 s, peak JVM execution memory of a task 1007 -> 370 MB; at 6 GB of input CPU 11251 -> 5083 s, shuffle 43.95 -> 22.79 GB, spill 2.90 -> 0.00 GB, read 25.88 -> 25.28 GB, longest task 56 -> 38 s, peak JVM execution memory of a task 940 -> 772 MB; with hot keys, at 1 GB of input CPU 2393 -> 1161 s, shuffle 6.64 -> 3.26 GB, spill 0.00 -> 0.00 GB, read 4.23 -> 3.67 GB, longest task 51 -> 34 s, peak JVM execution memory of a task 1007 -> 370 MB.

@@ -6,7 +6,7 @@ within a file are separate sales, so a sale counts as often as in the file that
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..operators import coupons as C
@@ -16,18 +16,20 @@ from .loads import parsed_once
 
 
 def held_by(accepted: DataFrame, arrivals: DataFrame) -> DataFrame:
-    """Accepted coupons with ``kept_file``, the file of their folder whose lines of that sale count.
+    """Accepted coupons with ``kept_file``, the file of their folder whose lines of that sale count instead, if any.
 
     That is the file with most lines of the sale, then the one received first, then the
     smallest path.  ``arrivals`` has ``file_path`` and ``received_at``, once per file.  Lines
-    are counted per file before files are compared, so a sale repeated very often is no burden.
+    are counted per file before files are compared, so a sale repeated very often is no burden,
+    and only sales of which a file's lines do not count are looked up for the lines.
     """
-    sale = ["folder", *C.COUPON_COLUMNS]
-    lines = accepted.withColumn("folder", F.regexp_extract("file_path", r"^(?s)(.*/)?", 0))
-    counts = lines.groupBy("file_path", *sale).agg((-F.count(F.lit(1))).alias("fewest")).join(arrivals, "file_path", "left")
-    order = F.struct("fewest", F.col("received_at").isNull(), "received_at", "file_path")
-    kept = counts.groupBy(*sale).agg(F.min_by("file_path", order).alias("kept_file"))
-    return lines.join(kept, sale).drop("folder")
+    sale = ["file_path", *C.COUPON_COLUMNS]
+    lines = accepted.dropna(subset=sale)
+    counts = lines.groupBy(*sale).agg((-F.count(F.lit(1))).alias("fewest")).join(arrivals, "file_path", "left")
+    folder = F.expr("left(file_path, length(file_path) - length(substring_index(file_path, '/', -1)))")
+    best_first = Window.partitionBy(folder, *C.COUPON_COLUMNS).orderBy("fewest", F.asc_nulls_last("received_at"), "file_path")
+    held = counts.select(*sale, F.first("file_path").over(best_first).alias("kept_file"))
+    return lines.join(held.where("file_path <> kept_file"), sale, "left")
 
 
 def load_resent_coupons(raw_lines: DataFrame, store: str, quarantine: str, left_out: str) -> DataFrame:
@@ -39,8 +41,8 @@ def load_resent_coupons(raw_lines: DataFrame, store: str, quarantine: str, left_
     parsed = parsed_once(raw_lines)
     arrivals = raw_lines.groupBy("file_path").agg(F.min("received_at").alias("received_at"))
     lines = written(held_by(C.accepted(parsed), arrivals), "held-coupons")
-    kept = lines.where("file_path = kept_file").drop("kept_file").select("file_path", "line_no", *C.COUPON_COLUMNS)
+    kept = lines.where("kept_file is null").select("file_path", "line_no", *C.COUPON_COLUMNS)
     C.rejected(parsed).write.mode("append").parquet(quarantine)
-    lines.where("file_path <> kept_file").write.mode("append").parquet(left_out)
+    lines.where("kept_file is not null").write.mode("append").parquet(left_out)
     append_coupons(kept, store)
     return kept

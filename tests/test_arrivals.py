@@ -14,7 +14,7 @@ from batchrecon.operators.statements import with_route
 from batchrecon.plans import reissued
 from batchrecon.plans.close import raw_reconciliation
 from batchrecon.plans.ledger import read_coupon_store
-from batchrecon.plans.resent import load_resent_coupons
+from batchrecon.plans.resent import held_by, load_resent_coupons
 from batchrecon.sources.statement_files import decode_statements, scan_statement_files
 from compare import bag
 from testdata import data_dir
@@ -34,6 +34,18 @@ def test_sales_sent_again_count_once(spark, scratch):
     assert read_coupon_store(spark, f"{scratch}/store").count() == 5 and spark.read.parquet(f"{scratch}/bad").count() == 1
 
 
+def test_only_lines_left_out_name_the_file_that_holds_their_sale(spark):
+    coupons = ["m/x.csv", "m/x.csv", "m/y.csv", "m/y.csv", "m/z.csv", "m/n/x.csv", "alone.csv", "other.csv", None]
+    rows = spark.createDataFrame(list(enumerate(coupons, 2)), "line_no int, file_path string").selectExpr(
+        "file_path", "line_no", "date'2020-02-01' AS sale_date", "'centro' AS branch", "'visa' AS card", "7L AS batch", "CAST(1 AS decimal(18,2)) AS amount")
+    rows = rows.union(rows.where("line_no = 2").withColumn("branch", F.lit(None)))
+    arrivals = spark.createDataFrame([("m/x.csv", None), ("m/y.csv", 2), ("m/z.csv", 1), ("m/n/x.csv", None), ("alone.csv", None)], "file_path string, received_at int")
+    found = held_by(rows, arrivals).select("file_path", "line_no", "kept_file").collect()
+    assert sorted(map(tuple, found), key=lambda r: r[1]) == [
+        ("m/x.csv", 2, "m/y.csv"), ("m/x.csv", 3, "m/y.csv"), ("m/y.csv", 4, None), ("m/y.csv", 5, None), ("m/z.csv", 6, "m/y.csv"),
+        ("m/n/x.csv", 7, None), ("alone.csv", 8, None), ("other.csv", 9, "alone.csv")]  # rows without a file or branch match no sale
+
+
 def test_resent_load_of_stored_uploads(spark):
     folder = data_dir("sf0.001")
     arrived = {r.file_path: r.received_at for r in jobs.coupon_lines(spark, folder).select("file_path", "received_at").distinct().collect()}
