Add up streamed rows before gathering their settlement numbers

Symptom: streaming_reconciliation spilled to disk while it formed the totals of a micro-batch.
Evidence: with 24.4 million upload lines and 6 local cores, Spark's event log shows 187 MB spilled, 4,329 MB in memory, all in one stage. To gather lists of settlement numbers, Spark sorted every coupon there, though coupons have no such number.
Fix: rows are first added up per batch key and settlement number, by hashing. Only the sums reach the step that gathers the lists.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2458 -> 2338 s, shuffle 1.67 -> 1.55 GB, spill 0.47 -> 0.00 GB, read 8.26 -> 8.26 GB, longest task 24 -> 10 s, peak JVM execution memory of a task 38 -> 38 MB; at 6 GB of input CPU 9198 -> 8361 s, shuffle 10.00 -> 9.32 GB, spill 3.05 -> 0.00 GB, read 49.80 -> 49.79 GB, longest task 26 -> 14 s, peak JVM execution memory of a task 218 -> 218 MB; with hot keys, at 1 GB of input CPU 2487 -> 2176 s, shuffle 1.67 -> 1.55 GB, spill 0.47 -> 0.00 GB, read 8.26 -> 8.26 GB, longest task 24 -> 10 s, peak JVM execution memory of a task 38 -> 38 MB.

@@ -19,8 +19,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .. import KEY
 from ..functions.money import FEE_TOTAL, TOTAL
-from ..plans.upsert import combine, derive, reconciliation_rows
+from ..plans.upsert import TOTAL_COLUMNS, combine, derive, reconciliation_rows
 from ..operators.extraction import LINE_COLUMNS
 from .loads import PARSED_SCHEMA, coupon_stream, decode_stream, extract_stream, run_stream
 from .sources import ANY_AGE
@@ -189,6 +190,15 @@ def _key_rows(coupons: DataFrame, lines: DataFrame) -> DataFrame:
     return c.unionByName(s)
 
 
+def _key_partial(batch: DataFrame) -> DataFrame:
+    """Totals per batch key.  Rows are first added up per settlement number, in sums that need no sort and little memory.
+
+    Lists of numbers are gathered by sorting all rows, so only the few added-up rows get there.
+    """
+    sums = [F.sum(c).alias(c) for c in TOTAL_COLUMNS if c != "s_nos"]
+    return combine(batch.groupBy(*KEY, "s_nos").agg(*sums))
+
+
 def reconciliation_stream(spark: SparkSession, uploads: str, landing: str, root: str,
                           glob: str = "*/*/*/*.csv", max_files: int | None = None) -> DataFrame:
     """Reconciliation kept current as uploads and statement files arrive, in any order."""
@@ -196,7 +206,7 @@ def reconciliation_stream(spark: SparkSession, uploads: str, landing: str, root:
     decode_stream(spark, landing, f"{root}/decoded", f"{root}/_checkpoints/decode", max_files=max_files)
     extract_stream(spark, f"{root}/decoded", f"{root}/lines", f"{root}/_checkpoints/extract")
     rows = _key_rows(_read(spark, f"{root}/parsed", PARSED_SCHEMA), _read(spark, f"{root}/lines", LINES_SCHEMA))
-    _start(rows, f"{root}/recon", incremental_totals(f"{root}/recon", combine, combine, derive))
+    _start(rows, f"{root}/recon", incremental_totals(f"{root}/recon", _key_partial, combine, derive))
     return reconciliation_rows(spark.read.parquet(f"{root}/recon/result"))
 
 

@@ -66,6 +66,20 @@ def test_coupon_stream_and_reconciliation_stream(spark, scratch):
     assert bag(daily.collect()) == bag(expected.collect())
 
 
+def test_rows_are_added_up_before_settlement_numbers_are_gathered(spark):
+    coupons = spark.range(40).selectExpr("id <> 7 AS accepted", "if(id % 4 = 0, NULL, date'2019-03-05') AS sale_date", "if(id % 5 = 0, NULL, 'centro') AS branch",
+                                         "'visa' AS card", "id % 3 AS batch", "CAST(if(id % 6 = 0, NULL, id) AS decimal(18,2)) AS amount")
+    fee = "CAST(if(id = 5, NULL, 1) AS decimal(24,8)) AS"
+    lines = spark.range(30).selectExpr("if(id = 9, 'reject', 'line') AS kind", "date'2019-03-09' AS pay_date", "if(id % 5 = 0, NULL, 'centro') AS branch", "'visa' AS card",
+                                       "id % 4 AS batch", "if(id % 7 = 0, NULL, id % 6) AS settlement_no", "CAST(id AS decimal(18,2)) AS amount",
+                                       f"{fee} commission", f"{fee} tax", f"{fee} extras")
+    rows = totals._key_rows(coupons, lines)
+    found = totals._key_partial(rows)
+    assert found.schema == totals.combine(rows).schema and bag(found.collect()) == bag(totals.combine(rows).collect())
+    steps = [line for line in found._jdf.queryExecution().sparkPlan().toString().splitlines() if "Aggregate(" in line]
+    assert "ObjectHashAggregate" in steps[0] and all("s_nos" in step and "ObjectHash" not in step for step in steps[-2:])
+
+
 def test_a_large_upload_is_parsed_by_many_tasks(spark, scratch):
     lines = ["fecha;sucursal;tarjeta;lote;importe", *(f"05/03/2019;Centro;Visa;{i};1,50" for i in range(3000))]
     _write(f"{scratch}/uploads", "cupones/m1/2019-03/sales [1] {a}*.csv", "\n".join(lines).encode(), dt.datetime(2019, 4, 2))
