@@ -42,6 +42,17 @@ def test_uploads_in_another_encoding_and_unreadable_ones(spark, scratch):
     assert C.accepted(parsed).count() == 1
 
 
+def test_every_byte_of_a_latin_1_upload_is_read_as_its_character(spark, scratch):
+    every = bytes(b for b in range(256) if b != 10)
+    _write(f"{scratch}/cupones/m1/2019-03/cupones.csv", every + b"\n\n" + every[::-1])  # made up for this test
+    for name in ("ISO-8859-1", "latin-1", "L1"):
+        read = read_upload_lines(spark, f"{scratch}/cupones", encoding=name)
+        assert {r.line_no: r.line for r in read.collect()} == {1: every.decode("latin-1"), 2: "", 3: every[::-1].decode("latin-1")}
+        assert "EvalPython" not in read._jdf.queryExecution().executedPlan().toString()
+    _write(f"{scratch}/cupones/m1/2019-03/cupones.csv", b"a\n\x81\n\x80")  # cp1252 has no character for the byte 81
+    assert [(r.line_no, r.line) for r in read_upload_lines(spark, f"{scratch}/cupones", encoding="cp1252").collect()] == [(0, None)]
+
+
 def test_fields_with_a_stray_carriage_return_are_rejected(spark):
     rows = [("f", 2, "01/03/2019;a;visa;11\r;12,00"), ("f", 3, "01/03/2019;a;visa;11;12,00\r\r"), ("f", 4, "01/03/2019\r;a;visa;11;12,00"),
             ("f", 5, "01/03/2019;a;visa;11;12,00\r")]  # made up for this test
