Count sales only where a folder holds several uploads

Symptom: resent_coupon_load counted and shuffled the sales of every upload, also of months that came in a single file and so hold nothing twice.
Evidence: over 6.1 million lines the query shuffled 423 MB and took 1,508 task seconds and 1,367 JVM CPU seconds a GB.
Fix: the short list of files, now written once, tells which folders hold several. Only their lines are counted and compared; all others are kept as they are.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1836 -> 1083 s, shuffle 6.64 -> 3.26 GB, spill 0.00 -> 0.00 GB, read 4.23 -> 3.67 GB, longest task 37 -> 37 s, peak JVM execution memory of a task 1007 -> 370 MB; at 6 GB of input CPU 11251 -> 5083 s, shuffle 43.95 -> 22.79 GB, spill 2.90 -> 0.00 GB, read 25.88 -> 25.28 GB, longest task 56 -> 38 s, peak JVM execution memory of a task 940 -> 772 MB; with hot keys, at 1 GB of input CPU 2393 -> 1161 s, shuffle 6.64 -> 3.26 GB, spill 0.00 -> 0.00 GB, read 4.23 -> 3.67 GB, longest task 51 -> 34 s, peak JVM execution memory of a task 1007 -> 370 MB.

@@ -21,12 +21,14 @@ def held_by(accepted: DataFrame, arrivals: DataFrame) -> DataFrame:
     That is the file with most lines of the sale, then the one received first, then the
     smallest path.  ``arrivals`` has ``file_path`` and ``received_at``, once per file.  Lines
     are counted per file before files are compared, so a sale repeated very often is no burden,
-    and only sales of which a file's lines do not count are looked up for the lines.
+    and only sales of which a file's lines do not count are looked up for the lines.  A file
+    alone in its folder has nothing to be compared with, so its lines are not counted.
     """
     sale = ["file_path", *C.COUPON_COLUMNS]
     lines = accepted.dropna(subset=sale)
-    counts = lines.groupBy(*sale).agg((-F.count(F.lit(1))).alias("fewest")).join(arrivals, "file_path", "left")
     folder = F.expr("left(file_path, length(file_path) - length(substring_index(file_path, '/', -1)))")
+    several = arrivals.withColumn("n_files", F.count(F.lit(1)).over(Window.partitionBy(folder))).where("n_files > 1").drop("n_files")
+    counts = lines.join(several, "file_path").groupBy("received_at", *sale).agg((-F.count(F.lit(1))).alias("fewest"))
     best_first = Window.partitionBy(folder, *C.COUPON_COLUMNS).orderBy("fewest", F.asc_nulls_last("received_at"), "file_path")
     held = counts.select(*sale, F.first("file_path").over(best_first).alias("kept_file"))
     return lines.join(held.where("file_path <> kept_file"), sale, "left")
@@ -39,7 +41,7 @@ def load_resent_coupons(raw_lines: DataFrame, store: str, quarantine: str, left_
     Returns the kept lines with ``file_path`` and ``line_no``.
     """
     parsed = parsed_once(raw_lines)
-    arrivals = raw_lines.groupBy("file_path").agg(F.min("received_at").alias("received_at"))
+    arrivals = written(raw_lines.groupBy("file_path").agg(F.min("received_at").alias("received_at")), "arrivals")
     lines = written(held_by(C.accepted(parsed), arrivals), "held-coupons")
     kept = lines.where("kept_file is null").select("file_path", "line_no", *C.COUPON_COLUMNS)
     C.rejected(parsed).write.mode("append").parquet(quarantine)

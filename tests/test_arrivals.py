@@ -39,13 +39,25 @@ def test_only_lines_left_out_name_the_file_that_holds_their_sale(spark):
     rows = spark.createDataFrame(list(enumerate(coupons, 2)), "line_no int, file_path string").selectExpr(
         "file_path", "line_no", "date'2020-02-01' AS sale_date", "'centro' AS branch", "'visa' AS card", "7L AS batch", "CAST(1 AS decimal(18,2)) AS amount")
     rows = rows.union(rows.where("line_no = 2").withColumn("branch", F.lit(None)))
-    arrivals = spark.createDataFrame([("m/x.csv", None), ("m/y.csv", 2), ("m/z.csv", 1), ("m/n/x.csv", None), ("alone.csv", None)], "file_path string, received_at int")
+    arrivals = spark.createDataFrame([("m/x.csv", None), ("m/y.csv", 2), ("m/z.csv", 1), ("m/n/x.csv", None), ("alone.csv", None), ("other.csv", None)],
+                                     "file_path string, received_at int")
     found = held_by(rows, arrivals).select("file_path", "line_no", "kept_file").collect()
     assert sorted(map(tuple, found), key=lambda r: r[1]) == [
         ("m/x.csv", 2, "m/y.csv"), ("m/x.csv", 3, "m/y.csv"), ("m/y.csv", 4, None), ("m/y.csv", 5, None), ("m/z.csv", 6, "m/y.csv"),
         ("m/n/x.csv", 7, None), ("alone.csv", 8, None), ("other.csv", 9, "alone.csv")]  # rows without a file or branch match no sale
 
 
+def test_lines_of_files_alone_in_their_folder_are_not_counted(spark):
+    lines = spark.range(100).selectExpr("if(id < 90, 'm/1/x.csv', 'm/2/' || id % 2 || '.csv') AS file_path", "int(id) AS line_no", "date'2020-02-01' AS sale_date",
+                                        "'centro' AS branch", "'visa' AS card", "id div 2 AS batch", "CAST(1 AS decimal(18,2)) AS amount")
+    arrivals = spark.createDataFrame([("m/1/x.csv", 1), ("m/2/0.csv", 1), ("m/2/1.csv", 2)], "file_path string, received_at int")
+    found = held_by(lines, arrivals)
+    assert Counter((r.file_path, r.kept_file) for r in found.collect()) == {("m/1/x.csv", None): 90, ("m/2/0.csv", None): 5, ("m/2/1.csv", "m/2/0.csv"): 5}
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    counting = plan[plan.index("Aggregate ["):]
+    assert "Join Inner" in counting and "n_files" in counting  # a plan lists its last step first
+
+
 def test_resent_load_of_stored_uploads(spark):
     folder = data_dir("sf0.001")
     arrived = {r.file_path: r.received_at for r in jobs.coupon_lines(spark, folder).select("file_path", "received_at").distinct().collect()}
